@@ -11,6 +11,21 @@ from kirana.functions.parsing import parse_price, parse_timestamp
 from kirana.sources.tables import read_table
 
 
+# The order-line export's columns and Spark types, in file order.
+ORDER_LINES_SCHEMA = [
+    ("item_id", "bigint"), ("order_id", "string"), ("order_date", "string"), ("status", "string"),
+    ("sku", "string"), ("qty_ordered", "double"), ("price", "string"), ("value", "double"),
+    ("discount_amount", "double"), ("total", "double"), ("discount_percent", "double"),
+    ("category", "string"), ("payment_method", "string"), ("cust_id", "bigint"), ("year", "int"),
+    ("gender", "string"), ("age", "double"), ("city", "string"), ("state", "string"),
+    ("region", "string"), ("user_name", "string"), ("phone_no", "string"), ("sign_in_date", "string"),
+]
+
+
+def ddl(schema: list[tuple[str, str]]) -> str:
+    return ", ".join(f"{c} {t}" for c, t in schema)
+
+
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
 
