@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kirana.functions.parsing import parse_price, parse_timestamp
 from kirana.sources.tables import read_table
@@ -26,6 +27,16 @@ def ddl(schema: list[tuple[str, str]]) -> str:
     return ", ".join(f"{c} {t}" for c, t in schema)
 
 
+_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(),
+          "double": T.DoubleType(), "boolean": T.BooleanType(),
+          "timestamp_ntz": T.TimestampNTZType(), "timestamp": T.TimestampType()}
+
+
+def struct_type(schema: list[tuple[str, str]]) -> T.StructType:
+    """StructType of (name, type name) pairs; every field nullable."""
+    return T.StructType([T.StructField(c, _TYPES[t], True) for c, t in schema])
+
+
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_lines")
 
