@@ -46,9 +46,14 @@ def with_parsed(df: DataFrame, price_name: str = "price_value", ts_name: str = "
     return df.withColumns({price_name: parse_price("price"), ts_name: parse_timestamp("order_date")})
 
 
+# Money is summed as a decimal with six places and turned into a double last,
+# so totals are exact and do not depend on the order rows are added in.
+MONEY = "decimal(38,6)"
+
+
 def sum_or_zero(c: str):
     """Sum ignoring nulls, 0 for a group without values."""
-    return F.coalesce(F.sum(F.col(c).cast("double")), F.lit(0.0))
+    return F.coalesce(F.sum(F.col(c).cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
 
 
 # --- DuckDB fragments for reference SQL -------------------------------------

@@ -46,8 +46,8 @@ def sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_BY_CATEGORY_SQL = """
-SELECT category, coalesce(sum(total), 0)::DOUBLE AS total_sales,
-       (row_number() OVER (ORDER BY coalesce(sum(total), 0) DESC, category))::INT AS rank
+SELECT category, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales,
+       (row_number() OVER (ORDER BY coalesce(sum(total::DECIMAL(38,6)), 0) DESC, category))::INT AS rank
 FROM order_lines WHERE category IS NOT NULL GROUP BY category
 """
 
@@ -58,7 +58,7 @@ def sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_BY_YEAR_SQL = """
-SELECT year::INT AS year, coalesce(sum(total), 0)::DOUBLE AS total_sales
+SELECT year::INT AS year, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales
 FROM order_lines WHERE year IS NOT NULL GROUP BY year
 """
 
@@ -74,7 +74,7 @@ def sales_by_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_BY_GENDER_SQL = """
-WITH g AS (SELECT gender, coalesce(sum(total), 0)::DOUBLE AS total_sales
+WITH g AS (SELECT gender, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales
            FROM order_lines WHERE gender IS NOT NULL GROUP BY gender)
 SELECT gender, total_sales,
        CASE WHEN sum(total_sales) OVER () <> 0 THEN total_sales / sum(total_sales) OVER () END AS share
@@ -99,7 +99,7 @@ bands(age_group, band_no, lower, upper) AS (VALUES
 
 SALES_BY_AGE_GROUP_SQL = f"""
 WITH {AGE_BANDS_SQL_CTE},
-s AS (SELECT b.band_no, sum(o.total) AS t FROM order_lines o
+s AS (SELECT b.band_no, sum(o.total::DECIMAL(38,6))::DOUBLE AS t FROM order_lines o
       JOIN bands b ON o.age >= b.lower AND o.age < b.upper GROUP BY b.band_no)
 SELECT b.age_group, b.band_no::INT AS band_no, b.lower::DOUBLE AS lower, b.upper::DOUBLE AS upper,
        coalesce(s.t, 0)::DOUBLE AS total_sales
@@ -170,7 +170,7 @@ def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SALES_BY_MONTH_SQL = f"""
-SELECT month(order_ts)::INT AS month, coalesce(sum(total), 0)::DOUBLE AS total_sales
+SELECT month(order_ts)::INT AS month, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales
 FROM {L} WHERE order_ts IS NOT NULL GROUP BY 1
 """
 
@@ -196,7 +196,7 @@ def category_sales_by_month(spark: SparkSession, folder: str, category: str = "B
 
 
 CATEGORY_SALES_BY_MONTH_SQL = f"""
-SELECT month(order_ts)::INT AS month, coalesce(sum(total), 0)::DOUBLE AS total_sales
+SELECT month(order_ts)::INT AS month, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales
 FROM {L} WHERE order_ts IS NOT NULL AND category = 'Books' GROUP BY 1
 """
 
@@ -209,7 +209,7 @@ def seasonal_category_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SEASONAL_CATEGORY_SALES_SQL = f"""
-SELECT month(order_ts)::INT AS month, category, coalesce(sum(total), 0)::DOUBLE AS total_sales
+SELECT month(order_ts)::INT AS month, category, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales
 FROM {L} WHERE order_ts IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2
 """
 
@@ -232,7 +232,7 @@ def category_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 CATEGORY_MONTHLY_METRICS_SQL = f"""
 SELECT year(order_ts)::INT AS year, month(order_ts)::INT AS month, category,
-       coalesce(sum(total), 0)::DOUBLE AS total_sales, count(order_id) AS orders,
+       coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales, count(order_id) AS orders,
        avg(price_value) AS avg_price
 FROM {L} WHERE order_ts IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2, 3
 """
@@ -295,7 +295,7 @@ def best_category_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 BEST_CATEGORY_PER_YEAR_SQL = """
-WITH s AS (SELECT year, category, coalesce(sum(total), 0)::DOUBLE AS total_sales
+WITH s AS (SELECT year, category, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales
            FROM order_lines WHERE year IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2)
 SELECT year::INT AS year, category, total_sales FROM (
   SELECT *, row_number() OVER (PARTITION BY year ORDER BY total_sales DESC, category) AS rn FROM s)
@@ -311,7 +311,7 @@ def top_categories_by_gender(spark: SparkSession, folder: str, n: int = 3) -> Da
 
 
 TOP_CATEGORIES_BY_GENDER_SQL = """
-WITH s AS (SELECT gender, category, coalesce(sum(total), 0)::DOUBLE AS total_sales
+WITH s AS (SELECT gender, category, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales
            FROM order_lines WHERE gender IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2)
 SELECT gender, rn::INT AS rank, category, total_sales FROM (
   SELECT *, row_number() OVER (PARTITION BY gender ORDER BY total_sales DESC, category) AS rn FROM s)
@@ -330,7 +330,7 @@ def top_categories_by_age_group(spark: SparkSession, folder: str, n: int = 3) ->
 
 TOP_CATEGORIES_BY_AGE_GROUP_SQL = f"""
 WITH {AGE_BANDS_SQL_CTE},
-s AS (SELECT b.age_group, o.category, coalesce(sum(o.total), 0)::DOUBLE AS total_sales
+s AS (SELECT b.age_group, o.category, coalesce(sum(o.total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales
       FROM order_lines o JOIN bands b ON o.age >= b.lower AND o.age < b.upper
       WHERE o.category IS NOT NULL GROUP BY 1, 2)
 SELECT age_group, rn::INT AS rank, category, total_sales FROM (
@@ -349,8 +349,8 @@ def top_categories(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
 
 TOP_CATEGORIES_SQL = """
 SELECT rank, category, total_sales FROM (
-  SELECT category, coalesce(sum(total), 0)::DOUBLE AS total_sales,
-         (row_number() OVER (ORDER BY coalesce(sum(total), 0) DESC, category))::INT AS rank
+  SELECT category, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales,
+         (row_number() OVER (ORDER BY coalesce(sum(total::DECIMAL(38,6)), 0) DESC, category))::INT AS rank
   FROM order_lines WHERE category IS NOT NULL GROUP BY category) WHERE rank <= 5
 """
 
@@ -387,8 +387,8 @@ def format_category_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FORMAT_CATEGORY_TOTALS_SQL = """
-SELECT category, coalesce(sum(total), 0)::DOUBLE AS total_sales,
-       format('{:,.2f}', coalesce(sum(total), 0)::DOUBLE) AS total_text
+SELECT category, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales,
+       format('{:,.2f}', coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE) AS total_text
 FROM order_lines WHERE category IS NOT NULL GROUP BY category
 """
 
@@ -417,7 +417,7 @@ def state_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 STATE_SUMMARY_SQL = """
 WITH ol AS (SELECT * FROM order_lines WHERE state IN (SELECT state FROM state_points)),
-tot AS (SELECT state, coalesce(sum(total), 0)::DOUBLE AS total_sales,
+tot AS (SELECT state, coalesce(sum(total::DECIMAL(38,6)), 0)::DOUBLE AS total_sales,
                count(DISTINCT cust_id) AS buyers FROM ol GROUP BY state),
 cc AS (SELECT state, category, count(*) AS n FROM ol WHERE category IS NOT NULL GROUP BY 1, 2),
 top AS (SELECT state, category FROM (
