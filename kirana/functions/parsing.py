@@ -35,33 +35,31 @@ def parse_price(c: str | Column) -> Column:
     return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
 def parse_timestamp(c: str | Column) -> Column:
     """Date text to ``timestamp_ntz``.
 
     The trimmed text must match one of the three layouts and name a real
-    calendar date and time; otherwise the result is null. Built from
-    ``regexp_extract`` and ``try_make_timestamp_ntz`` so no parser leniency
-    (two-digit years, day overflow) leaks in.
+    calendar date and time; otherwise the result is null. One pattern check
+    picks the layout, fixed-position ``substring`` (or a split on '/') takes
+    the fields, and ``try_make_timestamp_ntz`` rejects impossible dates, so
+    no parser leniency (two-digit years, day overflow) leaks in.
     """
     text = F.trim(_col(c))
     zero = F.lit(0)
 
-    def make(y, mo, d, h=zero, mi=zero, s=zero):
-        return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+    def field(pos: int, length: int) -> Column:
+        return F.substring(text, pos, length).cast("int")
 
+    us = F.split(text, "/")
     return (
         F.when(text.rlike(ISO_DATE),
-               make(_part(text, ISO_DATE, 1), _part(text, ISO_DATE, 2), _part(text, ISO_DATE, 3)))
+               F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2), zero, zero, zero))
         .when(text.rlike(ISO_DATETIME),
-              make(_part(text, ISO_DATETIME, 1), _part(text, ISO_DATETIME, 2),
-                   _part(text, ISO_DATETIME, 3), _part(text, ISO_DATETIME, 4),
-                   _part(text, ISO_DATETIME, 5), _part(text, ISO_DATETIME, 6)))
+              F.try_make_timestamp_ntz(field(1, 4), field(6, 2), field(9, 2),
+                                       field(12, 2), field(15, 2), field(18, 2)))
         .when(text.rlike(US_DATE),
-              make(_part(text, US_DATE, 3), _part(text, US_DATE, 1), _part(text, US_DATE, 2)))
+              F.try_make_timestamp_ntz(us[2].cast("int"), us[0].cast("int"), us[1].cast("int"),
+                                       zero, zero, zero))
         .otherwise(F.lit(None).cast("timestamp_ntz"))
     )
 

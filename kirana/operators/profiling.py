@@ -67,32 +67,30 @@ def duplicate_counts(df: DataFrame) -> DataFrame:
 
 
 def correlation_long(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair, over rows where both are non-null.
-
-    Uses the ``regr_*`` aggregates, which skip rows with either value null, so
-    each pair gets its own row set; r is null for fewer than two rows or a
-    constant column. Only the upper triangle is aggregated; the lower one is
-    mirrored.
+    """Pearson r and pair count for every ordered pair, over rows where both
+    values are non-null; r is null for fewer than two rows or a constant
+    column.
+
+    Each row is unpivoted into one (pair, x, y) entry per unordered pair and
+    a grouped ``regr_*`` aggregate runs per pair; the aggregates skip entries
+    with either value null, so each pair gets its own row set. Map-side
+    partial aggregation leaves one entry per pair and task to shuffle. The
+    mirrored half of the matrix is emitted from the same aggregate.
     """
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            x, y = _q(b).cast("double"), _q(a).cast("double")
-            aggs += [F.regr_count(y, x).alias(f"n_{tag}"), F.regr_sxy(y, x).alias(f"sxy_{tag}"),
-                     F.regr_sxx(y, x).alias(f"sxx_{tag}"), F.regr_syy(y, x).alias(f"syy_{tag}")]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
-    entries = []
-    for a, b, tag in pairs:
-        n, sxy, sxx, syy = (F.col(f"{p}_{tag}") for p in ("n", "sxy", "sxx", "syy"))
-        valid = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(valid, F.lit(1.0) if a == b else sxy / F.sqrt(sxx * syy))
-        r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                r.alias("r"), n.alias("n")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"),
-                                    r.alias("r"), n.alias("n")))
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    items = [F.struct(F.lit(k).alias("p"), _q(b).cast("double").alias("x"),
+                      _q(a).cast("double").alias("y")) for k, (a, b) in enumerate(pairs)]
+    long = df.select(F.explode(F.array(*items)).alias("e")).select("e.*")
+    agg = long.groupBy("p").agg(F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+                                F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    name_a = F.element_at(F.array(*[F.lit(a) for a, _ in pairs]), F.col("p") + 1)
+    name_b = F.element_at(F.array(*[F.lit(b) for _, b in pairs]), F.col("p") + 1)
+    valid = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(valid, F.when(name_a == name_b, F.lit(1.0))
+               .otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(r > 1.0, 1.0).when(r < -1.0, -1.0).otherwise(r)
+    forward = F.struct(name_a.alias("col_a"), name_b.alias("col_b"))
+    backward = F.struct(name_b.alias("col_a"), name_a.alias("col_b"))
+    both = F.when(name_a == name_b, F.array(forward)).otherwise(F.array(forward, backward))
+    return (agg.select(F.explode(both).alias("k"), r.alias("r"), F.col("n"))
+            .select("k.col_a", "k.col_b", "r", "n"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kirana.functions.bands import band_table, with_age_band
 from kirana.functions.display import format_amount
+from kirana.functions.parsing import parse_price, parse_timestamp, year_month
 from kirana.operators.encoding import code_dictionary
 from kirana.operators.joins import broadcast_if_small
 from kirana.operators.ranking import rank_all, top_n_per_group
@@ -135,14 +136,20 @@ SELECT region, count(*) AS lines FROM order_lines WHERE region IS NOT NULL GROUP
 
 # --- time series -------------------------------------------------------------
 
-def _dated(spark: SparkSession, folder: str) -> DataFrame:
-    return with_parsed(order_lines(spark, folder)).where(F.col("order_ts").isNotNull())
+def _by_date_part(spark: SparkSession, folder: str, key: str, part, *aggs) -> DataFrame:
+    """Aggregate order lines by a part of the parsed order date.
+
+    Lines whose date does not parse form a single null group, dropped after
+    the aggregation; filtering them row by row first would make Spark parse
+    every date twice (once in the filter, once in the grouping key).
+    """
+    df = order_lines(spark, folder).withColumn(key, part(parse_timestamp("order_date")))
+    return df.groupBy(key).agg(*aggs).where(F.col(key).isNotNull()).orderBy(key)
 
 
 def orders_over_time(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines per 'yyyy-MM' of the parsed order date."""
-    df = _dated(spark, folder).withColumn("year_month", F.date_format("order_ts", "yyyy-MM"))
-    return df.groupBy("year_month").agg(F.count(F.lit(1)).alias("lines")).orderBy("year_month")
+    return _by_date_part(spark, folder, "year_month", year_month, F.count(F.lit(1)).alias("lines"))
 
 
 ORDERS_OVER_TIME_SQL = f"""
@@ -153,8 +160,7 @@ FROM {L} WHERE order_ts IS NOT NULL GROUP BY 1
 
 def orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines per calendar month, years pooled."""
-    df = _dated(spark, folder).withColumn("month", F.month("order_ts"))
-    return df.groupBy("month").agg(F.count(F.lit(1)).alias("lines")).orderBy("month")
+    return _by_date_part(spark, folder, "month", F.month, F.count(F.lit(1)).alias("lines"))
 
 
 ORDERS_BY_MONTH_SQL = f"""
@@ -165,8 +171,7 @@ FROM {L} WHERE order_ts IS NOT NULL GROUP BY 1
 
 def sales_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Total stored sales per calendar month, years pooled."""
-    df = _dated(spark, folder).withColumn("month", F.month("order_ts"))
-    return df.groupBy("month").agg(sum_or_zero("total").alias("total_sales")).orderBy("month")
+    return _by_date_part(spark, folder, "month", F.month, sum_or_zero("total").alias("total_sales"))
 
 
 SALES_BY_MONTH_SQL = f"""
@@ -177,8 +182,8 @@ FROM {L} WHERE order_ts IS NOT NULL GROUP BY 1
 
 def avg_price_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Unweighted mean parsed price per calendar month."""
-    df = _dated(spark, folder).withColumn("month", F.month("order_ts"))
-    return df.groupBy("month").agg(F.avg("price_value").alias("avg_price")).orderBy("month")
+    return _by_date_part(spark, folder, "month", F.month,
+                         F.avg(parse_price("price")).alias("avg_price"))
 
 
 AVG_PRICE_BY_MONTH_SQL = f"""
@@ -191,8 +196,9 @@ def category_sales_by_month(spark: SparkSession, folder: str, category: str = "B
     """Total sales per calendar month for one product group (exact match).
     The category filter is applied before parsing dates."""
     df = order_lines(spark, folder).where(F.col("category") == F.lit(category))
-    df = with_parsed(df).where(F.col("order_ts").isNotNull()).withColumn("month", F.month("order_ts"))
-    return df.groupBy("month").agg(sum_or_zero("total").alias("total_sales")).orderBy("month")
+    df = df.withColumn("month", F.month(parse_timestamp("order_date")))
+    return (df.groupBy("month").agg(sum_or_zero("total").alias("total_sales"))
+            .where(F.col("month").isNotNull()).orderBy("month"))
 
 
 CATEGORY_SALES_BY_MONTH_SQL = f"""
@@ -203,9 +209,10 @@ FROM {L} WHERE order_ts IS NOT NULL AND category = 'Books' GROUP BY 1
 
 def seasonal_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Total sales per (calendar month, product group)."""
-    df = (_dated(spark, folder).where(F.col("category").isNotNull())
-          .withColumn("month", F.month("order_ts")))
-    return df.groupBy("month", "category").agg(sum_or_zero("total").alias("total_sales"))
+    df = (order_lines(spark, folder).where(F.col("category").isNotNull())
+          .withColumn("month", F.month(parse_timestamp("order_date"))))
+    return (df.groupBy("month", "category").agg(sum_or_zero("total").alias("total_sales"))
+            .where(F.col("month").isNotNull()))
 
 
 SEASONAL_CATEGORY_SALES_SQL = f"""
@@ -217,12 +224,13 @@ FROM {L} WHERE order_ts IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2
 def monthly_metrics(df: DataFrame) -> DataFrame:
     """(year, month, category, total_sales, orders, avg_price) from lines that
     carry ``order_ts`` and ``price_value``."""
-    d = (df.where(F.col("order_ts").isNotNull() & F.col("category").isNotNull())
+    d = (df.where(F.col("category").isNotNull())
          .withColumns({"year": F.year("order_ts"), "month": F.month("order_ts")}))
+    # Undated lines form the (null, null) groups, removed after aggregating.
     return d.groupBy("year", "month", "category").agg(
         sum_or_zero("total").alias("total_sales"),
         F.count("order_id").alias("orders"),
-        F.avg("price_value").alias("avg_price"))
+        F.avg("price_value").alias("avg_price")).where(F.col("year").isNotNull())
 
 
 def category_monthly_metrics(spark: SparkSession, folder: str) -> DataFrame:
