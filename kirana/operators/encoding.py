@@ -10,6 +10,11 @@ position within the partition from ``monotonically_increasing_id`` (whose
 upper bits are the partition index and lower 33 bits the row number), and
 each partition's offset comes from a table with one row per partition. This
 works the same for a six-value status column and for customer names.
+
+A dictionary with at most ``SMALL_DICTIONARY`` values (checked by reading at
+most one value more than that) is numbered on the driver instead and
+broadcast: one job instead of three, for the common low-cardinality case.
+Python orders strings by code point, as Spark orders UTF-8 bytes.
 """
 
 from __future__ import annotations
@@ -18,6 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROW_BITS = 33
+# Dictionaries up to this many values are numbered on the driver.
+SMALL_DICTIONARY = 100_000
 
 
 def _partitions(df: DataFrame) -> int:
@@ -28,10 +35,18 @@ def _partitions(df: DataFrame) -> int:
 
 
 def code_dictionary(df: DataFrame, col: str, value_name: str | None = None,
-                    code_name: str = "code") -> DataFrame:
+                    code_name: str = "code", small_limit: int = SMALL_DICTIONARY) -> DataFrame:
     """(value, code) for each distinct non-null value of ``col``."""
     value_name = value_name or col
     values = df.select(F.col(col).alias(value_name)).where(F.col(value_name).isNotNull()).distinct()
+    if small_limit > 0:
+        few = values.limit(small_limit + 1).collect()
+        if len(few) <= small_limit:
+            ordered = sorted(r[0] for r in few)
+            dtype = df.schema[col].dataType.simpleString()
+            small = df.sparkSession.createDataFrame(
+                [(v, i) for i, v in enumerate(ordered)], f"`{value_name}` {dtype}, `{code_name}` int")
+            return F.broadcast(small)
     numbered = (values.repartitionByRange(_partitions(df), value_name)
                 .sortWithinPartitions(value_name)
                 .withColumn("_mid", F.monotonically_increasing_id())

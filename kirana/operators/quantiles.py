@@ -8,18 +8,24 @@ Spark's built-in ``percentile`` keeps a map of every distinct value and merges
 those maps in one task per group, which does not survive a column with
 billions of distinct values. ``exact_quantiles`` instead:
 
-1. counts each distinct value (partial aggregation, so a value holding a third
-   of all rows collapses to one row before the shuffle);
-2. splits the distinct values of each column into value-range buckets whose
-   edges come from a bounded ``percentile_approx`` sketch;
-3. takes a running sum of counts inside each bucket (a window partitioned by
-   bucket, so each task sorts about 1/B of the values) and adds the bucket's
-   offset from a table of B bucket totals;
-4. keeps only the few distinct values whose rank range covers a wanted
-   order statistic, and interpolates those on the driver.
-
-Only bounded results reach the driver: B sketch edges per column and at most
-two rows per (column, quantile).
+1. counts each distinct value in one pass over the rows (partial
+   aggregation, so a value holding a third of all rows collapses to one row
+   before the shuffle) and keeps that table for the next steps;
+2. splits each column's distinct values into B value-range buckets whose
+   edges come from a bounded ``percentile_approx`` sketch over the distinct
+   values, so buckets hold similar numbers of distinct values;
+3. sums the counts per bucket (a B-row table per column) and finds, for each
+   wanted order statistic, the bucket holding it and its rank inside it;
+4. sorts only those buckets (a window partitioned by bucket, each about 1/B
+   of the distinct values) and picks the values at the wanted ranks.
+
+Only bounded results reach the driver: B edges and B totals per column and at
+most two rows per (column, quantile).
+
+When every column has at most ``DISTINCT_LIMIT`` distinct values (checked on
+the counted table), steps 2-4 are replaced by Spark's exact ``percentile``
+over the distinct values weighted by their counts: its per-column map is then
+bounded by that limit, and it finishes in one aggregate.
 """
 
 from __future__ import annotations
@@ -28,16 +34,22 @@ import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 
 def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """(c, v) rows: column index and its non-null, non-NaN value as double."""
-    items = [F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("v"))
+    items = [F.struct(F.lit(i).alias("c"), F.col(f"`{c}`").cast("double").alias("v"))
              for i, c in enumerate(cols)]
     long = df.select(F.explode(F.array(*items)).alias("_cv")).select("_cv.c", "_cv.v")
     return long.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
 
+# Largest number of distinct values per column handed to Spark's exact
+# ``percentile`` (one map per column in one task, about 100 MB at this size).
+DISTINCT_LIMIT = 500_000
+
+
 def _buckets(spark) -> int:
     try:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -45,66 +57,92 @@ def _buckets(spark) -> int:
         return 200
 
 
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
-                    buckets: int | None = None) -> dict[str, list[float | None]]:
-    """Exact interpolated quantiles of each column over its non-null values.
-
-    Returns ``{column: [value per prob]}``; a column without values gives
-    ``None`` for every prob.
-    """
-    if not cols:
-        return {}
-    spark = df.sparkSession
-    nb = buckets or _buckets(spark)
-    long = _long_values(df, cols)
-
-    inner = [(i + 1) / nb for i in range(nb - 1)]
-    aggs = [F.count("*").alias("n")]
-    if inner:
-        aggs.append(F.percentile_approx("v", inner, 10000).alias("edges"))
-    sketch = {r["c"]: r for r in long.groupBy("c").agg(*aggs).collect()}
-
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
-    if not sketch:
-        return result
-
-    # Bucket number: column index * nb + number of sketch edges below the value.
+def _bucket_column(edges_by_col: dict[int, list[float]], nb: int):
+    """Bucket number: column index * nb + number of edges below the value."""
     bucket = F.lit(0)
-    for ci, row in sketch.items():
-        edges = sorted(set(row["edges"])) if inner and row["edges"] else []
+    for ci, edges in edges_by_col.items():
         if edges:
-            edge_arr = F.array(*[F.lit(float(e)) for e in edges])
-            below = F.size(F.filter(edge_arr, lambda e: e < F.col("v")))
+            arr = F.array(*[F.lit(float(e)) for e in edges])
+            below = F.size(F.filter(arr, lambda e: e < F.col("v")))
         else:
             below = F.lit(0)
         bucket = F.when(F.col("c") == ci, F.lit(ci * nb) + below).otherwise(bucket)
+    return bucket
 
-    counts = long.groupBy("c", "v").agg(F.count("*").alias("w")).withColumn("bucket", bucket)
-    running = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    within = counts.withColumn("cum", F.sum("w").over(running))
-    totals = counts.groupBy("bucket", "c").agg(F.sum("w").alias("t"))
-    before = Window.partitionBy("c").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("off", F.coalesce(F.sum("t").over(before), F.lit(0)))
 
-    ranked = (within.join(F.broadcast(offsets.select("bucket", "off")), "bucket")
-              .withColumn("end", F.col("off") + F.col("cum"))
-              .withColumn("start", F.col("end") - F.col("w")))
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
+                    buckets: int | None = None,
+                    distinct_limit: int = DISTINCT_LIMIT) -> dict[str, list[float | None]]:
+    """Exact interpolated quantiles of each column over its non-null values.
 
-    wanted: dict[int, set[int]] = {}
-    for ci, row in sketch.items():
-        n = row["n"]
-        for q in probs:
-            k = q * (n - 1)
-            wanted.setdefault(ci, set()).update({math.floor(k), math.ceil(k)})
-    cond = F.lit(False)
-    for ci, ranks in wanted.items():
-        for r in ranks:
-            cond = cond | ((F.col("c") == ci) & (F.col("start") <= r) & (F.col("end") > r))
-    hits = ranked.where(cond).select("c", "start", "end", "v").collect()
+    Returns ``{column: [value per prob]}``; a column without values gives
+    ``None`` for every prob. ``distinct_limit`` bounds the single-aggregate
+    path (see the module notes); larger columns use the bucketed path.
+    """
+    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
+    if not cols:
+        return result
+    nb = buckets or _buckets(df.sparkSession)
+    counts = (_long_values(df, cols).groupBy("c", "v").agg(F.count(F.lit(1)).alias("w"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        sizes = {r["c"]: (r["n"], r["d"]) for r in counts.groupBy("c").agg(
+            F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).collect()}
+        if sizes and max(d for _, d in sizes.values()) <= distinct_limit:
+            exact = counts.groupBy("c").agg(F.percentile("v", probs, F.col("w")).alias("q")).collect()
+            for r in exact:
+                result[cols[r["c"]]] = [float(x) for x in r["q"]]
+            return result
+        inner = [(i + 1) / nb for i in range(nb - 1)]
+        aggs = [F.sum("w").alias("n")]
+        if inner:
+            aggs.append(F.percentile_approx("v", inner, 1000).alias("edges"))
+        sketch = {r["c"]: r for r in counts.groupBy("c").agg(*aggs).collect()}
+        if not sketch:
+            return result
+        edges = {ci: (sorted(set(r["edges"])) if inner and r["edges"] else []) for ci, r in sketch.items()}
+        bucketed = counts.withColumn("bucket", _bucket_column(edges, nb))
+        totals = sorted((r["bucket"], r["t"]) for r in
+                        bucketed.groupBy("bucket").agg(F.sum("w").alias("t")).collect())
+
+        # Where each bucket starts in its column's sorted order.
+        start_of: dict[int, int] = {}
+        running: dict[int, int] = {}
+        for b, t in totals:
+            ci = b // nb
+            start_of[b] = running.get(ci, 0)
+            running[ci] = start_of[b] + t
+
+        def locate(ci: int, r: int) -> tuple[int, int]:
+            for b, t in totals:
+                if b // nb == ci and start_of[b] <= r < start_of[b] + t:
+                    return b, r - start_of[b]
+            raise RuntimeError("rank outside the column")
+
+        wanted: dict[tuple[int, int], tuple[int, int]] = {}
+        for ci, row in sketch.items():
+            n = row["n"]
+            for q in probs:
+                k = q * (n - 1)
+                for r in {math.floor(k), math.ceil(k)}:
+                    wanted[(ci, r)] = locate(ci, r)
+
+        target_buckets = sorted({b for b, _ in wanted.values()})
+        order = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+        within = (bucketed.where(F.col("bucket").isin(target_buckets))
+                  .withColumn("end", F.sum("w").over(order))
+                  .withColumn("start", F.col("end") - F.col("w")))
+        cond = F.lit(False)
+        for b, local in set(wanted.values()):
+            cond = cond | ((F.col("bucket") == b) & (F.col("start") <= local) & (F.col("end") > local))
+        hits = within.where(cond).select("bucket", "start", "end", "v").collect()
+    finally:
+        counts.unpersist()
 
     def value_at(ci: int, r: int) -> float:
+        b, local = wanted[(ci, r)]
         for h in hits:
-            if h["c"] == ci and h["start"] <= r < h["end"]:
+            if h["bucket"] == b and h["start"] <= local < h["end"]:
                 return h["v"]
         raise RuntimeError("order statistic not found")
 

@@ -58,17 +58,19 @@ def test_exact_quantiles_match_numpy(spark):
     values += [7.0] * 1000  # one value holding a quarter of the rows
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.95, 1.0]
-    got = exact_quantiles(df, ["x"], probs, buckets=5)["x"]
     want = np.quantile([v for v in values if v is not None], probs)
-    assert np.allclose(got, want, rtol=1e-12)
+    for limit in (0, 10_000):  # the bucketed path, then the single-aggregate path
+        got = exact_quantiles(df, ["x"], probs, buckets=5, distinct_limit=limit)["x"]
+        assert np.allclose(got, want, rtol=1e-12)
 
 
 def test_exact_quantiles_small_and_empty(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (4.0, None), (None, None)],
                                "a double, b double")
-    q = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75])
-    assert q["a"] == [1.75, 2.5, 3.25]
-    assert q["b"] == [None, None, None]
+    for limit in (0, 10):
+        q = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], distinct_limit=limit)
+        assert q["a"] == [1.75, 2.5, 3.25]
+        assert q["b"] == [None, None, None]
 
 
 def test_approx_quantiles_rank_bound(spark):
@@ -98,7 +100,12 @@ def test_cap_iqr_keeps_nulls(spark):
 
 
 def test_label_encode_code_point_order(spark):
-    df = spark.createDataFrame([("b",), ("Unknown",), ("a",), (None,), ("B",), ("b",), ("a ",)], "c string")
+    df = spark.createDataFrame([("b",), ("Unknown",), ("a",), (None,), ("B",), ("b",), ("a ",),
+                                ("é",), ("z",), ("😀",)], "c string")
+    big = {(r.v, r.code) for r in code_dictionary(df, "c", "v", small_limit=0).collect()}
+    small = {(r.v, r.code) for r in code_dictionary(df, "c", "v").collect()}
+    assert big == small
+    df = df.where(F.col("c").isNull() | ~F.col("c").isin("é", "z", "😀"))
     out = [r.c_encoded for r in label_encode(df, ["c"]).orderBy(F.monotonically_increasing_id()).collect()]
     codes = dict(zip(["B", "Unknown", "a", "a ", "b"], range(5)))
     want = [codes.get(v, -1) if v is not None else -1 for v in ["b", "Unknown", "a", None, "B", "b", "a "]]
@@ -112,10 +119,11 @@ def test_code_dictionary_is_dense_across_partitions(spark):
     try:
         names = [f"name{i:05d}" for i in range(2000)]
         df = spark.createDataFrame([(n,) for n in names * 2], "v string")
-        d = {r.v: r.code for r in code_dictionary(df, "v").collect()}
+        d = {r.v: r.code for r in code_dictionary(df, "v", small_limit=0).collect()}
+        small = {r.v: r.code for r in code_dictionary(df, "v").collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert d == {n: i for i, n in enumerate(sorted(names))}
+    assert d == small == {n: i for i, n in enumerate(sorted(names))}
 
 
 def test_drop_duplicates_null_equal(spark):
