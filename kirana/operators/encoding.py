@@ -60,13 +60,46 @@ def code_dictionary(df: DataFrame, col: str, value_name: str | None = None,
             .select(value_name, (F.col("_off") + F.col("_pos")).cast("int").alias(code_name)))
 
 
-def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded") -> DataFrame:
+def small_dictionaries(df: DataFrame, cols: list[str],
+                       small_limit: int = SMALL_DICTIONARY) -> dict[str, list]:
+    """Sorted distinct values of each listed column that has at most
+    ``small_limit`` of them, from one distinct pass over all the columns.
+    Columns with more values are left out (their dictionaries are numbered on
+    the cluster)."""
+    if small_limit <= 0 or not cols:
+        return {}
+    types = {df.schema[c].dataType.simpleString() for c in cols}
+    if types != {"string"}:
+        return {}
+    items = [F.struct(F.lit(i).alias("c"), F.col(f"`{c}`").alias("v")) for i, c in enumerate(cols)]
+    values = (df.select(F.explode(F.array(*items)).alias("e")).select("e.c", "e.v")
+              .where(F.col("v").isNotNull()).distinct())
+    cap = len(cols) * small_limit
+    rows = values.limit(cap + 1).collect()
+    if len(rows) > cap:
+        return {}
+    found: dict[int, list] = {}
+    for r in rows:
+        found.setdefault(r["c"], []).append(r["v"])
+    out = {c: sorted(found.get(i, [])) for i, c in enumerate(cols)}
+    return {c: v for c, v in out.items() if len(v) <= small_limit}
+
+
+def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded",
+                 small_limit: int = SMALL_DICTIONARY) -> DataFrame:
     """Add ``<col><suffix>`` codes for each column, dictionaries taken over
-    all rows of ``df``. The join back is left outer; Spark broadcasts a small
-    dictionary at run time and sort-merges a large one."""
+    all rows of ``df``. Small dictionaries come from one shared distinct pass
+    and are broadcast; large ones are numbered on the cluster and joined by
+    a shuffle join."""
+    small = small_dictionaries(df, cols, small_limit)
+    spark = df.sparkSession
     out = df
     for c in cols:
-        d = code_dictionary(df, c, value_name="_kv", code_name="_kc")
+        if c in small:
+            d = F.broadcast(spark.createDataFrame([(v, i) for i, v in enumerate(small[c])],
+                                                  "_kv string, _kc int"))
+        else:
+            d = code_dictionary(df, c, value_name="_kv", code_name="_kc", small_limit=0)
         out = (out.join(d, out[c] == d["_kv"], "left")
                .withColumn(c + suffix, F.coalesce(F.col("_kc"), F.lit(-1)).cast("int"))
                .drop("_kv", "_kc"))

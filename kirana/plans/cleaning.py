@@ -124,6 +124,12 @@ FILL_UNKNOWN_TEXT_SQL = "SELECT " + ", ".join(
     for c, t in ORDER_LINES_SCHEMA) + " FROM order_lines"
 
 
+# The CSV export read back: empty text and null both read back as null.
+EXPORTED_CSV_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} = '' THEN NULL ELSE {c} END AS {c}" if t == "string" else c
+    for c, t in ORDER_LINES_SCHEMA) + " FROM order_lines"
+
+
 def drop_duplicate_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     """One copy of each distinct order line."""
     return drop_duplicate_rows(order_lines(spark, folder))

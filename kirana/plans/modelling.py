@@ -39,6 +39,16 @@ SEGMENT_FEATURES = ["qty_ordered", "price", "value", "total", "category_encoded"
 _FITTED: dict[tuple, object] = {}
 
 
+def clear_fitted() -> None:
+    """Forget every fitted model and label table of this process, releasing
+    their persisted inputs; the next job fits again."""
+    for value in _FITTED.values():
+        frame = getattr(value, "test_scored", value)
+        if hasattr(frame, "unpersist"):
+            frame.unpersist()
+    _FITTED.clear()
+
+
 def _cache_key(spark: SparkSession, folder: str, name: str) -> tuple:
     return (spark.sparkContext.applicationId, folder, name)
 

@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from kirana.functions.parsing import parse_price
 from kirana.operators.cleaning import cap_iqr, drop_duplicate_rows, fill_constant, impute_median
@@ -32,36 +33,49 @@ MART_NUMERIC = ["row_id", "sales", "quantity", "discount", "profit"]
 CATALOGUE_NUMERIC = ["stars", "reviews", "category_id", "bought_in_last_month"]
 
 
-def _stage(spark: SparkSession, df: DataFrame, name: str, output: str | None) -> DataFrame:
+def _stage(spark: SparkSession, df: DataFrame, name: str, output: str | None,
+           keep: DataFrame | None = None) -> DataFrame:
+    """Write a stage table and read it back; ``keep`` is a persisted input
+    released once the table is written."""
     path = output or fresh_path(spark, name)
     df.write.mode("overwrite").parquet(path)
+    if keep is not None:
+        keep.unpersist()
     return spark.read.parquet(path)
 
 
-def prepare_lines(lines: DataFrame) -> DataFrame:
-    """Impute, fill, de-duplicate, parse dates and encode the order lines."""
+def _deduplicated(df: DataFrame) -> DataFrame:
+    """Exact repeats removed, kept (memory, then disk) for the dictionary
+    pass and the stage write, which would otherwise each redo the shuffle."""
+    return drop_duplicate_rows(df).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def prepare_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Impute, fill, de-duplicate, parse dates and encode the order lines.
+    Returns the prepared rows and the persisted de-duplicated rows."""
     df = impute_median(lines, ORDER_NUMERIC, to_double=["year"])
-    df = drop_duplicate_rows(fill_constant(df, "Unknown"))
-    return label_encode(parse_date_columns(df), SALES_CODED)
+    kept = _deduplicated(fill_constant(df, "Unknown"))
+    return label_encode(parse_date_columns(kept), SALES_CODED), kept
 
 
 def prepare_order_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Prepared shop export, written as a stage table."""
-    return _stage(spark, prepare_lines(read_table(spark, folder, "order_lines")),
-                  "prepared_order_lines", output)
+    prepared, kept = prepare_lines(read_table(spark, folder, "order_lines"))
+    return _stage(spark, prepared, "prepared_order_lines", output, kept)
 
 
-def prepare_mart(mart: DataFrame) -> DataFrame:
-    """Impute, fill, de-duplicate and encode the workbook rows."""
+def prepare_mart(mart: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Impute, fill, de-duplicate and encode the workbook rows. Returns the
+    prepared rows and the persisted de-duplicated rows."""
     df = impute_median(mart, MART_NUMERIC, to_double=["quantity"])
-    df = drop_duplicate_rows(fill_constant(df, "Unknown"))
-    return label_encode(df, MART_CODED)
+    kept = _deduplicated(fill_constant(df, "Unknown"))
+    return label_encode(kept, MART_CODED), kept
 
 
 def prepare_mart_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Prepared workbook rows, written as a stage table."""
-    df = _stage(spark, prepare_mart(read_table(spark, folder, "mart_orders")),
-                "prepared_mart_orders", output)
+    prepared, kept = prepare_mart(read_table(spark, folder, "mart_orders"))
+    df = _stage(spark, prepared, "prepared_mart_orders", output, kept)
     return df.select("row_id", "order_id", "order_date", "ship_date", "customer_name", "region",
                      "sales", "quantity", "profit", *[c + "_encoded" for c in MART_CODED])
 
@@ -136,3 +150,58 @@ def export_prepared_csv(spark: SparkSession, folder: str, output: str | None = N
     path = output or export_csv_path(spark)
     write_csv(df, path)
     return read_csv_back(spark, path, df.schema)
+
+
+# --- reference SQL for the stages ------------------------------------------------
+
+def _filled_sql(table: str, schema: list[tuple[str, str]], numeric: list[str],
+                to_double: list[str]) -> str:
+    """Distinct rows after median fill of ``numeric`` and 'Unknown' fill of text."""
+    def one(c: str, t: str) -> str:
+        if c in numeric and (c in to_double or t == "double"):
+            return (f"coalesce({c}::DOUBLE, (SELECT quantile_cont({c}::DOUBLE, 0.5) "
+                    f"FROM {table})) AS {c}")
+        if c in numeric:
+            return f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM {table})::BIGINT) AS {c}"
+        if t == "string":
+            return f"coalesce({c}, 'Unknown') AS {c}"
+        return c
+    return f"SELECT DISTINCT {', '.join(one(c, t) for c, t in schema)} FROM {table}"
+
+
+def _codes_sql(cols: list[str]) -> tuple[str, str]:
+    select = ", ".join(f"c_{c} AS {c}_encoded" for c in cols)
+    joins = " ".join(
+        f"LEFT JOIN (SELECT v AS v_{c}, (row_number() OVER (ORDER BY v) - 1)::INT AS c_{c} "
+        f"FROM (SELECT DISTINCT {c} AS v FROM f)) ON f.{c} = v_{c}" for c in cols)
+    return select, joins
+
+
+def _prepare_order_lines_sql() -> str:
+    from kirana.plans.common import ORDER_LINES_SCHEMA, timestamp_sql
+    select, joins = _codes_sql(SALES_CODED)
+    return (f"WITH f AS ({_filled_sql('order_lines', ORDER_LINES_SCHEMA, ORDER_NUMERIC, ['year'])}) "
+            f"SELECT f.* REPLACE ({timestamp_sql('f.order_date')} AS order_date, "
+            f"{timestamp_sql('f.sign_in_date')} AS sign_in_date), {select} FROM f {joins}")
+
+
+def _prepare_mart_orders_sql() -> str:
+    from kirana.plans.ingest import MART_SCHEMA
+    select, joins = _codes_sql(MART_CODED)
+    return (f"WITH f AS ({_filled_sql('mart_orders', MART_SCHEMA, MART_NUMERIC, ['quantity'])}) "
+            "SELECT f.row_id, f.order_id, f.order_date, f.ship_date, f.customer_name, f.region, "
+            f"f.sales, f.quantity, f.profit, {select} FROM f {joins}")
+
+
+def _prepare_catalogue_sql() -> str:
+    from kirana.plans.ingest import PRODUCTS_SCHEMA
+    filled = _filled_sql("products", PRODUCTS_SCHEMA, CATALOGUE_NUMERIC,
+                         ["reviews", "category_id", "bought_in_last_month"])
+    return (f"WITH f AS ({filled}), c AS (SELECT id, coalesce(category_name, 'Unknown') AS category_name "
+            "FROM categories) SELECT f.product_id, f.title, f.stars, f.reviews, f.price, f.category_id, "
+            "c.category_name, f.bought_in_last_month FROM f LEFT JOIN c ON f.category_id = c.id")
+
+
+PREPARE_ORDER_LINES_SQL = _prepare_order_lines_sql()
+PREPARE_MART_ORDERS_SQL = _prepare_mart_orders_sql()
+PREPARE_CATALOGUE_SQL = _prepare_catalogue_sql()

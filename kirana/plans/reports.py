@@ -21,7 +21,7 @@ from kirana.functions.parsing import parse_price, parse_timestamp, year_month
 from kirana.operators.encoding import code_dictionary
 from kirana.operators.joins import broadcast_if_small
 from kirana.operators.ranking import rank_all, top_n_per_group
-from kirana.plans.common import PARSED_LINES_SQL, order_lines, sum_or_zero, with_parsed
+from kirana.plans.common import MONEY, PARSED_LINES_SQL, order_lines, sum_or_zero, with_parsed
 from kirana.sources.tables import read_table
 
 L = PARSED_LINES_SQL
@@ -409,8 +409,11 @@ def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     lines = order_lines(spark, folder)
     points = broadcast_if_small(read_table(spark, folder, "state_points"))
     known = lines.join(points.select("state"), "state", "left_semi")
-    totals = known.groupBy("state").agg(sum_or_zero("total").alias("total_sales"),
-                                        F.count_distinct("cust_id").alias("buyers"))
+    # Distinct buyers as two plain aggregations: (state, customer) first, so
+    # a customer with millions of lines collapses map-side, then per state.
+    per_buyer = known.groupBy("state", "cust_id").agg(F.sum(F.col("total").cast(MONEY)).alias("_t"))
+    totals = per_buyer.groupBy("state").agg(sum_or_zero("_t").alias("total_sales"),
+                                            F.count("cust_id").alias("buyers"))
     per_cat = (known.where(F.col("category").isNotNull())
                .groupBy("state", "category").agg(F.count(F.lit(1)).alias("_n")))
     top = (top_n_per_group(per_cat, "state", "_n", "category", 1)
