@@ -41,28 +41,47 @@ def fit_kmeans(data: DataFrame, k: int, seed: int = 42, max_iter: int = 300):
     return km.fit(data)
 
 
-def ordered_labels(model) -> tuple[list[list[float]], dict[int, int]]:
-    """Centroids sorted coordinate by coordinate, and the map from MLlib's
-    cluster number to the position in that order."""
-    centers = [list(map(float, c)) for c in model.clusterCenters()]
-    order = sorted(range(len(centers)), key=lambda i: centers[i])
-    return [centers[i] for i in order], {old: new for new, old in enumerate(order)}
+def nearest(zcols: list[str], centers: list[list[float]]):
+    """Index of the nearest centre (squared Euclidean); ties go to the lower
+    index. A plain column expression, evaluated in generated code."""
+    dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, centre)) for centre in centers]
+    arr = F.array(*dists)
+    return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
+
+
+def lloyd_refine(data: DataFrame, zcols: list[str], centers: list[list[float]],
+                 max_rounds: int = 100, eps: float = 1e-12) -> list[list[float]]:
+    """Lloyd steps from ``centers`` until no centre moves by more than
+    ``eps``: then every row is nearest its own centre and every centre is the
+    mean of its rows. Each step is one aggregate over the persisted rows; only
+    k centres come back to the driver. An emptied cluster keeps its centre."""
+    for _ in range(max_rounds):
+        stats = (data.withColumn("_k", nearest(zcols, centers)).groupBy("_k")
+                 .agg(*[F.avg(c).alias(c) for c in zcols]).collect())
+        means = {r["_k"]: [r[c] for c in zcols] for r in stats}
+        moved = [means.get(k, centers[k]) for k in range(len(centers))]
+        shift = max(abs(a - b) for new, old in zip(moved, centers) for a, b in zip(new, old))
+        centers = moved
+        if shift <= eps:
+            break
+    return centers
 
 
 def segment(df: DataFrame, cols: list[str], k: int = 4, seed: int = 42,
             max_iter: int = 300) -> tuple[DataFrame, list[list[float]]]:
     """Standardize ``cols``, cluster, and label every row with ``cluster``
-    numbered by ascending standardized centroid. Returns the labelled rows
-    (unscaled features kept) and the ordered centroids."""
+    numbered by ascending standardized centroid (compared coordinate by
+    coordinate). MLlib's k-means gives the starting centres; exact Lloyd
+    steps then settle them. Returns the labelled rows (unscaled features
+    kept) and the ordered centroids."""
     shared_dir(df.sparkSession)
     z, _ = standardize(df, cols)
+    zcols = ["z_" + c for c in cols]
     data = vectors(z, cols).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_kmeans(data, k, seed, max_iter)
-    centers, remap = ordered_labels(model)
-    label = F.lit(None).cast("int")
-    for old, new in remap.items():
-        label = F.when(F.col("_raw_cluster") == old, F.lit(new)).otherwise(label)
-    labelled = model.transform(data).withColumn("cluster", label).drop("_raw_cluster", VECTOR_COL)
+    start = [list(map(float, c)) for c in model.clusterCenters()]
+    centers = sorted(lloyd_refine(data, zcols, start))
+    labelled = data.withColumn("cluster", nearest(zcols, centers)).drop(VECTOR_COL)
     return labelled, centers
 
 
@@ -70,9 +89,11 @@ def elbow(spark: SparkSession, df: DataFrame, cols: list[str], ks: list[int], se
           max_iter: int = 300) -> DataFrame:
     """(k, wcss) for each k. k = 1 is the closed form: with standardized
     columns the total squared distance to the mean is n per non-constant
-    column."""
+    column. Other k start from MLlib's k-means and are settled by Lloyd
+    steps; wcss is then summed over the rows in one aggregate."""
     shared_dir(spark)
     z, params = standardize(df, cols)
+    zcols = ["z_" + c for c in cols]
     data = vectors(z, cols).persist(StorageLevel.MEMORY_AND_DISK)
     n = data.count()
     rows = []
@@ -82,6 +103,9 @@ def elbow(spark: SparkSession, df: DataFrame, cols: list[str], ks: list[int], se
             rows.append((1, float(n * varying)))
             continue
         model = fit_kmeans(data, k, seed, max_iter)
-        rows.append((k, float(model.summary.trainingCost)))
+        centers = lloyd_refine(data, zcols, [list(map(float, c)) for c in model.clusterCenters()])
+        dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, centre)) for centre in centers]
+        wcss = data.agg(F.sum(F.array_min(F.array(*dists)))).first()[0]
+        rows.append((k, float(wcss)))
     data.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")

@@ -54,11 +54,19 @@ def _cache_key(spark: SparkSession, folder: str, name: str) -> tuple:
 
 
 def model_rows(spark: SparkSession, folder: str, test_share: float = 0.3) -> DataFrame:
-    """Distinct order lines with parsed price, label codes and ``is_test``."""
-    lines = order_lines(spark, folder).dropDuplicates()
-    flagged = split_flag(lines, test_share, SEED, LINE_COLUMNS)
-    df = flagged.withColumn("price", parse_price("price"))
-    return label_encode(df, ["category", "region", "payment_method"])
+    """Distinct order lines with parsed price, label codes and ``is_test``.
+
+    Built once per session and folder and persisted (memory, then disk; a
+    lost block is rebuilt from lineage), since every model starts from it.
+    """
+    key = _cache_key(spark, folder, f"model_rows_{test_share}")
+    if key not in _FITTED:
+        lines = order_lines(spark, folder).dropDuplicates()
+        flagged = split_flag(lines, test_share, SEED, LINE_COLUMNS)
+        df = flagged.withColumn("price", parse_price("price"))
+        encoded = label_encode(df, ["category", "region", "payment_method"])
+        _FITTED[key] = encoded.persist(StorageLevel.MEMORY_AND_DISK)
+    return _FITTED[key]
 
 
 def _fit(spark, folder, name, build) -> FittedRegression:
