@@ -18,7 +18,8 @@ from kirana.operators.cleaning import (cap_iqr, clamp, column_presence,
                                        require_columns, select_numeric)
 from kirana.operators.encoding import label_encode
 from kirana.operators.joins import left_enrich, union_by_name
-from kirana.operators.quantiles import approx_quantiles, exact_quantiles
+from kirana.operators.outliers import filter_iqr, outlier_report, trim_percentile
+from kirana.operators.quantiles import approx_quantiles
 from kirana.plans.common import ORDER_LINES_SCHEMA, order_lines, price_sql, timestamp_sql
 from kirana.session import fresh_path
 from kirana.sources.tables import read_table
@@ -209,10 +210,7 @@ SELECT item_id, {_cap_sql('price')}, {_cap_sql('qty_ordered')}, {_cap_sql('total
 
 def trim_price_p95(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines priced at or below the exact 95th percentile."""
-    df = _prices(spark, folder)
-    limit = exact_quantiles(df, ["price"], [0.95])["price"][0]
-    return (df.where(F.col("price") <= F.lit(limit))
-            .select("item_id", "price", F.lit(limit).cast("double").alias("limit")))
+    return trim_percentile(_prices(spark, folder), "price", 0.95, "limit")
 
 
 TRIM_PRICE_P95_SQL = f"""
@@ -224,11 +222,7 @@ SELECT item_id, price, lim AS "limit" FROM b, q WHERE price <= lim
 
 def filter_price_iqr(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines whose price lies within the IQR fences, bounds included."""
-    df = _prices(spark, folder)
-    lo, hi = iqr_fences(exact_quantiles(df, ["price"], [0.25, 0.75])["price"])
-    return (df.where(F.col("price").between(F.lit(lo), F.lit(hi)))
-            .select("item_id", "price", F.lit(lo).cast("double").alias("lower"),
-                    F.lit(hi).cast("double").alias("upper")))
+    return filter_iqr(_prices(spark, folder), "price", 1.5, ("lower", "upper"))
 
 
 FILTER_PRICE_IQR_SQL = f"""
@@ -241,22 +235,7 @@ FROM b, q WHERE price BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)
 
 def price_outlier_report(spark: SparkSession, folder: str) -> DataFrame:
     """Kept and removed counts and kept range for the p95 and IQR rules."""
-    df = _prices(spark, folder)
-    q = exact_quantiles(df, ["price"], [0.25, 0.75, 0.95])["price"]
-    lo, hi = iqr_fences([q[0], q[1]])
-    p95 = q[2]
-    price = F.col("price")
-    keep_p95 = price <= F.lit(p95)
-    keep_iqr = price.between(F.lit(lo), F.lit(hi))
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.count_if(keep_p95).alias("k1"), F.min(F.when(keep_p95, price)).alias("mn1"),
-                 F.max(F.when(keep_p95, price)).alias("mx1"),
-                 F.count_if(keep_iqr).alias("k2"), F.min(F.when(keep_iqr, price)).alias("mn2"),
-                 F.max(F.when(keep_iqr, price)).alias("mx2")).first()
-    rows = [("p95", row["n"], row["k1"], row["n"] - row["k1"], None, p95, row["mn1"], row["mx1"]),
-            ("iqr", row["n"], row["k2"], row["n"] - row["k2"], lo, hi, row["mn2"], row["mx2"])]
-    return spark.createDataFrame(rows, "method string, original bigint, kept bigint, removed bigint, "
-                                       "lower double, upper double, min_kept double, max_kept double")
+    return outlier_report(_prices(spark, folder), "price", 0.95, 1.5)
 
 
 PRICE_OUTLIER_REPORT_SQL = f"""

@@ -4,7 +4,6 @@ formulas, importances, k-means fixed points and the elbow closed form."""
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from kirana.models.regression import (feature_importances, fit_and_score, forest_estimator,
                                       linear_estimator, regression_metrics)
