@@ -129,11 +129,14 @@ def prepare_sales(spark: SparkSession, folder: str, output: str | None = None) -
     catalogue = category_summary(prepare_catalogue(spark, folder))
     joined = left_enrich(lines, mart, "order_id", "order_id")
     joined = left_enrich(joined, catalogue, "category", "category_name")
-    joined = joined.withColumn("price", parse_price("price"))
+    # The fences need one pass over the joined rows and the write another;
+    # keeping the joined rows avoids computing the joins twice.
+    joined = joined.withColumn("price", parse_price("price")).persist(StorageLevel.MEMORY_AND_DISK)
     capped = cap_iqr(joined, ["price", "qty_ordered", "total"])
     capped = capped.withColumn("order_year", F.year("order_date"))
     path = output or fresh_path(spark, "prepared_sales")
     capped.write.mode("overwrite").partitionBy("order_year").parquet(path)
+    joined.unpersist()
     return spark.read.parquet(path)
 
 
