@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,32 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[tuple[str, str]] = set()
+
+
+def ship_package(spark: SparkSession, package: ModuleType) -> None:
+    """Make ``package`` importable in Python workers.
+
+    Functions that run in Python workers are sent by reference to their
+    module, and a cluster's executors do not see the driver's source tree;
+    the package is zipped once per application into the shared folder and
+    added with ``addPyFile``.
+    """
+    key = (spark.sparkContext.applicationId, package.__name__)
+    if key in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    base = os.path.dirname(root)
+    target = fresh_path(spark, package.__name__) + ".zip"
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, dirs, files in os.walk(root):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, base))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)

@@ -19,6 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from kirana.session import ship_package
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -143,6 +145,8 @@ def scan_workbooks(spark: SparkSession, path: str, schema: T.StructType,
     """One typed row per data row of the first sheet of every workbook under
     ``path``; the first row is the header and columns are matched by name.
     Empty cells are null; date cells become timestamps at whole seconds."""
+    import kirana
+    ship_package(spark, kirana)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", True).load(path).select("content"))
 
