@@ -1,13 +1,13 @@
-"""Customer age bands used by the dashboard's age reports."""
+"""Customer age bands used by the age reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Band edges (left-closed) and the dashboard's labels for them. The labels are
-# kept exactly as the dashboard shows them, although 25, 35 and 50 fall in the
-# band whose label starts one year later.
+# Band edges (left-closed) and the labels the age reports show for them. The
+# labels are kept as published, although 25, 35 and 50 fall in the band whose
+# label starts one year later.
 AGE_EDGES = [0.0, 18.0, 25.0, 35.0, 50.0, 65.0, 100.0]
 AGE_LABELS = ["<18", "18-25", "26-35", "36-50", "51-65", "65+"]
 

@@ -1,4 +1,4 @@
-"""Sales reports behind the dashboard pages: totals and counts by category,
+"""Sales reports: totals and counts by category,
 year, gender, age band, region, month and state, and the rankings on them.
 
 Every report is a partial-then-final aggregate over the order lines: each
