@@ -395,9 +395,21 @@ def raw_union(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_raw_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """UNION ALL of the three raw sources by column name, with their source."""
     return raw_union(spark, folder).select(*UNION_COLUMNS)
 
 
+UNION_RAW_SOURCES_SQL = f"""
+SELECT {', '.join(UNION_COLUMNS)} FROM (
+  SELECT 'order_lines' AS source, * FROM order_lines
+  UNION ALL BY NAME
+  SELECT 'mart_orders' AS source,
+         * REPLACE (strftime(order_date, '%Y-%m-%d %H:%M:%S') AS order_date) FROM mart_orders
+  UNION ALL BY NAME
+  SELECT 'products' AS source, * FROM products)
+"""
+
+
 def clean_sales(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build and write the cleaned sales table: union the raw sources, parse
     price and date, recompute the line total, drop incomplete rows. The
