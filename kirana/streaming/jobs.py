@@ -11,9 +11,10 @@ losing or double-counting lines:
   id, so a replayed batch rewrites its own snapshot instead of adding to it.
 
 No job sets a watermark: lines arriving weeks late still update their month
-or state. The state therefore holds one entry per group (per distinct row for
-de-duplication), which is what an exact answer needs; the RocksDB state store
-keeps it on local disk rather than in executor memory.
+or state. The state therefore holds one entry per group (per distinct row, or
+per (state, customer) pair, for de-duplication), which is what an exact answer
+needs; the RocksDB state store keeps it on local disk rather than in executor
+memory, and each micro-batch only touches the keys it carries.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kirana.functions.parsing import parse_price, parse_timestamp, year_month
 from kirana.operators.joins import broadcast_if_small
-from kirana.plans.common import MONEY, ORDER_LINES_SCHEMA, struct_type, sum_or_zero
+from kirana.plans.common import ORDER_LINES_SCHEMA, struct_type, sum_or_zero
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SNAPSHOT_PREFIX = "batch="
@@ -139,21 +140,87 @@ def start_orders_over_time(spark: SparkSession, source: str, result: str, checkp
     return _start_report(spark, table, result, checkpoint, trigger)
 
 
-def start_state_buyers(spark: SparkSession, source: str, states: DataFrame, result: str,
-                       checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running sales and exact distinct buyers per known state.
+class QueryGroup:
+    """Streaming queries that together maintain one report."""
 
-    The state store keeps one entry per (state, customer) with its sales, so
-    the distinct count stays exact; each snapshot folds those entries into
-    one row per state and attaches the map point.
-    """
-    points = broadcast_if_small(states.select("state", "lat", "lon"))
-    lines = order_line_stream(spark, source).where(F.col("state").isNotNull())
-    pairs = lines.groupBy("state", "cust_id").agg(F.sum(F.col("total").cast(MONEY)).alias("t"))
+    def __init__(self, queries: list[StreamingQuery]):
+        self.queries = queries
 
-    def finish(batch: DataFrame) -> DataFrame:
-        per_state = batch.groupBy("state").agg(sum_or_zero("t").alias("total_sales"),
-                                               F.count("cust_id").alias("buyers"))
-        return per_state.join(points, "state").select("state", "total_sales", "buyers", "lat", "lon")
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
 
-    return _start_report(spark, pairs, result, checkpoint, trigger, finish)
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
+
+
+def _snapshot_before(spark: SparkSession, result: str, batch_id: int) -> DataFrame | None:
+    """The newest finished snapshot under ``result`` older than ``batch_id``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(result)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    older = sorted(s.getPath().getName() for s in fs.listStatus(path)
+                   if s.getPath().getName().startswith(SNAPSHOT_PREFIX)
+                   and int(s.getPath().getName()[len(SNAPSHOT_PREFIX):]) < batch_id
+                   and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
+    return spark.read.parquet(os.path.join(result, older[-1])) if older else None
+
+
+def start_state_buyers(spark: SparkSession, source: str, result: str, checkpoint: str,
+                       trigger: dict | None = None) -> QueryGroup:
+    """Running sales and exact distinct buyers per state, as two queries whose
+    work per micro-batch grows with the batch, not with the history:
+
+    * sales: a per-state running sum (one state entry per state);
+    * buyers: ``dropDuplicates(state, cust_id)`` emits each (state, customer)
+      pair the first time it is seen (its state store answers "seen
+      before?" for the batch's keys only); each micro-batch adds its new
+      pairs to the previous per-state snapshot. The snapshot for batch N is
+      derived from the one before N, so a replayed batch rewrites the same
+      numbers.
+
+    ``read_state_buyers`` joins the two latest snapshots with the map points.
+    """
+    use_rocksdb_state(spark)
+    lines = order_line_stream(spark, source).where(F.col("state").isNotNull())
+    sales = lines.groupBy("state").agg(sum_or_zero("total").alias("total_sales"))
+    q_sales = _start_report(spark, sales, os.path.join(result, "sales"),
+                            os.path.join(checkpoint, "sales"), trigger)
+
+    buyers_dir = os.path.join(result, "buyers")
+
+    def add_new_buyers(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy("state").agg(F.count(F.lit(1)).alias("_new"))
+        before = _snapshot_before(spark, buyers_dir, batch_id)
+        if before is None:
+            current = new.select("state", F.col("_new").alias("buyers"))
+        else:
+            current = (before.join(new, "state", "full")
+                       .select("state", (F.coalesce("buyers", F.lit(0))
+                                         + F.coalesce("_new", F.lit(0))).alias("buyers")))
+        current.write.mode("overwrite").parquet(
+            os.path.join(buyers_dir, f"{SNAPSHOT_PREFIX}{batch_id:012d}"))
+
+    pairs = lines.where(F.col("cust_id").isNotNull()).select("state", "cust_id").dropDuplicates()
+    writer = (pairs.writeStream.outputMode("append")
+              .option("checkpointLocation", os.path.join(checkpoint, "buyers"))
+              .foreachBatch(add_new_buyers))
+    q_buyers = _start(writer, trigger).start()
+    return QueryGroup([q_sales, q_buyers])
+
+
+def read_state_buyers(spark: SparkSession, result: str, states: DataFrame) -> DataFrame:
+    """The state-buyer report: latest sales and buyer snapshots, known states
+    only, with their map points."""
+    points = broadcast_if_small(states.select("state", "lat", "lon"))
+    sales = read_latest(spark, os.path.join(result, "sales"))
+    try:
+        buyers = read_latest(spark, os.path.join(result, "buyers"))
+    except FileNotFoundError:
+        buyers = spark.createDataFrame([], "state string, buyers bigint")
+    return (sales.join(buyers, "state", "left").join(points, "state")
+            .select("state", "total_sales", F.coalesce("buyers", F.lit(0)).cast("bigint").alias("buyers"),
+                    "lat", "lon"))

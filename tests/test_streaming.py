@@ -59,9 +59,8 @@ def test_running_reports_equal_batch(spark, tmp_path):
     got = {(r.year_month, r.lines) for r in jobs.read_latest(spark, out).collect()}
     assert got == {("2020-05", 4), ("2019-12", 1)}
     states = spark.createDataFrame([("CA", 1.0, 2.0), ("NY", 3.0, 4.0)], "state string, lat double, lon double")
-    out = _run_twice(spark, tmp_path / "c",
-                     lambda s, o, c: jobs.start_state_buyers(spark, s, states, o, c))
-    got = {(r.state, r.total_sales, r.buyers) for r in jobs.read_latest(spark, out).collect()}
+    out = _run_twice(spark, tmp_path / "c", lambda s, o, c: jobs.start_state_buyers(spark, s, o, c))
+    got = {(r.state, r.total_sales, r.buyers) for r in jobs.read_state_buyers(spark, out, states).collect()}
     assert got == {("CA", 6050.0, 2), ("NY", 30.0, 1)}
 
 
