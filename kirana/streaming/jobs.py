@@ -29,6 +29,10 @@ from kirana.functions.parsing import parse_price, parse_timestamp, year_month
 from kirana.operators.joins import broadcast_if_small
 from kirana.plans.common import ORDER_LINES_SCHEMA, struct_type, sum_or_zero
 
+# Largest number of new files one micro-batch takes, so a backlog (a restart
+# after a long stop, or a first run over history) is worked off in bounded
+# batches rather than one huge one.
+FILES_PER_BATCH = 1000
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 SNAPSHOT_PREFIX = "batch="
 
@@ -38,7 +42,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def order_line_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def order_line_stream(spark: SparkSession, source: str,
+                      files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Order lines from Parquet files arriving under ``source``."""
     reader = spark.readStream.schema(struct_type(ORDER_LINES_SCHEMA))
     if files_per_batch:
@@ -63,19 +68,21 @@ def cleaned_lines(lines: DataFrame) -> DataFrame:
 
 
 def start_clean_ingest(spark: SparkSession, source: str, table: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None,
+                       files_per_batch: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Append cleaned lines to the Parquet table at ``table``."""
-    out = cleaned_lines(order_line_stream(spark, source))
+    out = cleaned_lines(order_line_stream(spark, source, files_per_batch))
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
     return _start(writer, trigger).start()
 
 
 def start_dedup_lines(spark: SparkSession, source: str, table: str, checkpoint: str,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None,
+                      files_per_batch: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Append each distinct order line once, however late its repeat comes."""
     use_rocksdb_state(spark)
-    out = order_line_stream(spark, source).dropDuplicates()
+    out = order_line_stream(spark, source, files_per_batch).dropDuplicates()
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
     return _start(writer, trigger).start()
@@ -111,31 +118,35 @@ def _start_report(spark: SparkSession, table: DataFrame, result: str, checkpoint
 
 
 def start_category_totals(spark: SparkSession, source: str, result: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None,
+                       files_per_batch: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Running total sales and line count per product group."""
-    lines = order_line_stream(spark, source).where(F.col("category").isNotNull())
+    lines = order_line_stream(spark, source, files_per_batch).where(F.col("category").isNotNull())
     table = lines.groupBy("category").agg(
         sum_or_zero("total").alias("total_sales"), F.count(F.lit(1)).alias("lines"))
     return _start_report(spark, table, result, checkpoint, trigger)
 
 
-def _dated(spark: SparkSession, source: str) -> DataFrame:
-    return (order_line_stream(spark, source).withColumn("order_ts", parse_timestamp("order_date"))
+def _dated(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    lines = order_line_stream(spark, source, files_per_batch)
+    return (lines.withColumn("order_ts", parse_timestamp("order_date"))
             .where(F.col("order_ts").isNotNull()))
 
 
 def start_sales_by_month(spark: SparkSession, source: str, result: str, checkpoint: str,
-                         trigger: dict | None = None) -> StreamingQuery:
+                         trigger: dict | None = None,
+                       files_per_batch: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Running total sales per calendar month."""
-    table = (_dated(spark, source).groupBy(F.month("order_ts").alias("month"))
+    table = (_dated(spark, source, files_per_batch).groupBy(F.month("order_ts").alias("month"))
              .agg(sum_or_zero("total").alias("total_sales")))
     return _start_report(spark, table, result, checkpoint, trigger)
 
 
 def start_orders_over_time(spark: SparkSession, source: str, result: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None,
+                       files_per_batch: int | None = FILES_PER_BATCH) -> StreamingQuery:
     """Running line count per year-month; late lines update their month."""
-    table = (_dated(spark, source).groupBy(year_month("order_ts").alias("year_month"))
+    table = (_dated(spark, source, files_per_batch).groupBy(year_month("order_ts").alias("year_month"))
              .agg(F.count(F.lit(1)).alias("lines")))
     return _start_report(spark, table, result, checkpoint, trigger)
 
@@ -170,7 +181,8 @@ def _snapshot_before(spark: SparkSession, result: str, batch_id: int) -> DataFra
 
 
 def start_state_buyers(spark: SparkSession, source: str, result: str, checkpoint: str,
-                       trigger: dict | None = None) -> QueryGroup:
+                       trigger: dict | None = None,
+                       files_per_batch: int | None = FILES_PER_BATCH) -> QueryGroup:
     """Running sales and exact distinct buyers per state, as two queries whose
     work per micro-batch grows with the batch, not with the history:
 
@@ -185,7 +197,7 @@ def start_state_buyers(spark: SparkSession, source: str, result: str, checkpoint
     ``read_state_buyers`` joins the two latest snapshots with the map points.
     """
     use_rocksdb_state(spark)
-    lines = order_line_stream(spark, source).where(F.col("state").isNotNull())
+    lines = order_line_stream(spark, source, files_per_batch).where(F.col("state").isNotNull())
     sales = lines.groupBy("state").agg(sum_or_zero("total").alias("total_sales"))
     q_sales = _start_report(spark, sales, os.path.join(result, "sales"),
                             os.path.join(checkpoint, "sales"), trigger)

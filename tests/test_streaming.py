@@ -69,3 +69,18 @@ def test_clean_ingest_appends_once(spark, tmp_path):
     got = spark.read.parquet(out)
     assert got.count() == 5
     assert got.where(F.col("item_id") == 2).first().total == 50.0
+
+
+def test_one_file_per_batch(spark, tmp_path):
+    source, out, ckpt = (str(tmp_path / n) for n in ("in", "out", "ckpt"))
+    os.makedirs(source)
+    for rows in (FILE_B, FILE_A, FILE_B):
+        _deliver(spark, rows, source)
+    q = jobs.start_state_buyers(spark, source, out, ckpt, files_per_batch=1)
+    q.awaitTermination()
+    q.stop()
+    states = spark.createDataFrame([("CA", 1.0, 2.0), ("NY", 3.0, 4.0)], "state string, lat double, lon double")
+    got = {(r.state, r.total_sales, r.buyers) for r in jobs.read_state_buyers(spark, out, states).collect()}
+    assert got == {("CA", 10050.0, 2), ("NY", 60.0, 1)}
+    snapshots = [n for n in os.listdir(os.path.join(out, "buyers")) if n.startswith("batch=")]
+    assert len(snapshots) == 3
