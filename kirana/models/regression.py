@@ -37,6 +37,7 @@ class FittedRegression:
 
 
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:
+    """Add the feature vector column MLlib estimators read."""
     return VectorAssembler(inputCols=features, outputCol=FEATURES_COL,
                            handleInvalid="error").transform(df)
 

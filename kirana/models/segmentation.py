@@ -30,6 +30,7 @@ def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> tuple[Dat
 
 
 def vectors(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
+    """Add the vector of standardized columns k-means reads."""
     return VectorAssembler(inputCols=[prefix + c for c in cols], outputCol=VECTOR_COL).transform(df)
 
 

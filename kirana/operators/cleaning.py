@@ -33,6 +33,7 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Names of text columns, in schema order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
@@ -125,6 +126,7 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def iqr_fences(stats: list[float | None], k: float = 1.5) -> tuple[float | None, float | None]:
+    """(Q1 - k*IQR, Q3 + k*IQR) from [Q1, Q3]; (None, None) without values."""
     q1, q3 = stats
     if q1 is None or q3 is None:
         return None, None

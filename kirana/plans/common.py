@@ -24,6 +24,7 @@ ORDER_LINES_SCHEMA = [
 
 
 def ddl(schema: list[tuple[str, str]]) -> str:
+    """Schema pairs as a DDL string."""
     return ", ".join(f"{c} {t}" for c, t in schema)
 
 
@@ -38,6 +39,7 @@ def struct_type(schema: list[tuple[str, str]]) -> T.StructType:
 
 
 def order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw order-line export."""
     return read_table(spark, folder, "order_lines")
 
 

@@ -79,6 +79,7 @@ def _fit(spark, folder, name, build) -> FittedRegression:
 # --- least squares ---------------------------------------------------------------
 
 def linear_demand_basic_model(spark: SparkSession, folder: str) -> FittedRegression:
+    """Quantity from price and discount; every null, label included, set to the median."""
     def build():
         feats = ["price", "discount_amount"]
         rows = impute_median(model_rows(spark, folder), feats + ["qty_ordered"])
@@ -87,6 +88,7 @@ def linear_demand_basic_model(spark: SparkSession, folder: str) -> FittedRegress
 
 
 def linear_demand_model(spark: SparkSession, folder: str) -> FittedRegression:
+    """Quantity from price, discount and the category and region codes; nulls, label included, set to medians."""
     def build():
         rows = impute_median(model_rows(spark, folder), DEMAND_FEATURES + ["qty_ordered"],
                              to_double=["category_encoded", "region_encoded"])
@@ -96,6 +98,7 @@ def linear_demand_model(spark: SparkSession, folder: str) -> FittedRegression:
 
 
 def linear_demand_zero_fill_model(spark: SparkSession, folder: str) -> FittedRegression:
+    """The four-feature demand model with missing features set to zero and unlabelled rows dropped."""
     def build():
         rows = (model_rows(spark, folder).where(F.col("qty_ordered").isNotNull())
                 .na.fill(0, subset=DEMAND_FEATURES))
@@ -105,6 +108,7 @@ def linear_demand_zero_fill_model(spark: SparkSession, folder: str) -> FittedReg
 
 
 def linear_revenue_model(spark: SparkSession, folder: str) -> FittedRegression:
+    """Line total from price, discount and stars over all raw sources, nulls set to means, 20% hold-out."""
     def build():
         raw = raw_union(spark, folder)
         flagged = split_flag(raw, 0.2, SEED)
@@ -173,6 +177,7 @@ def predicted_vs_actual(spark: SparkSession, folder: str, n: int = 500) -> DataF
 # --- forest and boosting -----------------------------------------------------------
 
 def forest_demand_model(spark: SparkSession, folder: str) -> FittedRegression:
+    """A 100-tree forest for quantity; missing features set to medians, unlabelled rows dropped."""
     def build():
         rows = model_rows(spark, folder).where(F.col("qty_ordered").isNotNull())
         rows = impute_median(rows, DEMAND_FEATURES, to_double=["category_encoded", "region_encoded"])
@@ -187,10 +192,12 @@ def forest_demand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity importance of each demand-forest feature, normalized to sum 1, ranked."""
     return feature_importances(spark, forest_demand_model(spark, folder))
 
 
 def forest_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """30-bin histogram of the demand forest's test residuals."""
     return histogram(forest_demand_model(spark, folder).residuals(), "residual", 30)
 
 
@@ -219,6 +226,7 @@ def forest_cross_validation(spark: SparkSession, folder: str, folds: int = 5) ->
 
 
 def boosted_revenue_model(spark: SparkSession, folder: str) -> FittedRegression:
+    """Boosted trees for line total from age, quantity, discount, price and category code; incomplete rows dropped."""
     def build():
         rows = model_rows(spark, folder).na.drop(subset=REVENUE_FEATURES + ["total"])
         return fit_and_score(spark, rows, REVENUE_FEATURES, "total",
@@ -233,10 +241,12 @@ def boosted_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def boosted_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """Impurity importance of each boosted-model feature, normalized to sum 1, ranked."""
     return feature_importances(spark, boosted_revenue_model(spark, folder))
 
 
 def boosted_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """30-bin histogram of the boosted model's test residuals."""
     return histogram(boosted_revenue_model(spark, folder).residuals(), "residual", 30)
 
 
@@ -276,6 +286,7 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_labels(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Segmentation rows with z-scores and cluster, fitted once per session and folder."""
     key = _cache_key(spark, folder, f"kmeans_{k}")
     if key not in _FITTED:
         labelled, _ = segment(segment_rows(spark, folder), SEGMENT_FEATURES, k, SEED, 300)
@@ -304,11 +315,13 @@ def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Segmented lines per (category code, cluster)."""
     lab = kmeans_labels(spark, folder)
     return lab.groupBy("category_encoded", "cluster").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def cluster_category_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Unscaled feature means per (category code, cluster)."""
     lab = kmeans_labels(spark, folder)
     feats = [c for c in SEGMENT_FEATURES if c != "category_encoded"]
     return lab.groupBy("category_encoded", "cluster").agg(

@@ -11,6 +11,7 @@ RETAIL_TABLES = ["order_lines", "products", "categories", "mart_orders", "state_
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of ``<name>.parquet`` under ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
@@ -21,4 +22,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, folder: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The named tables (default: all raw inputs) by name."""
     return {n: read_table(spark, folder, n) for n in (names or RETAIL_TABLES)}
