@@ -88,7 +88,8 @@ def linear_demand_basic_model(spark: SparkSession, folder: str) -> FittedRegress
 
 
 def linear_demand_model(spark: SparkSession, folder: str) -> FittedRegression:
-    """Quantity from price, discount and the category and region codes; nulls, label included, set to medians."""
+    """Quantity from price, discount and the category and region codes;
+    nulls, label included, set to medians."""
     def build():
         rows = impute_median(model_rows(spark, folder), DEMAND_FEATURES + ["qty_ordered"],
                              to_double=["category_encoded", "region_encoded"])
@@ -226,7 +227,8 @@ def forest_cross_validation(spark: SparkSession, folder: str, folds: int = 5) ->
 
 
 def boosted_revenue_model(spark: SparkSession, folder: str) -> FittedRegression:
-    """Boosted trees for line total from age, quantity, discount, price and category code; incomplete rows dropped."""
+    """Boosted trees for line total from age, quantity, discount, price and
+    category code; incomplete rows dropped."""
     def build():
         rows = model_rows(spark, folder).na.drop(subset=REVENUE_FEATURES + ["total"])
         return fit_and_score(spark, rows, REVENUE_FEATURES, "total",
