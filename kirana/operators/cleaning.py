@@ -95,10 +95,15 @@ def impute_median(df: DataFrame, cols: list[str] | None = None,
     """
     cols = numeric_columns(df) if cols is None else cols
     to_double = list(to_double or [])
-    if exact:
-        med = {c: v[0] for c, v in exact_quantiles(df, cols, [0.5]).items()}
-    else:
-        med = {c: v[0] for c, v in approx_quantiles(df, cols, [0.5], 1000).items()}
+    # Only columns that hold nulls need a median; one cheap counting pass
+    # spares the quantile work for complete columns (often the widest keys).
+    row = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first() if cols else {}
+    needed = [c for c in cols if row[c] > 0]
+    med: dict[str, float | None] = dict.fromkeys(cols)
+    if needed and exact:
+        med.update({c: v[0] for c, v in exact_quantiles(df, needed, [0.5]).items()})
+    elif needed:
+        med.update({c: v[0] for c, v in approx_quantiles(df, needed, [0.5], 1000).items()})
     return _fill(df, med, to_double)
 
 
