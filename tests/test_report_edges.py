@@ -70,3 +70,14 @@ def test_gender_share(spark, folder):
     assert set(got) == {"F", "M"}
     assert got["F"][0] == 1.0 and got["M"][0] == 10.5
     assert got["F"][1] == pytest.approx(1.0 / 11.5) and got["M"][1] == pytest.approx(10.5 / 11.5)
+
+
+def test_require_columns_job(spark, folder):
+    from kirana.operators.cleaning import MissingColumnsError
+    from kirana.plans.cleaning import require_columns_job
+    rows = [tuple(r) for r in require_columns_job(spark, folder).collect()]
+    assert rows == [("age", 1, True), ("qty_ordered", 2, True), ("discount_amount", 3, True),
+                    ("price", 4, True), ("total", 5, True), ("category_encoded", 6, False)]
+    with pytest.raises(MissingColumnsError) as err:
+        require_columns_job(spark, folder, strict=True, required=["age", "nope", "category_encoded"])
+    assert err.value.missing == ["nope", "category_encoded"]
