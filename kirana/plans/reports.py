@@ -409,18 +409,16 @@ def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     lines = order_lines(spark, folder)
     points = broadcast_if_small(read_table(spark, folder, "state_points"))
     known = lines.join(points.select("state"), "state", "left_semi")
-    # Distinct buyers as two plain aggregations: (state, customer) first, so
-    # a customer with millions of lines collapses map-side, then per state.
-    per_buyer = known.groupBy("state", "cust_id").agg(F.sum(F.col("total").cast(MONEY)).alias("_t"))
-    totals = per_buyer.groupBy("state").agg(sum_or_zero("_t").alias("total_sales"),
-                                            F.count("cust_id").alias("buyers"))
-    per_cat = (known.where(F.col("category").isNotNull())
-               .groupBy("state", "category").agg(F.count(F.lit(1)).alias("_n")))
-    top = (top_n_per_group(per_cat, "state", "_n", "category", 1)
-           .select("state", F.col("category").alias("top_category")))
+    # One aggregate, one scan of the lines. The exact distinct count is
+    # planned as a (state, customer) pre-aggregation, so a customer with
+    # millions of lines collapses map-side; ``mode`` keeps one count per
+    # category within each state and breaks ties toward the smallest name.
+    totals = known.groupBy("state").agg(
+        sum_or_zero("total").alias("total_sales"),
+        F.count_distinct("cust_id").alias("buyers"),
+        F.mode("category", deterministic=True).alias("top_category"))
     codes = code_dictionary(lines, "category", value_name="top_category", code_name="_code")
-    return (totals.join(points, "state").join(top, "state", "left")
-            .join(codes, "top_category", "left")
+    return (totals.join(points, "state").join(codes, "top_category", "left")
             .select("state", "total_sales", "buyers", "top_category",
                     F.coalesce("_code", F.lit(-1)).cast("int").alias("top_category_code"),
                     "lat", "lon"))
