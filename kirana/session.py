@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -41,19 +42,25 @@ def build_session(master: str | None = None, app_name: str = "kirana",
     return spark
 
 
+_LOCAL_DIRS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and intermediate tables.
+    """The folder for checkpoints and intermediate tables, shared by all executors.
 
-    Read from ``spark.checkpoint.dir``. Only when the session has none (a
-    local test session) a fresh folder is made and registered, so that
-    executors on a cluster never write to a machine-local path.
+    Read from ``spark.checkpoint.dir``. Where that is unset, a session running
+    in one process (``local[...]``) gets a fresh temporary folder; on a cluster
+    a temporary folder would exist on one machine only, so the setting is
+    required there and its absence is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    path = context.getConf().get("spark.checkpoint.dir") or _LOCAL_DIRS.get(context.applicationId)
     if not path:
-        path = tempfile.mkdtemp(prefix="kirana-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        path = _LOCAL_DIRS[context.applicationId] = tempfile.mkdtemp(prefix="kirana-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(path)
     return path
 
 
@@ -70,16 +77,15 @@ def ship_package(spark: SparkSession, package: ModuleType) -> None:
 
     Functions that run in Python workers are sent by reference to their
     module, and a cluster's executors do not see the driver's source tree;
-    the package is zipped once per application into the shared folder and
-    added with ``addPyFile``.
+    the package is zipped once per application and handed to ``addPyFile``,
+    which copies it to every executor.
     """
     key = (spark.sparkContext.applicationId, package.__name__)
     if key in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(package.__file__))
     base = os.path.dirname(root)
-    target = fresh_path(spark, package.__name__) + ".zip"
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="kirana-"), package.__name__ + ".zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for folder, dirs, files in os.walk(root):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
