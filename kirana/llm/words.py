@@ -71,6 +71,7 @@ class Words:
     end: np.ndarray  # byte after each word
     hash: np.ndarray  # uint64 of each word's bytes
     first: np.ndarray  # rows + 1 entries: row i has the words first[i] to first[i + 1]
+    sums: np.ndarray  # running polynomial sums of the bytes, from which any span is hashed
 
     @property
     def counts(self) -> np.ndarray:
@@ -88,11 +89,20 @@ class Words:
         at = np.flatnonzero(row[:total] == row[n - 1:])
         return mix(value[at] + np.uint64(n)), at
 
+    def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hashes of byte spans; a whole word's span gives the word's hash."""
+        return _span_hashes(self.sums, start, end)
+
     def rows_of(self, at: np.ndarray) -> np.ndarray:
         """The row that each word number belongs to."""
         return np.searchsorted(self.first, at, side="right") - 1
 
 
+def _span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    value = (sums[end] - sums[start]) * _Powers.upto(len(sums))[1][start]
+    return mix(value + (end - start).astype(np.uint64) * _ODD)
+
+
 def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lower: bool) -> Words:
     """Split rows ``data[offsets[i]:offsets[i + 1]]`` into maximal runs of ``word_bytes``."""
     if lower:
@@ -106,12 +116,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lo
     begins[edge] = inside[edge]
     ends[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    forward, backward = _Powers.upto(n + 1)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * forward[:n], out=sums[1:])
-    value = (sums[end] - sums[start]) * backward[start]
-    value = mix(value + (end - start).astype(np.uint64) * _ODD)
-    return Words(data, start, end, value, np.searchsorted(start, offsets))
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _Powers.upto(n + 1)[0][:n], out=sums[1:])
+    return Words(data, start, end, _span_hashes(sums, start, end), np.searchsorted(start, offsets), sums)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
