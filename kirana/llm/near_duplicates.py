@@ -10,8 +10,9 @@ ten thousand times.
 
 Documents with equal sets are one vertex from the start, so a text copied a
 million times is compared once. Surviving pairs are confirmed on the full sets,
-first one partner per document and then only pairs that would still join two
-different groups; pairs inside one group can change nothing.
+first each document with the partner whose sketch is closest, and then only
+pairs that would still join two different groups; pairs inside one group can
+change nothing.
 """
 
 from __future__ import annotations
@@ -96,11 +97,15 @@ def branch(members: DataFrame) -> DataFrame:
     return members.withColumn("node", F.explode(children(F.col("node"), F.col("tokens"))))
 
 
+def apart() -> Column:
+    """In how many bits the sketches of sides a and b differ."""
+    return sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in ("sketch1", "sketch2"))
+
+
 def alike(percent: int) -> Column:
     """Whether the sizes and sketches of sides a and b allow the similarity."""
-    apart = sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in ("sketch1", "sketch2"))
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    return (small * 100 >= large * percent) & (apart <= BITS_APART)
+    return (small * 100 >= large * percent) & (apart() <= BITS_APART)
 
 
 def candidate_pairs(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -121,13 +126,20 @@ def candidate_pairs(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
         if depth == DEEPEST or large.isEmpty():
             break
         members = large.select("node", *facts).join(sets.select("doc_id", "tokens"), "doc_id")
-    found = [p.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")) for p in pairs]
+    found = [p.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), apart().alias("apart")) for p in pairs]
     together = found[0]
     for more in found[1:]:
         together = together.union(more)
     return stored(together.distinct(), "pairs"), large
 
 
+def closest_partners(pairs: DataFrame) -> DataFrame:
+    """Each document with the one whose sketch differs least from its own."""
+    both = pairs.select("a", "b", "apart").union(pairs.select("b", "a", "apart"))
+    best = both.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs whose full shingle sets are similar enough."""
 
@@ -169,9 +181,10 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     sets = stored(equal.agg(F.min_by(F.struct(*facts), "doc_id").alias("one")).select("digest1", "digest2", "one.*"), "sets")
     pairs, crowded = candidate_pairs(sets.select(facts), percent)
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowded.select("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi"), "texts")
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
+                   .join(wanted.hint("merge"), "doc_id", "left_semi"), "texts")  # grows with the corpus: never broadcast
 
-    nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    nearest = closest_partners(pairs)
     links = stored(confirm(nearest, texts, size, percent), "links")
     groups = component_stars(links)
     rest = open_pairs(pairs, crowded, groups, percent).join(nearest, ["a", "b"], "left_anti")
