@@ -15,6 +15,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -81,7 +82,7 @@ def write_file(out, records: Iterable[bytes]) -> int:
         for record in first:
             out.write(compressor.compress(record))
             count += 1
-        first = [r for r, _ in zip(records, range(64), strict=False)]
+        first = list(islice(records, 64))
     return count
 
 

@@ -1,12 +1,15 @@
 import hashlib
 
+import pytest
 from pyarrow.fs import FileSystem
 
 from kirana.llm import archives
 from kirana.session import fresh_path
 
 
-def test_round_trip(spark):
+@pytest.mark.parametrize("sample_bytes", [1 << 22, 20_000])
+def test_round_trip(spark, monkeypatch, sample_bytes):
+    monkeypatch.setattr(archives, "SAMPLE_BYTES", sample_bytes)
     long = "<p>Grüße</p>" * 20
     pages = [(i, f"http://a.example/{i} x", f"<html><body>{'page ' * 60}{i}</body></html>", "x") for i in range(20, 400)]
     pages += [(5, None, long, "x"), (3, "http://b.example/\r\n", long, "x"), (9, "u", long, "x"), (None, "u", long, "x"),
@@ -25,7 +28,8 @@ def test_round_trip(spark):
     assert sorted(((*r[:5], r[5] and bytes(r[5]) or r[5]) for r in rows), key=str) == sorted(((*e[:5], e[5] or e[5]) for e in expected), key=str)
 
 
-def test_files_start_with_a_dictionary_and_records_are_frames(spark, tmp_path):
+def test_files_start_with_a_dictionary_and_records_are_frames(tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "SAMPLE_BYTES", 40_000)
     records = [archives.build_record(i, "u", f"<div class='story'>{i * 7919}</div>" * 9, "0", None, "2020-01-01T00:00:00Z") for i in range(500)]
     with open(tmp_path / "a.warc.zst", "wb") as out:
         assert archives.write_file(out, records) == 500
