@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits, optional fraction, optional
 # lower-case exponent. Anything else ('$12', '1d', '0x1p3', '') is rejected
 # before the cast, because a bare cast accepts more than a number.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?(e[+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?(e[+-]?[0-9]+)?\z"
 
 # The three date layouts found in exports, tried in this order:
 # yyyy-MM-dd, yyyy-MM-dd HH:mm:ss and M/d/yyyy (one or two digit month/day).
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z"
+US_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 
 MONTH_NAMES = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -30,9 +30,10 @@ def _col(c: str | Column) -> Column:
 
 def parse_price(c: str | Column) -> Column:
     """Price text to double: trim blanks, drop every '₹' and ',', then read a
-    plain decimal number; anything unreadable is null."""
+    plain decimal number; anything unreadable or too large for a double is null."""
     cleaned = F.translate(F.trim(_col(c)), "₹,", "")
-    return F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
+    value = cleaned.try_cast("double")
+    return F.when(cleaned.rlike(NUMBER_PATTERN) & (F.abs(value) < float("inf")), value)
 
 
 def parse_timestamp(c: str | Column) -> Column:

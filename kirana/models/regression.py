@@ -61,9 +61,13 @@ def forest_estimator(label: str, trees: int = 100, depth: int = 8, seed: int = 4
 
 def boosting_estimator(label: str, trees: int = 100, depth: int = 3, rate: float = 0.1,
                        seed: int = 42) -> GBTRegressor:
-    """Squared-loss gradient boosting of shallow trees."""
+    """Squared-loss gradient boosting of shallow trees.
+
+    MLlib follows the gradient of the squared error, which is twice the
+    residual, so a step of half the learning rate moves by ``rate`` residuals.
+    """
     return GBTRegressor(featuresCol=FEATURES_COL, labelCol=label, predictionCol=PREDICTION_COL,
-                        maxIter=trees, maxDepth=depth, stepSize=rate, lossType="squared",
+                        maxIter=trees, maxDepth=depth, stepSize=rate / 2, lossType="squared",
                         maxBins=1024, seed=seed, checkpointInterval=10)
 
 

@@ -103,7 +103,7 @@ def impute_median(df: DataFrame, cols: list[str] | None = None,
     if needed and exact:
         med.update({c: v[0] for c, v in exact_quantiles(df, needed, [0.5]).items()})
     elif needed:
-        med.update({c: v[0] for c, v in approx_quantiles(df, needed, [0.5], 1000).items()})
+        med.update({c: v[0] for c, v in approx_quantiles(df, needed, [0.5], 10_000).items()})
     return _fill(df, med, to_double)
 
 

@@ -1,8 +1,8 @@
 """Seeded, partitioning-independent hold-out splits, folds and samples.
 
 Randomness comes from a 64-bit hash of the seed and the row's own values, so
-the result does not depend on partitioning, task order or reruns, and
-identical rows always land together.
+the result does not depend on partitioning, task order or reruns. Splits and
+folds keep identical rows together; samples draw each copy on its own.
 """
 
 from __future__ import annotations
@@ -33,11 +33,18 @@ def fold_column(df: DataFrame, folds: int = 5, seed: int = 42, cols: list[str] |
 
 
 def sample_rows(df: DataFrame, n: int = 500, seed: int = 42, cols: list[str] | None = None) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows without replacement: the n smallest row
-    hashes, ties broken by the row values. Planned as a top-k
-    (``TakeOrderedAndProject``): each partition keeps n rows, then one merge."""
-    key_cols = df.columns if cols is None else cols
-    h = row_hash(df, seed, key_cols)
-    return (df.withColumn("_h", h)
-            .orderBy("_h", *[F.col(f"`{c}`").asc_nulls_first() for c in key_cols])
-            .limit(n).drop("_h"))
+    """Exactly ``min(n, rows)`` rows without replacement, each copy of a repeated
+    row drawn on its own.
+
+    Every copy gets a number and a hash of row and number; the n smallest
+    hashes win. Only counts per distinct row are shuffled, and the at most n
+    winners are joined back to fetch their columns.
+    """
+    hashed = df.withColumn("_h", row_hash(df, seed, cols))
+    counts = hashed.groupBy("_h").agg(F.count("*").alias("_n"))
+    copies = counts.select("_h", F.explode(F.sequence(F.lit(1), F.least("_n", F.lit(n)).cast("int"))).alias("_copy"))
+    drawn = copies.orderBy(F.xxhash64("_h", "_copy"), "_h", "_copy").limit(n)
+    winners = drawn.groupBy("_h").agg(F.count("*").cast("int").alias("_n"))
+    fetched = hashed.join(F.broadcast(winners), "_h").groupBy("_h", "_n")
+    row = fetched.agg(F.min(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("_row"))
+    return row.select(F.explode(F.sequence(F.lit(1), "_n")), "_row.*").drop("col")

@@ -417,7 +417,9 @@ def clean_sales(spark: SparkSession, folder: str, output: str | None = None) ->
     shared folder) and returned as read back."""
     raw = raw_union(spark, folder)
     parsed = raw.withColumns({"price": parse_price("price"), "order_ts": parse_timestamp("order_date")})
-    cleaned = (parsed.na.drop(subset=["price", "qty_ordered", "order_ts"])
+    # Plain null tests let the optimizer skip sources that cannot pass them.
+    complete = F.col("price").isNotNull() & F.col("qty_ordered").isNotNull() & F.col("order_ts").isNotNull()
+    cleaned = (parsed.where(complete)
                .withColumns({"year_month": year_month("order_ts"), "month": F.month("order_ts"),
                              "total": F.col("price") * F.col("qty_ordered")})
                .select("item_id", "order_id", "order_ts", "year_month", "month", "price",
