@@ -88,9 +88,10 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, seg
         flips = F.lit([sum(1 << bit for bit in bits) for bits in combinations(range(BITS // segments), radius)])
         probes = waiting.select("query", F.inline(segment_values(F.col("query"), segments))).select(
             "query", "segment", F.explode(flips).alias("flip"), "value").select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
-        met = probes.join(index, ["segment", "value"]).where(found_first_here(segments, radius))
+        # Probes outgrow any size estimate, so neither side may be broadcast.
+        met = probes.join(index.hint("merge"), ["segment", "value"]).where(found_first_here(segments, radius))
         met = met.select("query", "code", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
-        new = met.join(useful, "code").select("query", "distance", "id")
+        new = met.join(useful.hint("merge"), "code").select("query", "distance", "id")
         both = new if best is None else new.union(best)
         best = stored(both.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= wanted).drop("rank"), "nearest")
         sure = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("furthest")).where(
