@@ -32,6 +32,11 @@ BITS = 128  # one-bit minwise sketch to compare by
 #: Sketch bits in which sets at the threshold similarity of 0.8 may differ:
 #: 12.8 expected, and four and a half standard deviations more.
 BITS_APART = 28
+#: 64-bit words of the parity sketch. Every shingle flips one bit, so two
+#: sketches never differ in more bits than the sets do in shingles.
+PARITY_WORDS = 8
+SKETCHES = ["sketch1", "sketch2"]
+PARITIES = [f"parity{i}" for i in range(1, PARITY_WORDS + 1)]
 #: Nodes of up to this many documents are compared exhaustively.
 SMALL_NODE = 64
 DEEPEST = 6
@@ -56,7 +61,7 @@ def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprints(docs: DataFrame, size: int) -> DataFrame:
-    """Size, digest, minwise tokens and sketch of every document's shingle set."""
+    """Size, digest, minwise tokens and sketches of every document's shingle set."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -73,16 +78,19 @@ def fingerprints(docs: DataFrame, size: int) -> DataFrame:
                     for i, multiplier in enumerate(_MULTIPLIERS):
                         tokens[full, i] = np.minimum.reduceat((value * multiplier) >> np.uint64(32), first)
                 sketch = np.packbits((tokens & 1).astype(bool), axis=1).view(np.int64)
+                bits = 64 * PARITY_WORDS
+                flips = np.bincount(row * bits + (value % np.uint64(bits)).astype(np.int64), minlength=rows * bits)
+                parity = np.packbits((flips & 1).astype(bool).reshape(rows, bits), axis=1).view(np.int64)
                 offsets = np.arange(rows + 1, dtype=np.int32) * TOKENS
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, rows), pa.array(n), *map(pa.array, digest.view(np.int64)),
-                     *map(pa.array, np.ascontiguousarray(sketch.T)),
+                     *map(pa.array, np.ascontiguousarray(np.hstack([sketch, parity]).T)),
                      pa.ListArray.from_arrays(offsets, tokens[:, :TOKENS].view(np.int32).ravel())],
-                    ["doc_id", "n_shingles", "digest1", "digest2", "sketch1", "sketch2", "tokens"])
+                    ["doc_id", "n_shingles", "digest1", "digest2", *SKETCHES, *PARITIES, "tokens"])
 
     source = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_batches(source, run, "doc_id long, n_shingles long, digest1 long, digest2 long, "
-                                    "sketch1 long, sketch2 long, tokens array<int>")
+    sketches = ", ".join(f"{name} long" for name in SKETCHES + PARITIES)
+    return map_batches(source, run, f"doc_id long, n_shingles long, digest1 long, digest2 long, {sketches}, tokens array<int>")
 
 
 def children(node: Column, tokens: Column) -> Column:
@@ -97,22 +105,27 @@ def branch(members: DataFrame) -> DataFrame:
     return members.withColumn("node", F.explode(children(F.col("node"), F.col("tokens"))))
 
 
-def apart() -> Column:
-    """In how many bits the sketches of sides a and b differ."""
-    return sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in ("sketch1", "sketch2"))
+def apart(sketch: list[str]) -> Column:
+    """In how many bits a sketch of sides a and b differs."""
+    return sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in sketch)
 
 
 def alike(percent: int) -> Column:
-    """Whether the sizes and sketches of sides a and b allow the similarity."""
+    """Whether the sizes and sketches of sides a and b allow the similarity.
+
+    Sets of n shingles together that differ in d have a similarity of
+    (n - d) / (n + d), and the parity sketch gives a lower bound of d.
+    """
     small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    return (small * 100 >= large * percent) & (apart() <= BITS_APART)
+    few_differences = apart(PARITIES) * (100 + percent) <= (small + large) * (100 - percent)
+    return (small * 100 >= large * percent) & (apart(SKETCHES) <= BITS_APART) & few_differences
 
 
 def candidate_pairs(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Walk the trees. Returns candidate pairs and the members of nodes that are
     still large at the deepest level, where each document has only been paired
     with the node's first one."""
-    facts = ["doc_id", "n_shingles", "sketch1", "sketch2"]
+    facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES]
     roots = F.explode(F.array(*[F.lit(tree).cast("long") for tree in range(TREES)]))
     members = branch(sets.withColumn("node", roots))
     pairs = []
@@ -126,7 +139,7 @@ def candidate_pairs(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
         if depth == DEEPEST or large.isEmpty():
             break
         members = large.select("node", *facts).join(sets.select("doc_id", "tokens"), "doc_id")
-    found = [p.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), apart().alias("apart")) for p in pairs]
+    found = [p.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), apart(SKETCHES).alias("apart")) for p in pairs]
     together = found[0]
     for more in found[1:]:
         together = together.union(more)
@@ -176,7 +189,7 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     if percent < 80:
         raise ValueError("the trees are laid out for a similarity of 0.8 or more")
     prints = stored(fingerprints(docs, size), "fingerprints")
-    facts = ["doc_id", "n_shingles", "sketch1", "sketch2", "tokens"]
+    facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES, "tokens"]
     equal = prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest1", "digest2")
     sets = stored(equal.agg(F.min_by(F.struct(*facts), "doc_id").alias("one")).select("digest1", "digest2", "one.*"), "sets")
     pairs, crowded = candidate_pairs(sets.select(facts), percent)
