@@ -40,24 +40,28 @@ def windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 
 def row_hashes(docs: DataFrame, length: int, near: str | None = None) -> DataFrame:
     """Distinct (hash, doc_id) of every document's anchors, or with ``near``, of
-    its windows whose anchor is in that array column."""
+    its windows whose anchor is in that array column. Partitioned by hash, so that
+    counting the values and joining the counts back share one shuffle."""
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for low, high, words in word_blocks(batch.column(1), NOT_BLANK):
+            ids = batch.column(0).cast(pa.int64())
+            for low, high, words in word_blocks(batch.column(1).cast(pa.string()), NOT_BLANK):
                 value, at, anchor = windows(words, length)
                 edges = np.searchsorted(at, words.first)
                 for row in range(high - low):
                     own = slice(edges[row], edges[row + 1])
                     found = anchor[own]
                     if near:
+                        if not batch.column(2)[low + row].is_valid:
+                            continue
                         found = value[own][np.isin(found, batch.column(2)[low + row].values.to_numpy())]
                     found = np.unique(found)
                     if len(found):
-                        yield pa.RecordBatch.from_arrays([pa.array(found), pa.repeat(batch.column(0)[low + row], len(found))], ["hash", "doc_id"])
+                        yield pa.RecordBatch.from_arrays([pa.array(found), pa.repeat(ids[low + row], len(found))], ["hash", "doc_id"])
 
     columns = [F.col("doc_id"), F.col("text"), *([F.col(near)] if near else [])]
-    return map_batches(docs.select(*columns), run, "hash long, doc_id long")
+    return map_batches(docs.select(*columns), run, "hash long, doc_id long").where("doc_id is not null").repartition("hash")
 
 
 def shared(hashes: DataFrame) -> DataFrame:
@@ -77,10 +81,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame
     words; rows without an id, or that repeat one, are not compared with each
     other. Columns of these names are replaced.
     """
-    known = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id is not null")
-    anchors = row_hashes(known, length)
+    texts = docs.select("doc_id", "text")
+    anchors = row_hashes(texts, length)
     seeded = anchors.join(shared(anchors), "hash").groupBy("doc_id").agg(F.collect_set("hash").alias("anchors"))
-    extended = row_hashes(known.join(seeded, "doc_id"), length, near="anchors").distinct()
+    extended = row_hashes(texts.join(seeded, "doc_id", "left"), length, near="anchors")
     repeated = extended.join(shared(extended), "hash").where("first < doc_id")
     marks = repeated.groupBy("doc_id").agg(F.collect_set("hash").alias("marks"))
 
