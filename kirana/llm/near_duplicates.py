@@ -9,14 +9,16 @@ trees is set so that a pair at the similarity threshold is missed about once in
 ten thousand times.
 
 Documents with equal sets are one vertex from the start, so a text copied a
-million times is compared once. Surviving pairs are confirmed on the full sets,
-first each document with the partner whose sketch is closest, and then only
-pairs that would still join two different groups; pairs inside one group can
-change nothing.
+million times is compared once. Pairs are confirmed on the full sets. First every
+document meets the first one of each node it visits, which already holds most
+groups together. The exhaustive comparison inside small nodes then needs only the
+pairs that would still join two different groups; the others can change nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,36 +123,35 @@ def alike(percent: int) -> Column:
     return (small * 100 >= large * percent) & (apart(SKETCHES) <= BITS_APART) & few_differences
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Walk the trees. Returns candidate pairs and the members of nodes that are
-    still large at the deepest level, where each document has only been paired
-    with the node's first one."""
+def tree_nodes(sets: DataFrame) -> list[DataFrame]:
+    """Walk the trees. Returns the members of all shared nodes by depth, each with
+    its node's size and first document. Large nodes branch again."""
     facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES]
     roots = F.explode(F.array(*[F.lit(tree).cast("long") for tree in range(TREES)]))
     members = branch(sets.withColumn("node", roots))
-    pairs = []
-    for depth in range(2, DEEPEST + 1):
+    levels = []
+    for _ in range(2, DEEPEST + 1):
         members = branch(members).select("node", *facts)
         sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
-        members = stored(members.join(sizes, "node"), "nodes")
-        small, large = members.where(F.col("size") <= SMALL_NODE), members.where(F.col("size") > SMALL_NODE)
-        pairs.append(small.alias("a").join(small.alias("b"), (F.col("a.node") == F.col("b.node")) & F.expr("a.doc_id < b.doc_id") & alike(percent)))
-        pairs.append(sets.select(facts).alias("a").join(large.alias("b"), (F.col("a.doc_id") == F.col("b.first")) & F.expr("a.doc_id < b.doc_id") & alike(percent)))
-        if depth == DEEPEST or large.isEmpty():
+        levels.append(stored(members.join(sizes, "node"), "nodes"))
+        large = levels[-1].where(F.col("size") > SMALL_NODE)
+        if large.isEmpty():
             break
         members = large.select("node", *facts).join(sets.select("doc_id", "tokens"), "doc_id")
-    found = [p.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), apart(SKETCHES).alias("apart")) for p in pairs]
-    together = found[0]
-    for more in found[1:]:
-        together = together.union(more)
-    return stored(together.distinct(), "pairs"), large
+    return levels
+
+
+def first_pairs(sets: DataFrame, levels: list[DataFrame], percent: int) -> DataFrame:
+    """Each document with the first one of every node it visits: few pairs, but
+    enough to hold most groups together."""
+    members = reduce(DataFrame.union, levels)
+    pairs = sets.drop("tokens").alias("a").join(members.alias("b"), (F.col("a.doc_id") == F.col("b.first")) & F.expr("a.doc_id < b.doc_id") & alike(percent))
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), apart(SKETCHES).alias("apart")).distinct()
 
 
 def closest_partners(pairs: DataFrame) -> DataFrame:
-    """Each document with the one whose sketch differs least from its own."""
-    both = pairs.select("a", "b", "apart").union(pairs.select("b", "a", "apart"))
-    best = both.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-    return best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    """Each document with the earlier one whose sketch differs least from its own."""
+    return pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -192,18 +193,17 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES, "tokens"]
     equal = prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest1", "digest2")
     sets = stored(equal.agg(F.min_by(F.struct(*facts), "doc_id").alias("one")).select("digest1", "digest2", "one.*"), "sets")
-    pairs, crowded = candidate_pairs(sets.select(facts), percent)
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(crowded.select("doc_id")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text")
-                   .join(wanted.hint("merge"), "doc_id", "left_semi"), "texts")  # grows with the corpus: never broadcast
-
-    nearest = closest_partners(pairs)
-    links = stored(confirm(nearest, texts, size, percent), "links")
+    levels = tree_nodes(sets.select(facts))
+    pairs = stored(first_pairs(sets.select(facts), levels, percent), "pairs")
+    texts = texts_of(docs, pairs)
+    links = stored(confirm(closest_partners(pairs), texts, size, percent), "links")
+    groups = component_stars(links)
+    links = links.union(stored(confirm(open_pairs(pairs, groups), texts, size, percent), "links"))
     groups = component_stars(links)
-    rest = open_pairs(pairs, crowded, groups, percent).join(nearest, ["a", "b"], "left_anti")
-    more = stored(confirm(rest, texts, size, percent), "links")
-    if not more.isEmpty():
-        groups = component_stars(links.union(more))
+
+    rest = stored(node_pairs(levels, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    if not rest.isEmpty():
+        groups = component_stars(links.union(confirm(rest, texts_of(docs, rest), size, percent)))
 
     named = sets.select("digest1", "digest2", F.col("doc_id").alias("vertex")).join(groups, "vertex", "left")
     named = named.select("digest1", "digest2", F.coalesce("component", "vertex").alias("component_id"))
@@ -212,17 +212,32 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     return joined.select("doc_id", "n_shingles", F.coalesce(own, "doc_id").alias("component_id"))
 
 
-def open_pairs(pairs: DataFrame, crowded: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs whose documents are still in different groups, together
-    with all such pairs inside the nodes that stayed large."""
-    group = lambda frame, key, name: frame.join(groups.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))
-    known = group(group(pairs, "a", "group_a"), "b", "group_b").where("group_a != group_b").select("a", "b")
-    inside = group(crowded.drop("component"), "doc_id", "group")
+def texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The texts of all documents in the pairs, whose ids are too many to broadcast."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi"), "texts")
+
+
+def with_group(frame: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
+    return frame.join(groups.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))
+
+
+def open_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs whose documents are still in different groups."""
+    grouped = with_group(with_group(pairs, groups, "a", "group_a"), groups, "b", "group_b")
+    return grouped.where("group_a != group_b").select("a", "b")
+
+
+def node_pairs(levels: list[DataFrame], groups: DataFrame, percent: int) -> DataFrame:
+    """All similar pairs inside the last nodes of the trees that would still join
+    two different groups."""
+    last = reduce(DataFrame.union, [level.where(F.col("size") <= SMALL_NODE) for level in levels[:-1]] + levels[-1:])
+    inside = with_group(last.drop("size", "first"), groups, "doc_id", "group")
     mixed = inside.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     inside = inside.join(mixed.select("node"), "node", "left_semi")
     same_node = (F.col("a.node") == F.col("b.node")) & F.expr("a.doc_id < b.doc_id and a.group != b.group")
-    late = inside.alias("a").join(inside.alias("b"), same_node & alike(percent))
-    return known.union(late.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))).distinct()
+    pairs = inside.alias("a").join(inside.alias("b"), same_node & alike(percent))
+    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
