@@ -4,103 +4,68 @@ A value's code is its 0-based position among the column's distinct non-null
 values sorted by code point (Spark compares strings by UTF-8 bytes, which is
 code-point order). Null gets -1.
 
-The dictionary is numbered without pulling it into one task: distinct values
-are range-partitioned and sorted inside each partition, each row takes its
-position within the partition from ``monotonically_increasing_id`` (whose
-upper bits are the partition index and lower 33 bits the row number), and
-each partition's offset comes from a table with one row per partition. This
-works the same for a six-value status column and for customer names.
-
-A dictionary with at most ``SMALL_DICTIONARY`` values (checked by reading at
-most one value more than that) is numbered on the driver instead and
-broadcast: one job instead of three, for the common low-cardinality case.
-Python orders strings by code point, as Spark orders UTF-8 bytes.
+The values of all columns are numbered together and without pulling them into
+one task: they are range-partitioned, sorted, and written to the shared folder
+with their partition and their position in it. Codes follow from that stored
+order, so they depend neither on the number of values nor on how Spark runs a
+later step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROW_BITS = 33
-# Dictionaries up to this many values are numbered on the driver.
-SMALL_DICTIONARY = 100_000
+from kirana.session import fresh_path
 
+# ``monotonically_increasing_id`` keeps the row number in its lower 33 bits.
+_ROW_BITS = 33
+#: Dictionaries of up to this many bytes are broadcast; the codes are the same either way.
+BROADCAST_BYTES = 16 << 20
+_BYTES_PER_ENTRY = 64
 
-def _partitions(df: DataFrame) -> int:
-    try:
-        return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return 200
 
+def code_dictionaries(df: DataFrame, cols: list[str], value_name: str, code_name: str) -> list[DataFrame]:
+    """For each of the text columns, (value, code) of every distinct non-null value."""
+    spark = df.sparkSession
+    items = [F.struct(F.lit(i).alias("c"), F.col(f"`{c}`").alias("v")) for i, c in enumerate(cols)]
+    values = df.select(F.explode(F.array(*items)).alias("e")).select("e.*").where("v is not null").distinct()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = fresh_path(spark, "label-codes")
+    (values.repartitionByRange(partitions, "c", "v").sortWithinPartitions("c", "v")
+     .select("c", "v", F.spark_partition_id().alias("part"),
+             F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1).alias("pos"))
+     .write.parquet(path))
+    numbered = spark.read.parquet(path)
 
-def code_dictionary(df: DataFrame, col: str, value_name: str | None = None,
-                    code_name: str = "code", small_limit: int = SMALL_DICTIONARY) -> DataFrame:
-    """(value, code) for each distinct non-null value of ``col``."""
-    value_name = value_name or col
-    values = df.select(F.col(col).alias(value_name)).where(F.col(value_name).isNotNull()).distinct()
-    if small_limit > 0:
-        few = values.limit(small_limit + 1).collect()
-        if len(few) <= small_limit:
-            ordered = sorted(r[0] for r in few)
-            dtype = df.schema[col].dataType.simpleString()
-            small = df.sparkSession.createDataFrame(
-                [(v, i) for i, v in enumerate(ordered)], f"`{value_name}` {dtype}, `{code_name}` int")
-            return F.broadcast(small)
-    numbered = (values.repartitionByRange(_partitions(df), value_name)
-                .sortWithinPartitions(value_name)
-                .withColumn("_mid", F.monotonically_increasing_id())
-                .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
-                .withColumn("_pos", F.col("_mid").bitwiseAND((1 << _ROW_BITS) - 1)))
-    sizes = numbered.groupBy("_part").agg(F.count("*").alias("_n"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    # One row per partition, so the offsets table is bounded by the partition count.
-    return (numbered.join(F.broadcast(offsets.select("_part", "_off")), "_part")
-            .select(value_name, (F.col("_off") + F.col("_pos")).cast("int").alias(code_name)))
+    # One row per partition, and one more wherever a column ends inside a partition.
+    ranges = numbered.groupBy("c", "part").agg(
+        F.min("pos").alias("first"), F.count("*").alias("n"), F.sum(F.octet_length("v")).alias("bytes")).collect()
+    before, size, shifts = [0] * len(cols), [0] * len(cols), []
+    for r in sorted(ranges):
+        shifts.append((r.c, r.part, before[r.c] - r.first))
+        before[r.c] += r.n
+        size[r.c] += r.bytes + r.n * _BYTES_PER_ENTRY
+    shift = F.broadcast(spark.createDataFrame(shifts, "c int, part int, shift long"))
+    coded = numbered.join(shift, ["c", "part"])
+    out = []
+    for i in range(len(cols)):
+        one = coded.where(F.col("c") == i).select(
+            F.col("v").alias(value_name), (F.col("pos") + F.col("shift")).cast("int").alias(code_name))
+        out.append(F.broadcast(one) if size[i] <= BROADCAST_BYTES else one)
+    return out
 
 
-def small_dictionaries(df: DataFrame, cols: list[str],
-                       small_limit: int = SMALL_DICTIONARY) -> dict[str, list]:
-    """Sorted distinct values of each listed column that has at most
-    ``small_limit`` of them, from one distinct pass over all the columns.
-    Columns with more values are left out (their dictionaries are numbered on
-    the cluster)."""
-    if small_limit <= 0 or not cols:
-        return {}
-    types = {df.schema[c].dataType.simpleString() for c in cols}
-    if types != {"string"}:
-        return {}
-    items = [F.struct(F.lit(i).alias("c"), F.col(f"`{c}`").alias("v")) for i, c in enumerate(cols)]
-    values = (df.select(F.explode(F.array(*items)).alias("e")).select("e.c", "e.v")
-              .where(F.col("v").isNotNull()).distinct())
-    cap = len(cols) * small_limit
-    rows = values.limit(cap + 1).collect()
-    if len(rows) > cap:
-        return {}
-    found: dict[int, list] = {}
-    for r in rows:
-        found.setdefault(r["c"], []).append(r["v"])
-    out = {c: sorted(found.get(i, [])) for i, c in enumerate(cols)}
-    return {c: v for c, v in out.items() if len(v) <= small_limit}
+def code_dictionary(df: DataFrame, col: str, value_name: str | None = None, code_name: str = "code") -> DataFrame:
+    """(value, code) for each distinct non-null value of the text column ``col``."""
+    return code_dictionaries(df, [col], value_name or col, code_name)[0]
 
 
-def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded",
-                 small_limit: int = SMALL_DICTIONARY) -> DataFrame:
-    """Add ``<col><suffix>`` codes for each column, dictionaries taken over
-    all rows of ``df``. Small dictionaries come from one shared distinct pass
-    and are broadcast; large ones are numbered on the cluster and joined by
-    a shuffle join."""
-    small = small_dictionaries(df, cols, small_limit)
-    spark = df.sparkSession
+def label_encode(df: DataFrame, cols: list[str], suffix: str = "_encoded") -> DataFrame:
+    """Add ``<col><suffix>`` codes for each text column, taken over all rows of ``df``."""
     out = df
-    for c in cols:
-        if c in small:
-            d = F.broadcast(spark.createDataFrame([(v, i) for i, v in enumerate(small[c])],
-                                                  "_kv string, _kc int"))
-        else:
-            d = code_dictionary(df, c, value_name="_kv", code_name="_kc", small_limit=0)
-        out = (out.join(d, out[c] == d["_kv"], "left")
-               .withColumn(c + suffix, F.coalesce(F.col("_kc"), F.lit(-1)).cast("int"))
+    for c, codes in zip(cols, code_dictionaries(df, cols, "_kv", "_kc"), strict=True):
+        out = (out.join(codes, out[c] == codes["_kv"], "left")
+               .withColumn(c + suffix, F.coalesce("_kc", F.lit(-1)))
                .drop("_kv", "_kc"))
     return out

@@ -15,6 +15,7 @@ from kirana.functions.parsing import parse_price, parse_timestamp
 from kirana.operators.cleaning import (MissingColumnsError, cap_iqr, drop_columns,
                                        drop_duplicate_rows, impute_median, require_columns)
 from kirana.operators.distributions import histogram, kernel_density
+from kirana.operators import encoding
 from kirana.operators.encoding import code_dictionary, label_encode
 from kirana.operators.joins import left_enrich, union_by_name
 from kirana.operators.profiling import correlation_long
@@ -102,9 +103,8 @@ def test_cap_iqr_keeps_nulls(spark):
 def test_label_encode_code_point_order(spark):
     df = spark.createDataFrame([("b",), ("Unknown",), ("a",), (None,), ("B",), ("b",), ("a ",),
                                 ("é",), ("z",), ("😀",)], "c string")
-    big = {(r.v, r.code) for r in code_dictionary(df, "c", "v", small_limit=0).collect()}
-    small = {(r.v, r.code) for r in code_dictionary(df, "c", "v").collect()}
-    assert big == small
+    found = {(r.v, r.code) for r in code_dictionary(df, "c", "v").collect()}
+    assert found == {(v, i) for i, v in enumerate(["B", "Unknown", "a", "a ", "b", "z", "é", "😀"])}
     df = df.where(F.col("c").isNull() | ~F.col("c").isin("é", "z", "😀"))
     out = [r.c_encoded for r in label_encode(df, ["c"]).orderBy(F.monotonically_increasing_id()).collect()]
     codes = dict(zip(["B", "Unknown", "a", "a ", "b"], range(5)))
@@ -114,16 +114,25 @@ def test_label_encode_code_point_order(spark):
     assert pairs == {(k, v) for k, v in codes.items()} | {(None, -1)}
 
 
-def test_code_dictionary_is_dense_across_partitions(spark):
+@pytest.mark.parametrize("broadcast_bytes", [encoding.BROADCAST_BYTES, 0])
+def test_codes_do_not_depend_on_settings_or_size(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(encoding, "BROADCAST_BYTES", broadcast_bytes)
     spark.conf.set("spark.sql.shuffle.partitions", "5")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
-        names = [f"name{i:05d}" for i in range(2000)]
-        df = spark.createDataFrame([(n,) for n in names * 2], "v string")
-        d = {r.v: r.code for r in code_dictionary(df, "v", small_limit=0).collect()}
-        small = {r.v: r.code for r in code_dictionary(df, "v").collect()}
+        names = [f"name{i:05d}" for i in range(20000)]
+        df = spark.createDataFrame([(n, n[-1]) for n in names * 2] + [(None, "x")], "v string, few string")
+        codes = {(r.v, r.few, r.v_encoded, r.few_encoded) for r in label_encode(df, ["v", "few"]).collect()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert d == small == {n: i for i, n in enumerate(sorted(names))}
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert codes == {(n, n[-1], i, int(n[-1])) for i, n in enumerate(names)} | {(None, "x", -1, 10)}
+
+
+def test_label_encode_without_values(spark):
+    df = spark.createDataFrame([(None,)], "c string")
+    assert [r.c_encoded for r in label_encode(df, ["c"]).collect()] == [-1]
+    assert label_encode(df.limit(0), ["c"]).collect() == []
 
 
 def test_drop_duplicates_null_equal(spark):
