@@ -22,12 +22,13 @@ from kirana.models.regression import (PREDICTION_COL, FittedRegression, assemble
                                       coefficient_rows, feature_importances, fit_and_score,
                                       forest_estimator, linear_estimator, regression_metrics)
 from kirana.models.segmentation import elbow, segment, standardize
-from kirana.operators.cleaning import impute_mean, impute_median
+from kirana.operators.cleaning import cap_iqr, impute_mean, impute_median
 from kirana.operators.distributions import histogram, kernel_density
 from kirana.operators.encoding import label_encode
+from kirana.operators.profiling import correlation_long
 from kirana.operators.sampling import fold_column, sample_rows, split_flag
 from kirana.plans.cleaning import raw_union
-from kirana.plans.common import ORDER_LINES_SCHEMA, order_lines
+from kirana.plans.common import ORDER_LINES_SCHEMA, order_lines, sum_or_zero
 
 SEED = 42
 LINE_COLUMNS = [c for c, _ in ORDER_LINES_SCHEMA]
@@ -144,8 +145,11 @@ def linear_demand_zero_fill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linear_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Line total from price, discount and stars over the combined sources."""
-    return _metrics(linear_revenue_model(spark, folder))
+    """Line total from price, discount and stars over the combined sources:
+    hold-out metrics, training error, coefficients and intercept."""
+    f = linear_revenue_model(spark, folder)
+    training = spark.createDataFrame([("mse_train", float(f.model.summary.meanSquaredError))], "metric string, value double")
+    return _metrics(f).unionByName(training).unionByName(coefficient_rows(spark, f))
 
 
 def _test_residuals(f: FittedRegression) -> DataFrame:
@@ -175,6 +179,21 @@ def predicted_vs_actual(spark: SparkSession, folder: str, n: int = 500) -> DataF
                          F.lit(rng["hi"]).cast("double").alias("hi"))
 
 
+def actual_and_predicted(f: FittedRegression) -> DataFrame:
+    """Every test row with its label, prediction and residual, and the range of
+    the labels for the identity line."""
+    rows = _test_residuals(f)
+    ends = rows.agg(F.min("actual").alias("lo"), F.max("actual").alias("hi")).first()
+    return rows.withColumns({name: F.lit(ends[name]).cast("double") for name in ("lo", "hi")})
+
+
+def feature_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Correlation of the demand models' features, to spot those that repeat each other."""
+    rows = impute_median(model_rows(spark, folder), ["price", "discount_amount"])
+    return correlation_long(rows, DEMAND_FEATURES).select(
+        F.col("col_a").alias("feature_a"), F.col("col_b").alias("feature_b"), "r")
+
+
 # --- forest and boosting -----------------------------------------------------------
 
 def forest_demand_model(spark: SparkSession, folder: str) -> FittedRegression:
@@ -202,6 +221,16 @@ def forest_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histogram(forest_demand_model(spark, folder).residuals(), "residual", 30)
 
 
+def forest_residual_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaussian density of the demand forest's test residuals."""
+    return kernel_density(forest_demand_model(spark, folder).residuals(), "residual", 200)
+
+
+def forest_predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against actual quantity for every test row of the demand forest."""
+    return actual_and_predicted(forest_demand_model(spark, folder))
+
+
 def forest_cross_validation(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """R² of a forest fitted on four folds and scored on the fifth, per fold,
     then fold 0 with the mean and population deviation of the five."""
@@ -228,9 +257,11 @@ def forest_cross_validation(spark: SparkSession, folder: str, folds: int = 5) ->
 
 def boosted_revenue_model(spark: SparkSession, folder: str) -> FittedRegression:
     """Boosted trees for line total from age, quantity, discount, price and
-    category code; incomplete rows dropped."""
+    category code. Price, quantity and total are clamped to their interquartile
+    fences first, as in the prepared table; incomplete rows are dropped."""
     def build():
-        rows = model_rows(spark, folder).na.drop(subset=REVENUE_FEATURES + ["total"])
+        capped = cap_iqr(model_rows(spark, folder), ["price", "qty_ordered", "total"])
+        rows = capped.na.drop(subset=REVENUE_FEATURES + ["total"])
         return fit_and_score(spark, rows, REVENUE_FEATURES, "total",
                              boosting_estimator("total", seed=SEED))
     return _fit(spark, folder, "boosted_revenue", build)
@@ -252,6 +283,11 @@ def boosted_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return histogram(boosted_revenue_model(spark, folder).residuals(), "residual", 30)
 
 
+def boosted_predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against actual line total for every test row of the boosted model."""
+    return actual_and_predicted(boosted_revenue_model(spark, folder))
+
+
 # --- splits and samples ----------------------------------------------------------------
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -335,3 +371,15 @@ def cluster_category_pivot(spark: SparkSession, folder: str, k: int = 4) -> Data
     lab = kmeans_labels(spark, folder, k)
     wide = lab.groupBy("category_encoded").pivot("cluster", list(range(k))).agg(F.avg("total"))
     return wide.select("category_encoded", *[F.col(str(i)).cast("double").alias(f"c{i}") for i in range(k)])
+
+
+def product_segments(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Each product's most frequent cluster among its segmented order lines (the
+    lower number on a tie), with that cluster's share of the lines."""
+    members = F.array(*[F.count_if(F.col("cluster") == i) for i in range(k)])
+    products = kmeans_labels(spark, folder, k).where("sku is not null").groupBy("sku").agg(
+        F.count("*").alias("lines"), sum_or_zero("total").alias("total_sales"), members.alias("members"))
+    most = F.array_max("members")
+    return products.select("sku", "lines", "total_sales",
+                           (F.array_position("members", most) - 1).cast("int").alias("cluster"),
+                           (most / F.col("lines")).alias("cluster_share"))

@@ -21,7 +21,7 @@ from kirana.functions.parsing import parse_price, parse_timestamp, year_month
 from kirana.operators.encoding import code_dictionary
 from kirana.operators.joins import broadcast_if_small
 from kirana.operators.ranking import rank_all, top_n_per_group
-from kirana.plans.common import PARSED_LINES_SQL, order_lines, sum_or_zero, with_parsed
+from kirana.plans.common import MONEY, PARSED_LINES_SQL, order_lines, sum_or_zero, with_parsed
 from kirana.sources.tables import read_table
 
 L = PARSED_LINES_SQL
@@ -466,3 +466,86 @@ SELECT o.item_id, o.age, b.age_group, b.band_no::INT AS band_no, b.lower::DOUBLE
        b.upper::DOUBLE AS upper
 FROM order_lines o LEFT JOIN bands b ON o.age >= b.lower AND o.age < b.upper
 """
+
+
+# --- cleaned lines and products -----------------------------------------------------
+
+def cleaned_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales and mean price per region, category, month, year-month, and
+    month and category, over the lines with a price, a quantity and a date.
+
+    Sales are price times quantity. The lines are summed up once by all four
+    keys; every report then adds up that small table.
+    """
+    lines = with_parsed(order_lines(spark, folder)).where(
+        "price_value is not null and qty_ordered is not null and order_ts is not null")
+    money = F.sum((F.col("price_value") * F.col("qty_ordered")).cast(MONEY))
+    groups = lines.groupBy("region", "category", year_month("order_ts").alias("year_month")).agg(
+        F.count("*").alias("lines"), money.alias("sales"), F.sum(F.col("price_value").cast(MONEY)).alias("prices"))
+    month = F.substring("year_month", 6, 2).cast("int").cast("string")
+    every = F.lit("all")
+    views = {"region": (F.col("region"), every), "category": (F.col("category"), every), "month": (month, every),
+             "year_month": (F.col("year_month"), every), "month_category": (month, F.col("category"))}
+    view = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("report"), group.alias("group_name"), category.alias("category"))
+        for name, (group, category) in views.items()]))
+    keys = ["report", "group_name", "category"]
+    rows = groups.select(view.alias("view"), "lines", "sales", "prices").select("view.*", "lines", "sales", "prices")
+    return rows.na.drop(subset=keys).groupBy(*keys).agg(
+        F.sum("lines").alias("lines"), F.sum("sales").cast("double").alias("total_sales"),
+        (F.sum("prices").cast("double") / F.sum("lines")).alias("avg_price"))
+
+
+CLEANED_SALES_REPORTS_SQL = f"""
+WITH l AS (SELECT region, category, price_value AS p, price_value * qty_ordered AS t,
+                  month(order_ts)::VARCHAR AS m, strftime(order_ts, '%Y-%m') AS ym
+           FROM ({L}) WHERE price_value IS NOT NULL AND qty_ordered IS NOT NULL AND order_ts IS NOT NULL),
+v AS (SELECT 'region' AS report, region AS group_name, 'all' AS category, p, t FROM l
+      UNION ALL SELECT 'category', category, 'all', p, t FROM l
+      UNION ALL SELECT 'month', m, 'all', p, t FROM l
+      UNION ALL SELECT 'year_month', ym, 'all', p, t FROM l
+      UNION ALL SELECT 'month_category', m, category, p, t FROM l)
+SELECT report, group_name, category, count(*) AS lines, sum(t) AS total_sales, avg(p) AS avg_price
+FROM v WHERE group_name IS NOT NULL AND category IS NOT NULL GROUP BY ALL
+"""
+
+
+def product_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of every catalogue product beside its title, ratings and category.
+
+    Repeated listings count as one product with the largest value of each
+    column; repeated order lines count once. Lines without a listed product are
+    gathered under 'Unknown', which is always present. Lines are summed up by
+    product before the join, so best-sellers meet their listing as one row.
+    """
+    facts = ["title", "stars", "reviews", "category_id"]
+    listings = read_table(spark, folder, "products").where("product_id is not null").groupBy("product_id").agg(
+        *[F.max(c).alias(c) for c in facts])
+    sold = order_lines(spark, folder).dropDuplicates().groupBy("sku").agg(
+        F.count("*").alias("lines"), F.sum(F.col("qty_ordered").cast(MONEY)).alias("units"),
+        F.sum(F.col("total").cast(MONEY)).alias("total_sales"))
+    both = listings.join(sold, F.col("product_id") == F.col("sku"), "full").drop("sku")
+    unlisted = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in both.schema])
+    products = both.union(unlisted).groupBy("product_id").agg(
+        *[F.max(c).alias(c) for c in facts], F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"),
+        sum_or_zero("units").alias("units"), sum_or_zero("total_sales").alias("total_sales"))
+    names = read_table(spark, folder, "categories").select(F.col("id").alias("category_id"), "category_name")
+    return products.join(broadcast_if_small(names), "category_id", "left").select(
+        F.coalesce("product_id", F.lit("Unknown")).alias("product_id"), "title", "stars", "reviews", "category_id",
+        "category_name", "lines", "units", "total_sales")
+
+
+PRODUCT_PERFORMANCE_SQL = """
+WITH p AS (SELECT product_id, max(title) AS title, max(stars) AS stars, max(reviews) AS reviews,
+                  max(category_id) AS category_id
+           FROM products WHERE product_id IS NOT NULL GROUP BY product_id),
+l AS (SELECT p.product_id, qty_ordered, total FROM (SELECT DISTINCT * FROM order_lines) o LEFT JOIN p ON sku = p.product_id),
+s AS (SELECT product_id, count(*) AS lines, coalesce(sum(qty_ordered), 0) AS units, coalesce(sum(total), 0) AS total_sales
+      FROM l GROUP BY product_id)
+SELECT p.product_id, title, stars, reviews, category_id, category_name, coalesce(lines, 0) AS lines,
+       coalesce(units, 0) AS units, coalesce(total_sales, 0) AS total_sales
+FROM p LEFT JOIN s ON p.product_id = s.product_id LEFT JOIN categories c ON c.id = category_id
+UNION ALL
+SELECT 'Unknown', NULL, NULL, NULL, NULL, NULL, count(*), coalesce(sum(qty_ordered), 0), coalesce(sum(total), 0)
+FROM l WHERE product_id IS NULL
+"""

@@ -84,3 +84,66 @@ def test_elbow_closed_form(spark, folder):
     n = z.count()
     varying = sum(1 for c in z.columns[1:] if z.agg(F.stddev_pop(c)).first()[0] > 0)
     assert curve[1] == n * varying and sorted(curve) == list(range(1, 11))
+
+
+def _check_predictions(rows, m):
+    assert len(rows) == m["n_test"]
+    assert math.isclose(sum(r.residual ** 2 for r in rows) / len(rows), m["mse"], rel_tol=1e-9)
+    assert {(r.lo, r.hi) for r in rows} == {(min(r.actual for r in rows), max(r.actual for r in rows))}
+
+
+def test_forest_predictions_and_density(spark, folder):
+    rows = modelling.forest_predicted_vs_actual(spark, folder).collect()
+    _check_predictions(rows, _metrics(modelling.forest_demand(spark, folder)))
+    residuals = np.array([r.residual for r in rows])
+    h = residuals.std(ddof=1) * len(residuals) ** -0.2
+    curve = sorted(modelling.forest_residual_density(spark, folder).collect())
+    assert [r.point for r in curve] == list(range(200))
+    assert math.isclose(curve[0].x, residuals.min()) and math.isclose(curve[-1].x, residuals.max())
+    for r in curve[::20]:
+        want = np.exp(-0.5 * ((r.x - residuals) / h) ** 2).sum() / (len(residuals) * h * math.sqrt(2 * math.pi))
+        assert math.isclose(r.density, want, rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_boosted_revenue_explains_capped_totals(spark, folder):
+    m = _metrics(modelling.boosted_revenue(spark, folder))
+    assert m["r2"] >= 0.9
+    _check_predictions(modelling.boosted_predicted_vs_actual(spark, folder).collect(), m)
+    imp = modelling.boosted_importances(spark, folder).collect()
+    assert math.isclose(sum(r.importance for r in imp), 1.0) and len(imp) == 5
+    assert sum(r["count"] for r in modelling.boosted_residual_histogram(spark, folder).collect()) == m["n_test"]
+
+
+def test_linear_revenue_error_bounds(spark, folder):
+    """Over all rows, the best coefficients do no worse than these, and no
+    better than the training rows alone allow."""
+    m = _metrics(modelling.linear_revenue(spark, folder))
+    f = modelling.linear_revenue_model(spark, folder)
+    raw = modelling.raw_union(spark, folder).select(
+        modelling.parse_price("price").alias("price"), "discount_amount", "stars", "total")
+    data = modelling.impute_mean(raw, [*f.features, "total"]).toPandas().to_numpy(dtype=float)
+    a = np.column_stack([np.ones(len(data)), data[:, :3]])
+    best, *_ = np.linalg.lstsq(a, data[:, 3], rcond=None)
+    ours = [m["intercept"], *(m[f"coef_{c}"] for c in f.features)]
+    error = lambda b: float(((data[:, 3] - a @ b) ** 2).sum())
+    train = m["n_train"] * m["mse_train"]
+    assert math.isclose(error(ours), train + m["n_test"] * m["mse"], rel_tol=1e-6)
+    assert train <= error(best) <= error(ours)
+
+
+def test_feature_correlation_matches_numpy(spark, folder):
+    got = {(r.feature_a, r.feature_b): r.r for r in modelling.feature_correlation(spark, folder).collect()}
+    rows = modelling.model_rows(spark, folder).select(*modelling.DEMAND_FEATURES).toPandas().astype(float)
+    want = rows.fillna(rows.median()).corr()
+    assert len(got) == 16
+    assert all(math.isclose(r, want.loc[a, b], abs_tol=1e-9) for (a, b), r in got.items())
+
+
+def test_product_segments_follow_the_labels(spark, folder):
+    labels = modelling.kmeans_labels(spark, folder).where("sku is not null").select("sku", "cluster", "total").toPandas()
+    rows = modelling.product_segments(spark, folder).collect()
+    counts = labels.groupby("sku").cluster.value_counts().unstack(fill_value=0)
+    assert sum(r.lines for r in rows) == len(labels) and len(rows) == len(counts)
+    assert all(counts.loc[r.sku].idxmax() == r.cluster for r in rows)
+    assert all(math.isclose(r.cluster_share, counts.loc[r.sku].max() / r.lines) for r in rows)
+    assert math.isclose(sum(r.total_sales for r in rows), labels.total.sum(), rel_tol=1e-9)
