@@ -1,14 +1,16 @@
 """Find credentials in text, by known forms and by a battery of randomness tests.
 
 Known forms are assignments to names such as ``password``, access keys and long
-hexadecimal strings. Beyond them, every long unbroken token is tested: are its
-symbols spread evenly over the alphabet of its encoding (chi-squared), do high
-and low symbols alternate as often as by chance (runs), and does a symbol say
-nothing about the next (serial correlation)? Keys pass; names, paths and other
-readable text depart from chance the more, the longer they are. How much is
-measured on the corpus's own long words. Each token's chance of being ordinary
-text follows from its length, and the Benjamini-Hochberg rule over all tokens of
-the corpus keeps the share of false finds below ``FALSE_SHARE``.
+hexadecimal strings. Beyond them, every long unbroken token is tested. Its symbols
+must look drawn by chance: spread evenly over the alphabet of its encoding
+(chi-squared), high and low ones alternating as often as by chance (runs), none
+saying anything about the next (serial correlation). And it must not be ordinary
+text, as names, paths and long words are. How often each letter or digit follows
+another in ordinary text is measured on all documents, and gives the chance of the
+token's symbols in text of its encoding and length. Text comes out r times less
+likely than random symbols at most once in r times, which bounds each token's
+chance of being ordinary. The Benjamini-Hochberg rule over all tokens of the corpus
+then keeps the share of false finds below ``FALSE_SHARE``.
 
 Everything runs as Spark SQL functions.
 """
@@ -18,10 +20,11 @@ from __future__ import annotations
 import math
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kirana.llm.frames import stored, table
+from kirana.llm.frames import table
 
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -30,15 +33,26 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 SHORTEST_VALUE = 6
 FALSE_SHARE = 0.05
-#: Symbol classes of the chi-squared test; with runs and serial correlation the
-#: battery has one more degree of freedom than that.
-CLASSES = 8
-FREEDOM = CLASSES + 1
-#: Random symbols depart from chance further than this once in a thousand times.
-MOST_BY_CHANCE = 27.9
-#: Departure per symbol of ordinary text, for a corpus without long words.
-USUAL_DEPARTURE = 1.0
 UPPER, LOWER, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+SYMBOLS = DIGITS + LOWER
+#: Runs and serial correlation of random symbols exceed this once in a thousand times.
+MOST_ORDER = 13.8
+#: Alphabets in which ordinary text is measured, without regard to case.
+ENCODINGS = (DIGITS, LOWER, DIGITS + "abcdef", SYMBOLS)
+#: Share of symbols in ordinary text that follow no rule, as in abbreviations.
+UNRULY = 0.05
+#: Ordinary text to start from, for a corpus that has little of it.
+COMMON = """the of and to in is that for it as was with be by on not he his but at are this have from or had an they which one you
+were all her she there would their we him been has when who will no more if out so up said what its about than into them can only other
+time new some could these two may first then do any like my now over such our man even most made after also did many off before must well
+back through years where much your way down should because long each just state those people too mister how little good world make very
+year still see own work men day get here between both life being under three never know same last another while us might great old go come
+since against right came take used himself few house use place during without again home around small however found thought went say part
+once general high upon school every user name request server service handler index value message content address account region instance
+der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer
+le de un etre et a il avoir ne je son que se qui ce dans en du elle au pour pas vous par sur faire plus dire me on mon lui nous comme mais
+el la que los se del las por con no una su para es al lo como mas o pero sus le ha si porque esta entre cuando muy sin sobre tambien
+2020 2021 19 10 11 12 100 000 01 02 03 24 35 46 57 68 79 80 90"""
 REPLACEMENT = "[secret]"
 SPANS = "array<struct<start:int,place:int,end:int,kind:string,match:string>>"
 
@@ -63,78 +77,102 @@ def spans(text: Column, pattern: str, kind: str, shortest: int = 0) -> Column:
 
 
 def alphabet(token: Column) -> Column:
-    """The alphabet of the token's encoding; a single-case word has just its own
-    letters, and anything else that is no usual encoding has none."""
+    """The alphabet of the token's encoding; none for words of a single case and
+    for anything that is no usual encoding."""
     has = lambda *classes: reduce(lambda a, b: a & b, (token.rlike(c) for c in classes))
-    return (F.when(token.rlike("^[a-z]+$"), LOWER).when(token.rlike("^[A-Z]+$"), UPPER)
-            .when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$") & has("[0-9]", "[a-fA-F]"), DIGITS + "abcdef")
-            .when(token.rlike("^[A-Z2-7]+$"), UPPER + "234567")
-            .when(token.rlike("^[A-Za-z0-9]+$") & has("[0-9]", "[a-z]", "[A-Z]"), UPPER + LOWER + DIGITS)
-            .when(has("[0-9]", "[a-z]", "[A-Z]", "^[^+/]+$"), UPPER + LOWER + DIGITS + "-_")
-            .when(has("[0-9]", "[a-z]", "[A-Z]", "^[^_-]+$"), UPPER + LOWER + DIGITS + "+/"))
+    return (F.when(has("^[0-9a-f]+$", "[0-9]", "[a-f]"), DIGITS + LOWER[:6]).when(has("^[0-9A-F]+$", "[0-9]", "[A-F]"), DIGITS + UPPER[:6])
+            .when(has("^[A-Z2-7]+$", "[2-7]"), UPPER + "234567").when(has("[0-9]", "[a-z]", "[A-Z]"), UPPER + LOWER + DIGITS))
 
 
-def departure(symbols: Column, size: Column) -> Column:
-    """Sum of the three squared test statistics: about FREEDOM for random symbols."""
+def total_of(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
+
+
+def drawn_by_chance(symbols: Column, size: Column) -> Column:
+    """Whether symbols from an alphabet of that size pass the three tests. Random
+    ones fail about twice in a thousand times."""
     n = F.size(symbols).cast("double")
-    add = lambda values: F.aggregate(values, F.lit(0.0), lambda total, x: total + x)
-    class_of = lambda x: F.floor(x * CLASSES / size)
-    uneven = F.lit(0.0)
-    for c in range(CLASSES):
-        # How many of the alphabet's symbols fall into class c.
-        expected = n * (F.ceil((c + 1) * size / CLASSES) - F.ceil(c * size / CLASSES)) / size
-        count = F.size(F.filter(symbols, lambda x, c=c: class_of(x) == c))
-        uneven += (count - expected) * (count - expected) / expected
+    counts = F.transform(F.array_distinct(symbols), lambda s: F.size(F.filter(symbols, lambda x: x == s)).cast("double"))
+    uneven = total_of(F.transform(counts, lambda c: c * c)) * size / n - n
     high = lambda x: (x * 2 >= size).cast("double")
     before, after = F.slice(symbols, 1, F.size(symbols) - 1), F.slice(symbols, 2, F.size(symbols) - 1)
-    ups = add(F.transform(symbols, high))
-    changes = add(F.zip_with(before, after, lambda x, y: F.abs(high(x) - high(y))))
+    ups = total_of(F.transform(symbols, high))
+    changes = total_of(F.zip_with(before, after, lambda x, y: F.abs(high(x) - high(y))))
     usual = 2 * ups * (n - ups) / n
     runs = (changes - usual) * (changes - usual) / F.greatest(usual * (usual - 1) / (n - 1), F.lit(0.5))
     # From plain sums: a mean inside the lambdas would be worked out again for every symbol.
-    total, squares = add(F.transform(symbols, lambda x: x.cast("double"))), add(F.transform(symbols, lambda x: (x * x).cast("double")))
+    total, squares = total_of(F.transform(symbols, lambda x: x.cast("double"))), total_of(F.transform(symbols, lambda x: (x * x).cast("double")))
     ends = (F.get(symbols, F.lit(0)) + F.element_at(symbols, -1)).cast("double")
-    products = add(F.zip_with(before, after, lambda x, y: (x * y).cast("double")))
+    products = total_of(F.zip_with(before, after, lambda x, y: (x * y).cast("double")))
     mean = total / n
     along = products - mean * (2 * total - ends) + (n - 1) * mean * mean
     correlation = along / F.greatest(squares - total * mean, F.lit(1e-9))
-    return uneven + runs + n * correlation * correlation
+    # The chi-squared limit follows from Wilson and Hilferty's approximation. Order is
+    # judged apart from it, as it would be lost among the many symbols' deviations.
+    freedom = size - 1
+    most_uneven = freedom * F.pow(1 - 2 / (9 * freedom) + 3.09 * F.sqrt(2 / (9 * freedom)), F.lit(3.0))
+    return (uneven <= most_uneven) & (runs + n * correlation * correlation <= MOST_ORDER)
+
+
+def ordinary_pairs(docs: DataFrame) -> np.ndarray:
+    """How often each symbol follows another in the documents, blanks and marks
+    left out. The long tokens, which are to be tested, do not count."""
+    plain = F.lower(F.regexp_replace(F.col("text").cast("string"), f"{TOKEN}|[^A-Za-z0-9]+", ""))
+    blocks = docs.select(F.explode(F.regexp_extract_all(plain, F.lit(".{1,10000}"), F.lit(0))).alias("block"))
+    pairs = blocks.select(F.explode(F.regexp_extract_all("block", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
+    counts = np.zeros((len(SYMBOLS), len(SYMBOLS)))
+    common = "".join(COMMON.split())
+    for pair, n in [*pairs.groupBy("pair").count().collect(), *((common[i:i + 2], 1) for i in range(len(common) - 1))]:
+        counts[SYMBOLS.index(pair[0]), SYMBOLS.index(pair[1])] += n
+    return counts
+
+
+def pair_evidence(counts: np.ndarray) -> Column:
+    """For each encoding and pair of symbols, the logarithm of how much likelier
+    the second one is to follow by chance than in ordinary text."""
+    evidence = np.zeros((len(ENCODINGS), *counts.shape))
+    for table_of, letters in zip(evidence, ENCODINGS, strict=True):
+        inside = np.ix_(*[[SYMBOLS.index(c) for c in letters]] * 2)
+        seen = counts[inside]
+        usual = (seen.sum(axis=0) + 1) / (seen.sum() + len(letters))
+        follows = (seen + 20 * usual) / (seen.sum(axis=1, keepdims=True) + 20)
+        table_of[inside] = -np.log((1 - UNRULY) * follows * len(letters) + UNRULY)
+    # One constant, as thousands of single numbers would slow down planning.
+    return F.split(F.lit(",".join(f"{x:.3f}" for x in evidence.ravel())), ",").cast("array<double>")
+
+
+def tested_tokens(text: Column, pairs: Column) -> Column:
+    """Every long token of a known alphabet with its place and the evidence against ordinary text: the
+    logarithm of how much likelier random symbols are, 0 if they are not random."""
+    plain = lambda t: F.regexp_replace(t["match"], "[+/_-]", "")
+    tokens = F.transform(spans(text, TOKEN, "random"), lambda t: F.struct(t.alias("span"), plain(t).alias("plain")))
+    tokens = F.transform(tokens, lambda t: F.struct(t["span"].alias("span"), t["plain"].alias("plain"), alphabet(t["plain"]).alias("letters")))
+    encoding = lambda t: (F.when(t.rlike("^[0-9]+$"), 0).when(t.rlike("^[A-Za-z]+$"), 1).when(t.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 2).otherwise(3))
+    places = lambda t, letters: F.transform(F.split(t, ""), lambda c: F.instr(letters, c) - 1)
+    symbols = F.transform(F.filter(tokens, lambda t: t["letters"].isNotNull()), lambda t: F.struct(
+        t["span"].alias("span"), F.length(t["letters"]).alias("size"), (encoding(t["plain"]) * len(SYMBOLS) ** 2).alias("first"),
+        places(t["plain"], t["letters"]).alias("symbols"), places(F.lower(t["plain"]), F.lit(SYMBOLS)).alias("folded")))
 
+    def against_text(t: Column) -> Column:
+        before, after = F.slice(t["folded"], 1, F.size(t["folded"]) - 1), F.slice(t["folded"], 2, F.size(t["folded"]) - 1)
+        found = total_of(F.zip_with(before, after, lambda x, y: F.get(pairs, t["first"] + x * len(SYMBOLS) + y)))
+        return F.when(drawn_by_chance(t["symbols"], t["size"]), F.greatest(found, F.lit(0.0))).otherwise(0.0)
 
-def tested_tokens(text: Column) -> Column:
-    """Every long token of a known alphabet with its place and how far it departs
-    from chance; ``word`` marks those that are letters of one case only."""
-    tokens = F.transform(spans(text, TOKEN, "random"), lambda t: F.struct(t.alias("span"), alphabet(t["match"]).alias("letters")))
-    place = lambda letters, c: F.greatest(F.instr(letters, c), F.instr(F.upper(letters), c)) - 1
-    symbols = F.transform(F.filter(tokens, lambda t: t["letters"].isNotNull()), lambda t: F.struct(
-        t["span"].alias("span"), F.length(t["letters"]).alias("letters"),
-        F.transform(F.split(t["span"]["match"], ""), lambda c: place(t["letters"], c)).alias("symbols")))
-    return F.transform(symbols, lambda t: F.struct(
-        t["span"].alias("span"), (t["letters"] == len(LOWER)).alias("word"), F.size(t["symbols"]).alias("size"),
-        departure(t["symbols"], t["letters"]).alias("departure")))
-
-
-def ordinary_score(size: Column, depart: Column, usual: float) -> Column:
-    """Standard score of the departure if the token were ordinary text."""
-    return (depart - FREEDOM - size * usual) / F.sqrt(2 * (FREEDOM + 2 * size * usual))
-
-
-def calibrate(docs: DataFrame) -> tuple[float, float]:
-    """The corpus's usual departure per symbol, and the score up to which tokens
-    count as random by the Benjamini-Hochberg rule over all of them."""
-    tokens = docs.select(F.inline(tested_tokens(F.col("text").cast("string")))).select("word", "size", "departure")
-    tokens = stored(tokens, "tokens")
-    usual = tokens.where("word").agg(F.avg((F.col("departure") - FREEDOM) / F.col("size"))).first()[0] or USUAL_DEPARTURE
-    usual = max(usual, 0.1)
-    steps = F.floor(F.greatest(ordinary_score(F.col("size"), F.col("departure"), usual), F.lit(-40.0)) * 20)
-    counts = sorted(tokens.where(~F.col("word")).groupBy(F.least(steps, F.lit(100)).alias("step")).count().collect())
-    total, seen, limit = sum(n for _, n in counts), 0, -math.inf
+    return F.transform(symbols, lambda t: F.struct(t["span"].alias("span"), against_text(t).alias("evidence")))
+
+
+def least_evidence(docs: DataFrame, pairs: Column) -> float:
+    """The evidence from which tokens count as random by the Benjamini-Hochberg
+    rule over all tokens of the corpus."""
+    tokens = docs.select(F.inline(tested_tokens(F.col("text").cast("string"), pairs)))
+    steps = F.floor(F.least("evidence", F.lit(100.0)) * 10).alias("step")
+    counts = sorted(tokens.groupBy(steps).count().collect(), reverse=True)
+    total, seen, least = sum(n for _, n in counts), 0, math.inf
     for step, n in counts:
         seen += n
-        score = (step + 1) / 20
-        if total * math.erfc(-score / math.sqrt(2)) / 2 <= FALSE_SHARE * seen:
-            limit = score
-    return usual, limit
+        if total * math.exp(-step / 10) <= FALSE_SHARE * seen:
+            least = step / 10
+    return least
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -144,11 +182,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     exclusive. ``random`` spans are left out where they overlap another kind.
     Null or empty text has none; a column named ``secrets`` is replaced.
     """
-    usual, limit = calibrate(docs)
+    pairs = pair_evidence(ordinary_pairs(docs))
+    least = least_evidence(docs, pairs)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     known = F.concat(spans(text, ASSIGN, "assign", SHORTEST_VALUE), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
-    random = F.filter(tested_tokens(text), lambda t: ~t["word"] & (t["departure"] <= MOST_BY_CHANCE)
-                      & (ordinary_score(t["size"], t["departure"], usual) <= limit))
+    random = F.filter(tested_tokens(text, pairs), lambda t: t["evidence"] >= least)
     apart = lambda t: ~F.exists("secrets.known", lambda k: (k["start"] < t["end"]) & (t["start"] < k["end"]))
     found = docs.withColumn("secrets", F.struct(known.alias("known"), F.transform(random, lambda t: t["span"]).alias("random")))
     return found.withColumn("secrets", F.sort_array(F.concat("secrets.known", F.filter("secrets.random", apart))))
