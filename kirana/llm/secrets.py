@@ -18,7 +18,6 @@ Everything runs as Spark SQL functions.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,11 +76,11 @@ def spans(text: Column, pattern: str, kind: str, shortest: int = 0) -> Column:
 
 
 def alphabet(token: Column) -> Column:
-    """The alphabet of the token's encoding; none for words of a single case and
-    for anything that is no usual encoding."""
-    has = lambda *classes: reduce(lambda a, b: a & b, (token.rlike(c) for c in classes))
-    return (F.when(has("^[0-9a-f]+$", "[0-9]", "[a-f]"), DIGITS + LOWER[:6]).when(has("^[0-9A-F]+$", "[0-9]", "[A-F]"), DIGITS + UPPER[:6])
-            .when(has("^[A-Z2-7]+$", "[2-7]"), UPPER + "234567").when(has("[0-9]", "[a-z]", "[A-Z]"), UPPER + LOWER + DIGITS))
+    """The symbols that the token's encoding uses: hexadecimal digits, or all
+    letters of the cases it has and all digits if it has any."""
+    kinds = [F.when(token.rlike(f"[{c[0]}-{c[-1]}]"), c).otherwise("") for c in (UPPER, LOWER, DIGITS)]
+    return (F.when(token.rlike("^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$"), DIGITS + LOWER[:6])
+            .when(token.rlike("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$"), DIGITS + UPPER[:6]).otherwise(F.concat(*kinds)))
 
 
 def total_of(values: Column) -> Column:
@@ -142,14 +141,15 @@ def pair_evidence(counts: np.ndarray) -> Column:
 
 
 def tested_tokens(text: Column, pairs: Column) -> Column:
-    """Every long token of a known alphabet with its place and the evidence against ordinary text: the
+    """Every long token with its place and the evidence against ordinary text: the
     logarithm of how much likelier random symbols are, 0 if they are not random."""
     plain = lambda t: F.regexp_replace(t["match"], "[+/_-]", "")
     tokens = F.transform(spans(text, TOKEN, "random"), lambda t: F.struct(t.alias("span"), plain(t).alias("plain")))
     tokens = F.transform(tokens, lambda t: F.struct(t["span"].alias("span"), t["plain"].alias("plain"), alphabet(t["plain"]).alias("letters")))
     encoding = lambda t: (F.when(t.rlike("^[0-9]+$"), 0).when(t.rlike("^[A-Za-z]+$"), 1).when(t.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 2).otherwise(3))
     places = lambda t, letters: F.transform(F.split(t, ""), lambda c: F.instr(letters, c) - 1)
-    symbols = F.transform(F.filter(tokens, lambda t: t["letters"].isNotNull()), lambda t: F.struct(
+    # Two symbols are the least that can follow each other.
+    symbols = F.transform(F.filter(tokens, lambda t: F.length(t["plain"]) > 1), lambda t: F.struct(
         t["span"].alias("span"), F.length(t["letters"]).alias("size"), (encoding(t["plain"]) * len(SYMBOLS) ** 2).alias("first"),
         places(t["plain"], t["letters"]).alias("symbols"), places(F.lower(t["plain"]), F.lit(SYMBOLS)).alias("folded")))
 
