@@ -6,7 +6,8 @@ following one of its minwise tokens, or sometimes two, chosen by the node.
 Similar sets keep meeting; others part after a few steps. Nodes with few
 documents are compared exhaustively, large ones branch again. The number of
 trees is set so that a pair at the similarity threshold is missed about once in
-ten thousand times.
+ten thousand times. Similar documents part more often the deeper they walk, so
+those that meet in large nodes walk more trees.
 
 Documents with equal sets are one vertex from the start, so a text copied a
 million times is compared once. Pairs are confirmed on the full sets. First every
@@ -29,6 +30,8 @@ from kirana.llm.frames import Batches, map_batches, stored, table
 from kirana.llm.words import NOT_BLANK, Words, mix, word_blocks
 
 TREES = 8
+#: Trees for documents in large nodes, enough for pairs that must meet at ``DEEPEST``.
+DEEP_TREES = 24
 TOKENS = 64  # minwise tokens to branch on
 BITS = 128  # one-bit minwise sketch to compare by
 #: Sketch bits in which sets at the threshold similarity of 0.8 may differ:
@@ -123,21 +126,32 @@ def alike(percent: int) -> Column:
     return (small * 100 >= large * percent) & (apart(SKETCHES) <= BITS_APART) & few_differences
 
 
+def enter(sets: DataFrame, trees: range) -> DataFrame:
+    """The first nodes that every document walks to in these trees."""
+    roots = F.explode(F.array(*[F.lit(tree).cast("long") for tree in trees]))
+    return branch(sets.withColumn("node", roots))
+
+
 def tree_nodes(sets: DataFrame) -> list[DataFrame]:
     """Walk the trees. Returns the members of all shared nodes by depth, each with
     its node's size and first document. Large nodes branch again."""
     facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES]
-    roots = F.explode(F.array(*[F.lit(tree).cast("long") for tree in range(TREES)]))
-    members = branch(sets.withColumn("node", roots))
-    levels = []
-    for _ in range(2, DEEPEST + 1):
+
+    def next_nodes(members: DataFrame) -> DataFrame:
         members = branch(members).select("node", *facts)
         sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
-        levels.append(stored(members.join(sizes, "node"), "nodes"))
+        return stored(members.join(sizes, "node"), "nodes")
+
+    levels = [next_nodes(enter(sets, range(TREES)))]
+    for depth in range(3, DEEPEST + 1):
         large = levels[-1].where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
-        members = large.select("node", *facts).join(sets.select("doc_id", "tokens"), "doc_id")
+        if depth == 3:
+            crowded = sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi")
+            levels.insert(0, next_nodes(enter(crowded, range(TREES, DEEP_TREES))))
+            large = large.union(levels[0].where(F.col("size") > SMALL_NODE))
+        levels.append(next_nodes(large.select("node", *facts).join(sets.select("doc_id", "tokens"), "doc_id")))
     return levels
 
 

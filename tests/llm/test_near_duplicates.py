@@ -57,6 +57,16 @@ def test_groups_equal_direct_comparison(spark, monkeypatch, small_node):
     assert sorted(map(tuple, got)) == brute_force(rows, 4)
 
 
+def test_pairs_inside_a_large_family(spark, monkeypatch):
+    """Texts of one template, each sharing 80 of 100 words with just one other."""
+    monkeypatch.setattr(near_duplicates, "SMALL_NODE", 4)
+    template, rows = [f"t{i}" for i in range(78)], []
+    for i in range(1600):
+        rows.append((i, " ".join([*template, f"p{i // 2}", f"q{i // 2}", *(f"x{i}y{j}" for j in range(10))])))
+    got = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=1).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id - r.doc_id % 2] == []
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(7, "a b c d e"), (7, "a b c d e"), (3, "a b c d e"), (None, "a b c d e"), (None, None)], "doc_id long, text string")
     got = near_duplicates.group_near_duplicates(docs).collect()
