@@ -166,14 +166,16 @@ def fit(texts: list[str], labels: list[str], steps: int = 250, sequences: int =
 
 def train(labelled: DataFrame) -> Field | None:
     """Fit the field on a bounded sample of ``labelled`` (text, lang); rows with a
-    null in either are skipped. None if nothing is left."""
-    usable = labelled.select(F.col("text").cast("string"), "lang").where(
+    null in either are skipped. Further columns, such as an id, tell copies of a
+    text apart, so that they are drawn one by one. None if nothing is left."""
+    draw = F.pmod(F.xxhash64(*labelled.columns, F.lit(5)), F.lit(1 << 30)).alias("draw")
+    usable = labelled.select(F.col("text").cast("string"), "lang", draw).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & (F.octet_length("text") <= LONGEST_TRAINING_TEXT))
     counts = {r["lang"]: r["count"] for r in usable.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / n))])
-    rows = usable.where(F.pmod(F.xxhash64("text", F.lit(5)), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30)).collect()
+    rows = usable.where(F.col("draw") < share[F.col("lang")] * (1 << 30)).collect()
     rows.sort(key=lambda r: (r["lang"], r["text"]))  # the same model for any partitioning
     return fit([r["text"] for r in rows], [r["lang"] for r in rows])
 
@@ -209,5 +211,5 @@ def held_out() -> F.Column:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; one in five is held out of training."""
     docs = table(spark, folder, "documents")
-    field = train(docs.where(~held_out()).select("text", "lang"))
+    field = train(docs.where(~held_out()).select("doc_id", "text", "lang"))
     return predict_language(docs.select("doc_id", "text", held_out().alias("held_out")), field).select("doc_id", "held_out", "lang_pred", "score")

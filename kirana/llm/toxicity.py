@@ -137,10 +137,11 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, prior:
 
 
 def sampled(frame: DataFrame, total: int, wanted: int) -> DataFrame:
-    """About ``wanted`` of ``total`` rows, chosen by a hash of the text alone."""
+    """About ``wanted`` of ``total`` rows, chosen by a hash of
+    id and text, so that copies of a text are drawn one by one."""
     if total <= wanted:
         return frame
-    return frame.where(F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1 << 30)) < int((1 << 30) * wanted / total))
+    return frame.where(F.pmod(F.xxhash64("doc_id", "text", F.lit(7)), F.lit(1 << 30)) < int((1 << 30) * wanted / total))
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Model | None:

@@ -59,3 +59,9 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in language.predict_language(docs, None).collect()} == {"und"}
     assert language.train(docs.selectExpr("text", "cast(null as string) lang")) is None
     assert language.predict_language(docs.limit(0), field).count() == 0
+
+
+def test_copies_are_drawn_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "fit", lambda texts, labels: len(texts))
+    copies = spark.range(20_000).selectExpr("id as doc_id", "'the same text' as text", "'en' as lang")
+    assert 300 < language.train(copies) < 500

@@ -36,3 +36,8 @@ def test_odd_rows(spark):
     assert toxicity.train(docs, labels.where("toxic = 5")) is None
     assert toxicity.score_toxicity(docs, None).agg({"score": "max"}).first()[0] == 0
     assert toxicity.score_toxicity(docs.limit(0), None).count() == 0
+
+
+def test_copies_are_drawn_one_by_one(spark):
+    copies = spark.range(20_000).selectExpr("id as doc_id", "'the same text' as text")
+    assert 800 < toxicity.sampled(copies, 20_000, 1_000).count() < 1_200
