@@ -33,7 +33,7 @@ from kirana.session import ship_package
 LENGTH = 50
 ANCHOR = 16
 #: One string in so many triggers a new phrase.
-PHRASE = 256
+PHRASE = 1024
 #: Anchors of more documents than this are compared by single strings.
 FREQUENT = 1000
 #: Text that one bucket of anchors stands for.
@@ -81,7 +81,7 @@ def phrases(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for low, _, offsets, words in blocks(batch.column(2)):
+            for low, _, offsets, words in blocks(batch.column(1)):
                 row = string_rows(offsets, length)
                 at = np.arange(len(row))
                 value = words.spans(at, at + length)
@@ -91,7 +91,7 @@ def phrases(texts: DataFrame, length: int) -> DataFrame:
                 own = row[first]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(words.spans(first, last + length - 1).view(np.int64)), pa.array((sums[last] - sums[first]).view(np.int64)),
-                     *(batch.column(i).take(pa.array(own + low)) for i in (0, 1)),
+                     *(batch.column(i).take(pa.array(own + low)) for i in (0, 2)),
                      pa.array((first - offsets[own]).astype(np.int32)), pa.array((last - first).astype(np.int32))],
                     ["hash1", "hash2", "doc_id", "twin", "at", "size"])
 
@@ -100,8 +100,8 @@ def phrases(texts: DataFrame, length: int) -> DataFrame:
 
 def new_strings(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
     """Anchored stretches of strings outside the spans that are known to repeat."""
-    twins = batch.column(1).to_numpy(zero_copy_only=False)
-    for low, high, offsets, words in blocks(batch.column(2)):
+    twins = batch.column(2).to_numpy(zero_copy_only=False)
+    for low, high, offsets, words in blocks(batch.column(1)):
         row = string_rows(offsets, length)
         if len(row):
             row[covered(batch.column(3).slice(low, high - low), twins[low:high], offsets, 0)[:len(row)]] = -1
@@ -122,7 +122,7 @@ def anchors(texts: DataFrame, length: int) -> DataFrame:
             for low, _, _, _, row, _, _, anchor in new_strings(batch, length):
                 yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), batch.column(0).take(pa.array(row + low))], ["anchor", "doc_id"])
 
-    return map_batches(texts, run, "anchor long, doc_id long")
+    return map_batches(texts, run, "anchor long, doc_id long").where("doc_id is not null")
 
 
 def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
@@ -141,7 +141,7 @@ def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
                 frequent = shared.field(1).to_numpy(zero_copy_only=False)[order[place[found].clip(0, max(len(known) - 1, 0))]] if len(found) else np.zeros(0, bool)
                 data, row, first, last = words.data.tobytes(), row[found], first[found], last[found] + length - 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor[found].view(np.int64)), *(batch.column(i).take(pa.array(row + low)) for i in (0, 1)), pa.array((first - offsets[row]).astype(np.int32)),
+                    [pa.array(anchor[found].view(np.int64)), *(batch.column(i).take(pa.array(row + low)) for i in (0, 2)), pa.array((first - offsets[row]).astype(np.int32)),
                      pa.array(frequent.astype(bool)), pa.array([data[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary())],
                     ["anchor", "doc_id", "twin", "at", "frequent", "bytes"])
 
@@ -149,7 +149,7 @@ def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
 
 
 def repeats_in_order(stretch: pa.Table, length: int) -> pa.Table:
-    """The strings that follow an equal one of an earlier document in the suffix array."""
+    """Runs of strings that each follow an equal one of an earlier document in the suffix array."""
     data = stretch["bytes"].combine_chunks()
     offsets = np.frombuffer(data.buffers()[1], np.int32)[data.offset:data.offset + len(data) + 1].astype(np.int64)
     text = np.frombuffer(data.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
@@ -165,23 +165,25 @@ def repeats_in_order(stretch: pa.Table, length: int) -> pa.Table:
     differs = reduce(np.logical_or, [key[order][1:] != key[order][:-1] for key in keys])
     opens = np.flatnonzero(np.append(True, differs))
     earliest = np.repeat(doc[order[opens]], np.diff(np.append(opens, len(order))))
-    found = np.sort(order[doc[order] > earliest])
-    own = row[start[found]]
-    inside = (start[found] - (offsets[own] - offsets[0])).astype(np.int32)
+    repeats = np.full(len(row), -1)
+    repeats[start[order]] = np.where(doc[order] > earliest, row[start[order]], -1)
+    first, last = stretches(repeats, repeats)
+    own = row[first]
+    inside = (first - (offsets[own] - offsets[0])).astype(np.int32)
     picked = stretch.select(["doc_id", "twin"]).take(pa.array(own))
-    return picked.append_column("at", pa.array(stretch["at"].to_numpy()[own] + inside, pa.int32()))
+    return picked.append_column("at", pa.array(stretch["at"].to_numpy()[own] + inside, pa.int32())).append_column("size", pa.array((last - first).astype(np.int32)))
 
 
 def repeated_strings(stretch: DataFrame, buckets: int, length: int) -> DataFrame:
-    """Where (doc_id, twin, at) strings start that an earlier document has too."""
+    """Runs (doc_id, twin, at, size) of strings that an earlier document has too."""
     ship_package(stretch.sparkSession, kirana)
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets))
-    rare = stretch.where("not frequent").groupBy(bucket).applyInArrow(lambda part: repeats_in_order(part, length), "doc_id long, twin long, at int")
+    rare = stretch.where("not frequent").groupBy(bucket).applyInArrow(lambda part: repeats_in_order(part, length), "doc_id long, twin long, at int, size int")
     inside = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("inside")
     single = stretch.where("frequent").select("doc_id", "twin", "at", "bytes", inside).select(
         "doc_id", "twin", (F.col("at") + F.col("inside")).alias("at"), F.expr(f"substring(bytes, inside + 1, {length})").alias("string"))
     first = single.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    return rare.union(single.join(first, "string").where("first < doc_id").select("doc_id", "twin", "at"))
+    return rare.union(single.join(first, "string").where("first < doc_id").select("doc_id", "twin", "at", F.lit(1)))
 
 
 def listed(spans: DataFrame, name: str) -> DataFrame:
@@ -201,19 +203,20 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < ANCHOR:
         raise ValueError(f"strings must have {ANCHOR} bytes or more")
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("twin"), "text")
+    docs = docs.drop("twin", "cuts").withColumn("twin", F.xxhash64("text"))
+    texts = docs.select("doc_id", "text", "twin")  # shuffled once for all joins below
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    parsed = phrases(texts, length)
+    parsed = phrases(texts.where("doc_id is not null"), length)
     first = parsed.groupBy("hash1", "hash2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     known = parsed.join(first, ["hash1", "hash2"]).where("first < doc_id").select("doc_id", "at", "size", "twin")
 
     new = texts.join(listed(known, "known"), "doc_id", "left")
     found = anchors(new, length)
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("first < last")
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     shared = found.join(shared.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "anchor")
     lists = shared.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "frequent")).alias("shared"))
-    stretch = shared_stretches(new.join(lists, "doc_id"), length)
-    strings = repeated_strings(stretch, 1 + size // BUCKET_BYTES, length).select("doc_id", "at", F.lit(1).alias("size"), "twin")
+    stretch = shared_stretches(new.join(lists, "doc_id", "left"), length)
+    strings = repeated_strings(stretch, 1 + size // BUCKET_BYTES, length).select("doc_id", "at", "size", "twin")
 
     def compute(batch: pa.RecordBatch) -> list:
         column = lambda name: batch.column(batch.schema.get_field_index(name))
@@ -231,7 +234,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         types = [pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary()]
         return [pa.array(values, kind) for values, kind in zip(out, types, strict=True)]
 
-    marked = docs.drop("cuts", "twin").withColumn("twin", F.xxhash64("text")).join(listed(known.union(strings), "cuts"), "doc_id", "left")
+    marked = docs.join(listed(known.union(strings), "cuts"), "doc_id", "left")
     return add_columns(marked, "n_bytes long, n_removed long, removed array<array<long>>, kept binary", compute).drop("cuts", "twin")
 
 
