@@ -6,7 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
+from kirana.operators.cleaning import numeric_columns
 from kirana.operators.quantiles import exact_quantiles
 
 
@@ -54,6 +56,32 @@ def describe_numeric(df: DataFrame, cols: list[str]) -> DataFrame:
               "p25 double, p50 double, p75 double, max double")
 
 
+def describe_columns(df: DataFrame, cols: list[str], weight: str) -> DataFrame:
+    """count, missing, and for numbers mean, sample std, min, exact quartiles and
+    max per column. ``weight`` names the column that says how many times a row counts."""
+    spark = df.sparkSession
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    numeric, w = [c for c in numeric_columns(df) if c in cols], _q(weight)
+    base = df.agg(F.sum(w).alias("rows"), *[F.sum(F.when(_q(c).isNotNull(), w)).alias(f"{c}__n") for c in cols],
+                  *[e for c in numeric for e in (F.sum(_q(c).cast("double") * w).alias(f"{c}__sum"),
+                                                 F.min(_q(c)).cast("double").alias(f"{c}__min"), F.max(_q(c)).cast("double").alias(f"{c}__max"))]).first()
+    mean = {c: base[f"{c}__sum"] / base[f"{c}__n"] for c in numeric if base[f"{c}__n"]}
+    # Squared distances from the known mean keep their digits where sums of squares would not.
+    apart = df.agg(F.lit(0), *[F.sum((_q(c) - F.lit(m)) * (_q(c) - F.lit(m)) * w).alias(c) for c, m in mean.items()]).first()
+    quartiles = exact_quantiles(df, numeric, [0.25, 0.5, 0.75], weight=weight)
+    df.unpersist()
+    rows = []
+    for c in cols:
+        n = base[f"{c}__n"] or 0
+        figures = [None] * 7
+        if c in mean:
+            std = (apart[c] / (n - 1)) ** 0.5 if n > 1 else None
+            figures = [mean[c], std, base[f"{c}__min"], *quartiles[c], base[f"{c}__max"]]
+        rows.append((c, n, (base["rows"] or 0) - n, *figures))
+    return spark.createDataFrame(rows, "column_name string, count bigint, missing bigint, mean double, std double, "
+                                       "min double, p25 double, p50 double, p75 double, max double")
+
+
 def duplicate_counts(df: DataFrame) -> DataFrame:
     """One row: rows, distinct_rows, removed, duplicated_groups. Grouping on
     all columns treats null as equal to null."""

@@ -6,161 +6,100 @@ DuckDB's ``quantile_cont`` use.
 
 Spark's built-in ``percentile`` keeps a map of every distinct value and merges
 those maps in one task per group, which does not survive a column with
-billions of distinct values. ``exact_quantiles`` instead:
-
-1. counts each distinct value in one pass over the rows (partial
-   aggregation, so a value holding a third of all rows collapses to one row
-   before the shuffle) and keeps that table for the next steps;
-2. splits each column's distinct values into B value-range buckets whose
-   edges come from a bounded ``percentile_approx`` sketch over the distinct
-   values, so buckets hold similar numbers of distinct values;
-3. sums the counts per bucket (a B-row table per column) and finds, for each
-   wanted order statistic, the bucket holding it and its rank inside it;
-4. sorts only those buckets (a window partitioned by bucket, each about 1/B
-   of the distinct values) and picks the values at the wanted ranks.
-
-Only bounded results reach the driver: B edges and B totals per column and at
-most two rows per (column, quantile).
-
-When every column has at most ``DISTINCT_LIMIT`` distinct values (checked on
-the counted table), steps 2-4 are replaced by Spark's exact ``percentile``
-over the distinct values weighted by their counts: its per-column map is then
-bounded by that limit, and it finishes in one aggregate.
+billions of distinct values. ``exact_quantiles`` sorts nothing and shuffles only
+counts. For every wanted rank it knows a range of values that holds it. Each pass
+over the rows counts the values in equal parts of all ranges and keeps the part
+with the rank, until that part holds a single value. A pass narrows a range a
+thousandfold, or to what is left of it without its outliers, so a few passes are
+enough for any number of rows.
 """
 
 from __future__ import annotations
 
 import math
+import sys
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+#: Parts that each pass cuts a range into. At most this many counts per wanted
+#: rank reach the driver.
+PARTS = 1024
 
-def _long_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """(c, v) rows: column index and its non-null, non-NaN value as double."""
-    items = [F.struct(F.lit(i).alias("c"), F.col(f"`{c}`").cast("double").alias("v"))
-             for i, c in enumerate(cols)]
-    long = df.select(F.explode(F.array(*items)).alias("_cv")).select("_cv.c", "_cv.v")
-    return long.where(F.col("v").isNotNull() & ~F.isnan("v"))
 
+def _part(v, low: float, high: float, parts: int):
+    """The part of [low, high] that a value lies in. Rounding keeps the order of
+    values, and the ends never share a part."""
+    if math.isinf(high - low):
+        v, low, high = v / 2, low / 2, high / 2
+    share = (v - F.lit(low)) / F.lit(high - low)
+    return F.least(F.floor(share * parts), F.lit(parts - 1)).cast("int")
 
-# Largest number of distinct values per column handed to Spark's exact
-# ``percentile`` (one map per column in one task, about 100 MB at this size).
-DISTINCT_LIMIT = 500_000
 
-
-def _buckets(spark) -> int:
-    try:
-        return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    except (TypeError, ValueError):
-        return 200
-
-
-def _bucket_column(edges_by_col: dict[int, list[float]], nb: int):
-    """Bucket number: column index * nb + number of edges below the value."""
-    bucket = F.lit(0)
-    for ci, edges in edges_by_col.items():
-        if edges:
-            arr = F.array(*[F.lit(float(e)) for e in edges])
-            below = F.size(F.filter(arr, lambda e: e < F.col("v")))
-        else:
-            below = F.lit(0)
-        bucket = F.when(F.col("c") == ci, F.lit(ci * nb) + below).otherwise(bucket)
-    return bucket
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
-                    buckets: int | None = None,
-                    distinct_limit: int = DISTINCT_LIMIT) -> dict[str, list[float | None]]:
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], weight: str | None = None,
+                    parts: int = PARTS) -> dict[str, list[float | None]]:
     """Exact interpolated quantiles of each column over its non-null values.
 
-    Returns ``{column: [value per prob]}``; a column without values gives
-    ``None`` for every prob. ``distinct_limit`` bounds the single-aggregate
-    path (see the module notes); larger columns use the bucketed path.
+    ``weight`` names a column that says how many times each row counts, as for
+    rows that stand for several join matches. Returns ``{column: [value per
+    prob]}``; a column without values gives ``None`` for every prob. NaN counts
+    as null, and infinite values as the largest double.
     """
-    result: dict[str, list[float | None]] = {c: [None] * len(probs) for c in cols}
     if not cols:
-        return result
-    nb = buckets or _buckets(df.sparkSession)
-    counts = (_long_values(df, cols).groupBy("c", "v").agg(F.count(F.lit(1)).alias("w"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+        return {}
+    largest = sys.float_info.max
+
+    def value(c: str):
+        v = F.col(f"`{c}`").cast("double")
+        return F.when(v.isNotNull() & ~F.isnan(v), F.greatest(F.least(v, F.lit(largest)), F.lit(-largest)))
+
+    times = F.col(f"`{weight}`").cast("long") if weight else F.lit(1).cast("long")
+    rows = df.select(*[value(c).alias(f"v{i}") for i, c in enumerate(cols)], times.alias("w")).where("w > 0").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sizes = {r["c"]: (r["n"], r["d"]) for r in counts.groupBy("c").agg(
-            F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).collect()}
-        if sizes and max(d for _, d in sizes.values()) <= distinct_limit:
-            exact = counts.groupBy("c").agg(F.percentile("v", probs, F.col("w")).alias("q")).collect()
-            for r in exact:
-                result[cols[r["c"]]] = [float(x) for x in r["q"]]
-            return result
-        inner = [(i + 1) / nb for i in range(nb - 1)]
-        aggs = [F.sum("w").alias("n")]
-        if inner:
-            aggs.append(F.percentile_approx("v", inner, 1000).alias("edges"))
-        sketch = {r["c"]: r for r in counts.groupBy("c").agg(*aggs).collect()}
-        if not sketch:
-            return result
-        edges = {ci: (sorted(set(r["edges"])) if inner and r["edges"] else []) for ci, r in sketch.items()}
-        bucketed = counts.withColumn("bucket", _bucket_column(edges, nb))
-        totals = sorted((r["bucket"], r["t"]) for r in
-                        bucketed.groupBy("bucket").agg(F.sum("w").alias("t")).collect())
-
-        # Where each bucket starts in its column's sorted order.
-        start_of: dict[int, int] = {}
-        running: dict[int, int] = {}
-        for b, t in totals:
-            ci = b // nb
-            start_of[b] = running.get(ci, 0)
-            running[ci] = start_of[b] + t
-
-        def locate(ci: int, r: int) -> tuple[int, int]:
-            for b, t in totals:
-                if b // nb == ci and start_of[b] <= r < start_of[b] + t:
-                    return b, r - start_of[b]
-            raise RuntimeError("rank outside the column")
-
-        wanted: dict[tuple[int, int], tuple[int, int]] = {}
-        for ci, row in sketch.items():
-            n = row["n"]
-            for q in probs:
-                k = q * (n - 1)
-                for r in {math.floor(k), math.ceil(k)}:
-                    wanted[(ci, r)] = locate(ci, r)
-
-        target_buckets = sorted({b for b, _ in wanted.values()})
-        order = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-        within = (bucketed.where(F.col("bucket").isin(target_buckets))
-                  .withColumn("end", F.sum("w").over(order))
-                  .withColumn("start", F.col("end") - F.col("w")))
-        cond = F.lit(False)
-        for b, local in set(wanted.values()):
-            cond = cond | ((F.col("bucket") == b) & (F.col("start") <= local) & (F.col("end") > local))
-        hits = within.where(cond).select("bucket", "start", "end", "v").collect()
+        whole = rows.agg(*[e for i in range(len(cols)) for e in (
+            F.min(f"v{i}"), F.max(f"v{i}"), F.sum(F.when(F.col(f"v{i}").isNotNull(), F.col("w"))))]).first()
+        ends = {i: whole[3 * i:3 * i + 3] for i in range(len(cols)) if whole[3 * i + 2]}
+        wanted = {(i, r) for i, (_, _, n) in ends.items() for q in probs for r in (math.floor(q * (n - 1)), math.ceil(q * (n - 1)))}
+        found = _values_at(rows, {(i, low, high): (0, {r for c, r in wanted if c == i}) for i, (low, high, _) in ends.items()}, parts)
     finally:
-        counts.unpersist()
-
-    def value_at(ci: int, r: int) -> float:
-        b, local = wanted[(ci, r)]
-        for h in hits:
-            if h["bucket"] == b and h["start"] <= local < h["end"]:
-                return h["v"]
-        raise RuntimeError("order statistic not found")
-
-    for ci, row in sketch.items():
-        n = row["n"]
-        vals = []
-        for q in probs:
-            k = q * (n - 1)
-            lo, hi = math.floor(k), math.ceil(k)
-            a, b = value_at(ci, lo), value_at(ci, hi)
-            vals.append(a if lo == hi else a + (b - a) * (k - lo))
-        result[cols[ci]] = vals
-    return result
-
-
-def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float | None]:
-    """Interpolated median of each column (mean of the two middle values)."""
-    return {c: v[0] for c, v in exact_quantiles(df, cols, [0.5]).items()}
+        rows.unpersist()
+
+    def interpolated(i: int, q: float) -> float:
+        k = q * (ends[i][2] - 1)
+        a, b = found[i, math.floor(k)], found[i, math.ceil(k)]
+        return a if a == b else a + (b - a) * (k - math.floor(k))
+
+    return {c: [interpolated(i, q) if i in ends else None for q in probs] for i, c in enumerate(cols)}
+
+
+def _values_at(rows: DataFrame, ranges: dict[tuple, tuple], parts: int) -> dict[tuple[int, int], float]:
+    """The values at the wanted ranks. ``ranges`` maps (column, lowest, highest)
+    to the number of values below that range and the ranks inside it."""
+    found: dict[tuple[int, int], float] = {}
+    while True:
+        for (i, low, high), (_, ranks) in ranges.items():
+            if low == high:
+                found.update({(i, r): low for r in ranks})
+        search = [key for key in ranges if key[1] < key[2]]
+        if not search:
+            return found
+        inside = {}
+        for number, (i, low, high) in enumerate(search):
+            v = F.col(f"v{i}")
+            one = F.struct(F.lit(number).alias("range"), _part(v, low, high, parts).alias("part"), v.alias("v"))
+            inside[i] = inside.get(i, F).when(v.between(low, high), one)
+        counts = rows.select("w", F.inline(F.array_compact(F.array(*inside.values())))).groupBy("range", "part").agg(
+            F.sum("w").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).collect()
+        narrower = {}
+        below = [ranges[key][0] for key in search]
+        for r in sorted(counts):
+            key = search[r.range]
+            ranks = {k for k in ranges[key][1] if below[r.range] <= k < below[r.range] + r.n}
+            if ranks:
+                narrower[key[0], r.low, r.high] = (below[r.range], ranks)
+            below[r.range] += r.n
+        ranges = narrower
 
 
 def approx_quantiles(df: DataFrame, cols: list[str], probs: list[float],

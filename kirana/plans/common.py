@@ -4,7 +4,7 @@ tests compare the jobs against."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,13 +49,20 @@ def with_parsed(df: DataFrame, price_name: str = "price_value", ts_name: str = "
 
 
 # Money is summed as a decimal with six places and turned into a double last,
-# so totals are exact and do not depend on the order rows are added in.
-MONEY = "decimal(38,6)"
+# so totals are exact and do not depend on the order rows are added in. Sums get
+# ten more digits than amounts, enough for ten billion of the largest.
+MONEY = "decimal(28,6)"
+
+
+def money(c: str | Column) -> Column:
+    """An amount as a decimal. One of 10^22 or more is an error in the data, and
+    null, so that it cannot stop a whole report."""
+    return (F.col(c) if isinstance(c, str) else c).try_cast(MONEY)
 
 
 def sum_or_zero(c: str):
     """Sum ignoring nulls, 0 for a group without values."""
-    return F.coalesce(F.sum(F.col(c).cast(MONEY)), F.lit(0).cast(MONEY)).cast("double")
+    return F.coalesce(F.sum(money(c)), F.lit(0).cast(MONEY)).cast("double")
 
 
 # --- DuckDB fragments for reference SQL -------------------------------------

@@ -127,6 +127,7 @@ def prepare_sales(spark: SparkSession, folder: str, output: str | None = None) -
         "customer_name_encoded", "city_encoded", "country_encoded",
         F.col("region_encoded").alias("mart_region_encoded"), "segment_encoded", "ship_mode_encoded")
     catalogue = category_summary(prepare_catalogue(spark, folder))
+    mart = mart.where("order_id != 'Unknown'")  # a missing order number matches nothing
     joined = left_enrich(lines, mart, "order_id", "order_id")
     joined = left_enrich(joined, catalogue, "category", "category_name")
     # The fences need one pass over the joined rows and the write another;

@@ -21,7 +21,7 @@ from kirana.functions.parsing import parse_price, parse_timestamp, year_month
 from kirana.operators.encoding import code_dictionary
 from kirana.operators.joins import broadcast_if_small
 from kirana.operators.ranking import rank_all, top_n_per_group
-from kirana.plans.common import MONEY, PARSED_LINES_SQL, order_lines, sum_or_zero, with_parsed
+from kirana.plans.common import PARSED_LINES_SQL, money, order_lines, sum_or_zero, with_parsed
 from kirana.sources.tables import read_table
 
 L = PARSED_LINES_SQL
@@ -403,22 +403,30 @@ FROM order_lines WHERE category IS NOT NULL GROUP BY category
 
 # --- geography ----------------------------------------------------------------
 
+def state_figures(lines: DataFrame, points: DataFrame) -> DataFrame:
+    """Per state that ``points`` knows: sales, distinct buyers, the most frequent
+    category (ties to the smallest name) and coordinates.
+
+    Lines are summed up by state, buyer and category first. All figures follow from
+    that, so no task keeps the buyers or categories of a whole state in memory.
+    """
+    points = broadcast_if_small(points)
+    parts = lines.join(points.select("state"), "state", "left_semi").groupBy("state", "cust_id", "category").agg(
+        F.sum(money("total")).alias("sales"), F.count("*").alias("lines"))
+    buyers = parts.groupBy("state", "cust_id").agg(F.sum("sales").alias("sales")).groupBy("state").agg(
+        F.coalesce(F.sum("sales").cast("double"), F.lit(0.0)).alias("total_sales"), F.count("cust_id").alias("buyers"))
+    categories = parts.where("category is not null").groupBy("state", "category").agg(F.sum("lines").alias("lines"))
+    top = categories.groupBy("state").agg(F.min(F.struct(-F.col("lines"), "category")).alias("top"))
+    return buyers.join(top, "state", "left").join(points, "state").select(
+        "state", "total_sales", "buyers", F.col("top.category").alias("top_category"), "lat", "lon")
+
+
 def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per known state: sales, distinct buyers, the most frequent product
     group (ties to the smallest name) with its code, and map coordinates."""
     lines = order_lines(spark, folder)
-    points = broadcast_if_small(read_table(spark, folder, "state_points"))
-    known = lines.join(points.select("state"), "state", "left_semi")
-    # One aggregate, one scan of the lines. The exact distinct count is
-    # planned as a (state, customer) pre-aggregation, so a customer with
-    # millions of lines collapses map-side; ``mode`` keeps one count per
-    # category within each state and breaks ties toward the smallest name.
-    totals = known.groupBy("state").agg(
-        sum_or_zero("total").alias("total_sales"),
-        F.count_distinct("cust_id").alias("buyers"),
-        F.mode("category", deterministic=True).alias("top_category"))
     codes = code_dictionary(lines, "category", value_name="top_category", code_name="_code")
-    return (totals.join(points, "state").join(codes, "top_category", "left")
+    return (state_figures(lines, read_table(spark, folder, "state_points")).join(codes, "top_category", "left")
             .select("state", "total_sales", "buyers", "top_category",
                     F.coalesce("_code", F.lit(-1)).cast("int").alias("top_category_code"),
                     "lat", "lon"))
@@ -479,9 +487,9 @@ def cleaned_sales_reports(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = with_parsed(order_lines(spark, folder)).where(
         "price_value is not null and qty_ordered is not null and order_ts is not null")
-    money = F.sum((F.col("price_value") * F.col("qty_ordered")).cast(MONEY))
+    sales = F.sum(money(F.col("price_value") * F.col("qty_ordered")))
     groups = lines.groupBy("region", "category", year_month("order_ts").alias("year_month")).agg(
-        F.count("*").alias("lines"), money.alias("sales"), F.sum(F.col("price_value").cast(MONEY)).alias("prices"))
+        F.count("*").alias("lines"), sales.alias("sales"), F.sum(money("price_value")).alias("prices"))
     month = F.substring("year_month", 6, 2).cast("int").cast("string")
     every = F.lit("all")
     views = {"region": (F.col("region"), every), "category": (F.col("category"), every), "month": (month, every),
@@ -522,8 +530,8 @@ def product_performance(spark: SparkSession, folder: str) -> DataFrame:
     listings = read_table(spark, folder, "products").where("product_id is not null").groupBy("product_id").agg(
         *[F.max(c).alias(c) for c in facts])
     sold = order_lines(spark, folder).dropDuplicates().groupBy("sku").agg(
-        F.count("*").alias("lines"), F.sum(F.col("qty_ordered").cast(MONEY)).alias("units"),
-        F.sum(F.col("total").cast(MONEY)).alias("total_sales"))
+        F.count("*").alias("lines"), F.sum(money("qty_ordered")).alias("units"),
+        F.sum(money("total")).alias("total_sales"))
     both = listings.join(sold, F.col("product_id") == F.col("sku"), "full").drop("sku")
     unlisted = spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in both.schema])
     products = both.union(unlisted).groupBy("product_id").agg(

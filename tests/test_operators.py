@@ -60,20 +60,29 @@ def test_exact_quantiles_match_numpy(spark):
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.95, 1.0]
     want = np.quantile([v for v in values if v is not None], probs)
-    for limit in (0, 10_000):  # the bucketed path, then the single-aggregate path
-        got = exact_quantiles(df, ["x"], probs, buckets=5, distinct_limit=limit)["x"]
+    for parts in (2, 1024):
+        got = exact_quantiles(df, ["x"], probs, parts=parts)["x"]
         assert np.allclose(got, want, rtol=1e-12)
 
 
 def test_exact_quantiles_small_and_empty(spark):
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (4.0, None), (None, None)],
                                "a double, b double")
-    for limit in (0, 10):
-        q = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], distinct_limit=limit)
+    for parts in (2, 10):
+        q = exact_quantiles(df, ["a", "b"], [0.25, 0.5, 0.75], parts=parts)
         assert q["a"] == [1.75, 2.5, 3.25]
         assert q["b"] == [None, None, None]
 
 
+def test_weighted_quantiles_equal_repeated_rows(spark):
+    draw = np.random.default_rng(3)
+    values, times = draw.choice([*draw.normal(size=40), 1e300, -1e-300, 7.0, 0.0], 200), draw.integers(0, 6, 200)
+    times[3] = 400  # one row with most of the weight
+    df = spark.createDataFrame([(float(v), int(w)) for v, w in zip(values, times)] + [(None, 50), (float("nan"), 9)], "x double, w int")
+    probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.999, 1.0]
+    assert np.allclose(exact_quantiles(df, ["x"], probs, weight="w")["x"], np.quantile(np.repeat(values, times), probs), rtol=1e-12)
+
+
 def test_approx_quantiles_rank_bound(spark):
     df = spark.range(10000).select((F.col("id") * 3 % 10007).cast("double").alias("x"))
     got = approx_quantiles(df, ["x"], [0.5], 1000)["x"][0]

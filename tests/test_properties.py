@@ -1,5 +1,5 @@
-"""Property test: exact quantiles on either code path equal NumPy's linear
-interpolation, for columns with repeats, nulls and constant values."""
+"""Property test: exact quantiles equal NumPy's linear interpolation,
+however finely a pass cuts the values, for columns with repeats, nulls and constant values."""
 
 import numpy as np
 from hypothesis import HealthCheck, given, settings
@@ -12,11 +12,11 @@ values = st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float),
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(values, st.sampled_from([0, 1_000_000]), st.integers(1, 6))
-def test_exact_quantiles_match_numpy(spark, xs, limit, buckets):
+@given(values, st.sampled_from([2, 3, 7, 1024]))
+def test_exact_quantiles_match_numpy(spark, xs, parts):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     probs = [0.0, 0.25, 0.5, 0.95, 1.0]
-    got = exact_quantiles(df, ["x"], probs, buckets=buckets, distinct_limit=limit)["x"]
+    got = exact_quantiles(df, ["x"], probs, parts=parts)["x"]
     present = [x for x in xs if x is not None]
     if not present:
         assert got == [None] * len(probs)
