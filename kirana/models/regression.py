@@ -8,15 +8,19 @@ predictions never leave the executors.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from kirana.session import shared_dir
+from kirana.session import fresh_path, shared_dir
 
 FEATURES_COL = "_features"
 PREDICTION_COL = "prediction"
@@ -75,10 +79,10 @@ def fit_and_score(spark: SparkSession, rows: DataFrame, features: list[str], lab
                   estimator, split_col: str = "is_test") -> FittedRegression:
     """Fit on rows with ``split_col`` false and score rows with it true.
 
-    The assembled rows are persisted (memory, spilling to disk) because the
-    iterative fits read them many times; a lost executor's blocks are rebuilt
+    The assembled rows are persisted (memory, spilling to disk) while the
+    iterative fit reads them many times; a lost executor's blocks are rebuilt
     from lineage. Tree fits checkpoint their intermediate state to the shared
-    checkpoint folder.
+    checkpoint folder, where the scored rows are written as well.
     """
     shared_dir(spark)
     data = assemble(rows, features).persist(StorageLevel.MEMORY_AND_DISK)
@@ -86,8 +90,36 @@ def fit_and_score(spark: SparkSession, rows: DataFrame, features: list[str], lab
     test = data.where(F.col(split_col))
     model = estimator.fit(train)
     n_train = train.count()
-    scored = model.transform(test).drop(FEATURES_COL)
-    return FittedRegression(model, features, label, n_train, scored)
+    path = fresh_path(spark, "scored")
+    model.transform(test).drop(FEATURES_COL).write.parquet(path)
+    data.unpersist()
+    return FittedRegression(model, features, label, n_train, spark.read.parquet(path))
+
+
+def fit_side_by_side(fits: dict[str, Callable[[], object]]) -> dict[str, object]:
+    """Run several fits at once, so that the tasks of one fill the gaps of the others."""
+    with ThreadPoolExecutor(len(fits)) as pool:
+        return dict(zip(fits, pool.map(lambda fit: fit(), fits.values()), strict=True))
+
+
+def save_model(spark: SparkSession, model: PipelineModel, folder: str) -> str:
+    """Save a model as the newest version under ``folder``; earlier ones stay.
+    It gets its final name once it is complete, so readers never see half of it."""
+    name = f"{time.time_ns():020d}"
+    model.save(f"{folder}/_{name}")
+    jvm = spark.sparkContext._jvm
+    paths = [jvm.org.apache.hadoop.fs.Path(f"{folder}/{prefix}{name}") for prefix in ("_", "")]
+    if not paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(*paths):
+        raise OSError(f"cannot name the saved model {paths[1].toString()}")
+    return paths[1].toString()
+
+
+def load_newest_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The model that was saved last under ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    listed = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    names = [status.getPath().getName() for status in listed]
+    return PipelineModel.load(f"{folder}/{max(name for name in names if name.isdigit())}")
 
 
 def regression_metrics(scored: DataFrame, label: str, n_features: int, n_train: int,

@@ -1,16 +1,26 @@
-"""Standardization and k-means segmentation on MLlib."""
+"""Standardization and k-means segmentation.
+
+Centres start from a bounded sample and are then settled on all rows. Any number
+of segmentations advance together: one pass over the rows assigns them under every
+open k, and each task returns a count and a sum per centre, nothing per row.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+import warnings
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from kirana.session import shared_dir
+import kirana
+from kirana.session import fresh_path, ship_package
 
-VECTOR_COL = "_z"
+#: Rows that the starting centres are taken from.
+SAMPLE_ROWS = 5000
 
 
 def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> tuple[DataFrame, dict]:
@@ -29,20 +39,7 @@ def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> tuple[Dat
     return df.withColumns(out), params
 
 
-def vectors(df: DataFrame, cols: list[str], prefix: str = "z_") -> DataFrame:
-    """Add the vector of standardized columns k-means reads."""
-    return VectorAssembler(inputCols=[prefix + c for c in cols], outputCol=VECTOR_COL).transform(df)
-
-
-def fit_kmeans(data: DataFrame, k: int, seed: int = 42, max_iter: int = 300):
-    """Lloyd iterations from a k-means|| start, run until no centre moves
-    (tolerance 0) or ``max_iter``."""
-    km = KMeans(featuresCol=VECTOR_COL, predictionCol="_raw_cluster", k=k, seed=seed,
-                maxIter=max_iter, tol=0.0, initMode="k-means||")
-    return km.fit(data)
-
-
-def nearest(zcols: list[str], centers: list[list[float]]):
+def nearest(zcols: list[str], centers: list[list[float]]) -> Column:
     """Index of the nearest centre (squared Euclidean); ties go to the lower
     index. A plain column expression, evaluated in generated code."""
     dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, centre)) for centre in centers]
@@ -50,63 +47,123 @@ def nearest(zcols: list[str], centers: list[list[float]]):
     return (F.array_position(arr, F.array_min(arr)) - 1).cast("int")
 
 
-def lloyd_refine(data: DataFrame, zcols: list[str], centers: list[list[float]],
-                 max_rounds: int = 100, eps: float = 1e-12) -> list[list[float]]:
-    """Lloyd steps from ``centers`` until no centre moves by more than
-    ``eps``: then every row is nearest its own centre and every centre is the
-    mean of its rows. Each step is one aggregate over the persisted rows; only
-    k centres come back to the driver. An emptied cluster keeps its centre."""
-    for _ in range(max_rounds):
-        stats = (data.withColumn("_k", nearest(zcols, centers)).groupBy("_k")
-                 .agg(*[F.avg(c).alias(c) for c in zcols]).collect())
-        means = {r["_k"]: [r[c] for c in zcols] for r in stats}
-        moved = [means.get(k, centers[k]) for k in range(len(centers))]
-        shift = max(abs(a - b) for new, old in zip(moved, centers) for a, b in zip(new, old))
-        centers = moved
-        if shift <= eps:
+def distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances, added up column by column as ``nearest`` does."""
+    return sum((points[:, None, i] - centers[None, :, i]) ** 2 for i in range(points.shape[1]))
+
+
+def starting_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` centres spread over a sample, each drawn with a chance that grows with
+    its squared distance from those before, then improved on the sample."""
+    draw = np.random.default_rng(seed)
+    centers = sample[draw.integers(len(sample), size=1)]
+    while len(centers) < k:
+        away = distances(sample, centers).min(axis=1)
+        drawn = draw.choice(len(sample), size=8, p=away / away.sum() if away.any() else None)
+        left = [np.minimum(away, distances(sample, sample[i:i + 1])[:, 0]).sum() for i in drawn]
+        centers = np.vstack([centers, sample[drawn[int(np.argmin(left))]]])
+    for _ in range(50):
+        own = distances(sample, centers).argmin(axis=1)
+        moved = np.array([sample[own == i].mean(axis=0) if (own == i).any() else centers[i] for i in range(k)])
+        if (moved == centers).all():
             break
+        centers = moved
     return centers
 
 
+def advance(data: DataFrame, zcols: list[str], centers: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
+    """One pass over the rows: for each k the moved centres, and the sum of squared
+    distances to the given ones. A centre without rows moves to the row that is
+    furthest from its own."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        count = {k: np.zeros(k) for k in centers}
+        total = {k: np.zeros_like(c) for k, c in centers.items()}
+        errors = dict.fromkeys(centers, 0.0)
+        furthest = {k: (-1.0, c[0]) for k, c in centers.items()}
+        for batch in batches:
+            points = np.column_stack([column.to_numpy() for column in batch.columns])
+            for k, given in centers.items():
+                away = distances(points, given)
+                own, away = away.argmin(axis=1), away.min(axis=1)
+                count[k] += np.bincount(own, minlength=k)
+                total[k] += np.column_stack([np.bincount(own, points[:, i], minlength=k) for i in range(points.shape[1])])
+                errors[k] += away.sum()
+                if len(away) and away.max() > furthest[k][0]:
+                    furthest[k] = (away.max(), points[away.argmax()])
+        for k in centers:
+            yield pa.RecordBatch.from_arrays(
+                [pa.repeat(k, k), pa.array(range(k), pa.int64()), pa.array(count[k]), pa.array(total[k].tolist(), pa.list_(pa.float64())),
+                 pa.array([errors[k]] + [0.0] * (k - 1)), pa.repeat(float(furthest[k][0]), k), pa.array([furthest[k][1].tolist()] * k, pa.list_(pa.float64()))],
+                ["k", "cluster", "n", "total", "error", "away", "point"])
+
+    ship_package(data.sparkSession, kirana)
+    parts = data.select(*zcols).mapInArrow(run, "k long, cluster long, n double, total array<double>, error double, away double, point array<double>")
+    sums = [F.sum(F.get("total", F.lit(i))).alias(f"s{i}") for i in range(len(zcols))]
+    rows = parts.groupBy("k", "cluster").agg(F.sum("n").alias("n"), F.sum("error").alias("error"), F.max(F.struct("away", "point")).alias("far"), *sums).collect()
+    out = {}
+    for k, given in centers.items():
+        own = sorted((r for r in rows if r.k == k), key=lambda r: r.cluster)
+        moved = np.array([np.array(r[5:]) / r.n if r.n else given[r.cluster] for r in own])
+        empty = [r for r in own if not r.n and r.far.away > 0]
+        if empty:  # one at a time, as the next pass finds another row for the next centre
+            moved[empty[0].cluster] = empty[0].far.point
+        out[k] = moved, sum(r.error for r in own)
+    return out
+
+
+def settle(data: DataFrame, zcols: list[str], ks: list[int], seed: int = 42,
+           max_rounds: int = 300) -> dict[int, tuple[np.ndarray, float]]:
+    """{k: (centres, within-cluster sum of squares)} of complete, standardized rows.
+
+    Rounds go on until no centre moves: every row is nearest its own centre, and
+    every centre is the mean of its rows. Each k leaves the rounds once it has
+    settled; one that has not after ``max_rounds`` is returned with a warning.
+    """
+    order = F.xxhash64(F.lit(seed), *zcols)
+    sample = data.select(*zcols).orderBy(order, *zcols).limit(SAMPLE_ROWS).toPandas().to_numpy(dtype=float)
+    if not len(sample):
+        return {k: (np.zeros((0, len(zcols))), 0.0) for k in ks}
+    moving, done = {k: starting_centers(sample, k, seed) for k in ks}, {}
+    for _ in range(max_rounds):
+        for k, (moved, error) in advance(data, zcols, moving).items():
+            still = np.abs(moved - moving[k]).max() <= 1e-12
+            moving[k] = moved
+            if still:
+                done[k] = moving.pop(k), error
+        if not moving:
+            return done
+    for k, (_, error) in advance(data, zcols, moving).items():
+        warnings.warn(f"{k} clusters have not settled after {max_rounds} rounds", stacklevel=2)
+        done[k] = moving[k], error
+    return done
+
+
 def segment(df: DataFrame, cols: list[str], k: int = 4, seed: int = 42,
-            max_iter: int = 300) -> tuple[DataFrame, list[list[float]]]:
+            max_rounds: int = 300) -> tuple[DataFrame, list[list[float]]]:
     """Standardize ``cols``, cluster, and label every row with ``cluster``
     numbered by ascending standardized centroid (compared coordinate by
-    coordinate). MLlib's k-means gives the starting centres; exact Lloyd
-    steps then settle them. Returns the labelled rows (unscaled features
-    kept) and the ordered centroids."""
-    shared_dir(df.sparkSession)
-    z, _ = standardize(df, cols)
-    zcols = ["z_" + c for c in cols]
-    data = vectors(z, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_kmeans(data, k, seed, max_iter)
-    start = [list(map(float, c)) for c in model.clusterCenters()]
-    centers = sorted(lloyd_refine(data, zcols, start))
-    labelled = data.withColumn("cluster", nearest(zcols, centers)).drop(VECTOR_COL)
-    return labelled, centers
+    coordinate). Returns the labelled rows (unscaled features kept), written to
+    the shared folder, and the ordered centroids."""
+    spark, zcols = df.sparkSession, ["z_" + c for c in cols]
+    data = standardize(df, cols)[0].persist(StorageLevel.MEMORY_AND_DISK)
+    centers = sorted(settle(data, zcols, [k], seed, max_rounds)[k][0].tolist())
+    cluster = nearest(zcols, centers) if centers else F.lit(None).cast("int")
+    path = fresh_path(spark, "segments")
+    data.withColumn("cluster", cluster).write.parquet(path)
+    data.unpersist()
+    return spark.read.parquet(path), centers
 
 
 def elbow(spark: SparkSession, df: DataFrame, cols: list[str], ks: list[int], seed: int = 42,
-          max_iter: int = 300) -> DataFrame:
-    """(k, wcss) for each k. k = 1 is the closed form: with standardized
-    columns the total squared distance to the mean is n per non-constant
-    column. Other k start from MLlib's k-means and are settled by Lloyd
-    steps; wcss is then summed over the rows in one aggregate."""
-    shared_dir(spark)
+          max_rounds: int = 300) -> DataFrame:
+    """(k, wcss) for each k, all settled together. k = 1 is the closed form: with
+    standardized columns the total squared distance to the mean is n per
+    non-constant column."""
     z, params = standardize(df, cols)
-    zcols = ["z_" + c for c in cols]
-    data = vectors(z, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
-    rows = []
-    for k in ks:
-        if k == 1:
-            varying = sum(1 for m, s in params.values() if m is not None and s)
-            rows.append((1, float(n * varying)))
-            continue
-        model = fit_kmeans(data, k, seed, max_iter)
-        centers = lloyd_refine(data, zcols, [list(map(float, c)) for c in model.clusterCenters()])
-        dists = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, centre)) for centre in centers]
-        wcss = data.agg(F.sum(F.array_min(F.array(*dists)))).first()[0]
-        rows.append((k, float(wcss)))
+    data = z.select(*["z_" + c for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    varying = sum(1 for m, s in params.values() if m is not None and s)
+    found = settle(data, data.columns, [k for k in ks if k > 1], seed, max_rounds)
+    rows = [(k, float(data.count() * varying) if k == 1 else found[k][1]) for k in ks]
     data.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")

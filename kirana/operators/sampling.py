@@ -47,4 +47,4 @@ def sample_rows(df: DataFrame, n: int = 500, seed: int = 42, cols: list[str] | N
     winners = drawn.groupBy("_h").agg(F.count("*").cast("int").alias("_n"))
     fetched = hashed.join(F.broadcast(winners), "_h").groupBy("_h", "_n")
     row = fetched.agg(F.min(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("_row"))
-    return row.select(F.explode(F.sequence(F.lit(1), "_n")), "_row.*").drop("col")
+    return row.select(F.explode(F.array_repeat("_row", F.col("_n"))).alias("_row")).select("_row.*")

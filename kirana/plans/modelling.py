@@ -13,22 +13,27 @@ so it does not depend on partitioning or reruns.
 
 from __future__ import annotations
 
+from functools import partial
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from kirana.functions.parsing import parse_price
-from kirana.models.regression import (PREDICTION_COL, FittedRegression, assemble, boosting_estimator,
-                                      coefficient_rows, feature_importances, fit_and_score,
-                                      forest_estimator, linear_estimator, regression_metrics)
+from kirana.models.regression import (FEATURES_COL, PREDICTION_COL, FittedRegression, assemble, boosting_estimator,
+                                      coefficient_rows, feature_importances, fit_and_score, fit_side_by_side,
+                                      forest_estimator, linear_estimator, regression_metrics, save_model)
 from kirana.models.segmentation import elbow, segment, standardize
 from kirana.operators.cleaning import cap_iqr, impute_mean, impute_median
-from kirana.operators.distributions import histogram, kernel_density
+from kirana.operators.distributions import group_densities, histogram
 from kirana.operators.encoding import label_encode
 from kirana.operators.profiling import correlation_long
 from kirana.operators.sampling import fold_column, sample_rows, split_flag
 from kirana.plans.cleaning import raw_union
 from kirana.plans.common import ORDER_LINES_SCHEMA, order_lines, sum_or_zero
+from kirana.session import fresh_path, shared_dir
 
 SEED = 42
 LINE_COLUMNS = [c for c, _ in ORDER_LINES_SCHEMA]
@@ -44,9 +49,8 @@ def clear_fitted() -> None:
     """Forget every fitted model and label table of this process, releasing
     their persisted inputs; the next job fits again."""
     for value in _FITTED.values():
-        frame = getattr(value, "test_scored", value)
-        if hasattr(frame, "unpersist"):
-            frame.unpersist()
+        if isinstance(value, DataFrame):
+            value.unpersist()
     _FITTED.clear()
 
 
@@ -158,6 +162,11 @@ def _test_residuals(f: FittedRegression) -> DataFrame:
                                 (F.col(f.label) - F.col(PREDICTION_COL)).alias("residual"))
 
 
+def density_curve(df: DataFrame, col: str) -> DataFrame:
+    """(point, x, density) of one column on 200 grid points; null density if it is constant."""
+    return group_densities(df.withColumn("_all", F.lit(0)), [col], "_all").select("point", "x", "density")
+
+
 def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """30-bin histogram of the linear demand model's test residuals."""
     return histogram(_test_residuals(linear_demand_model(spark, folder)), "residual", 30)
@@ -165,7 +174,7 @@ def residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def residual_density(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian density of the linear demand model's test residuals."""
-    return kernel_density(_test_residuals(linear_demand_model(spark, folder)), "residual", 200)
+    return density_curve(_test_residuals(linear_demand_model(spark, folder)), "residual")
 
 
 def predicted_vs_actual(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
@@ -223,7 +232,7 @@ def forest_residual_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_residual_density(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian density of the demand forest's test residuals."""
-    return kernel_density(forest_demand_model(spark, folder).residuals(), "residual", 200)
+    return density_curve(forest_demand_model(spark, folder).residuals(), "residual")
 
 
 def forest_predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,20 +242,23 @@ def forest_predicted_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_cross_validation(spark: SparkSession, folder: str, folds: int = 5) -> DataFrame:
     """R² of a forest fitted on four folds and scored on the fifth, per fold,
-    then fold 0 with the mean and population deviation of the five."""
+    then fold 0 with the mean and population deviation of the five. All folds are
+    fitted at once from one prepared copy of the rows."""
     rows = model_rows(spark, folder).where(F.col("qty_ordered").isNotNull())
     rows = impute_median(rows, DEMAND_FEATURES, to_double=["category_encoded", "region_encoded"])
     rows = fold_column(rows, folds, SEED, LINE_COLUMNS)
     data = assemble(rows, DEMAND_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
-    results = []
-    for k in range(1, folds + 1):
+
+    def score(k: int) -> tuple:
         model = forest_estimator("qty_ordered", seed=SEED).fit(data.where(F.col("fold") != k))
         scored = model.transform(data.where(F.col("fold") == k))
         err = F.col("qty_ordered") - F.col(PREDICTION_COL)
         st = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(err * err).alias("sse"),
                         F.var_pop("qty_ordered").alias("v")).first()
         sst = (st["v"] or 0.0) * st["n"]
-        results.append((k, (1.0 - st["sse"] / sst) if sst > 0 else None, None, int(st["n"])))
+        return k, (1.0 - st["sse"] / sst) if sst > 0 else None, None, int(st["n"])
+
+    results = list(fit_side_by_side({k: partial(score, k) for k in range(1, folds + 1)}).values())
     data.unpersist()
     scores = [r[1] for r in results if r[1] is not None]
     mean = sum(scores) / len(scores) if scores else None
@@ -255,6 +267,48 @@ def forest_cross_validation(spark: SparkSession, folder: str, folds: int = 5) ->
     return spark.createDataFrame(results, "fold int, r2 double, sd double, n_rows bigint")
 
 
+def choose_demand_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fit the three demand models on one split, compare their errors and save the best.
+
+    Price and quantity are clamped to their interquartile fences as in the prepared
+    table; unlabelled rows are dropped. The model with the smallest error on the test
+    rows is saved under ``output`` (``demand_models_path`` by default), from where
+    ``load_newest_model`` gets it for scoring; it reads the plain feature columns.
+    """
+    shared_dir(spark)
+    rows = cap_iqr(model_rows(spark, folder).where("qty_ordered is not null"), ["price", "qty_ordered"])
+    rows = impute_median(rows, ["price", "discount_amount"]).select("is_test", "qty_ordered", *DEMAND_FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
+    train = rows.where("not is_test")
+    candidates = {"linear_basic": (["price", "discount_amount"], linear_estimator("qty_ordered")),
+                  "linear": (DEMAND_FEATURES, linear_estimator("qty_ordered")),
+                  "forest": (DEMAND_FEATURES, forest_estimator("qty_ordered", seed=SEED))}
+
+    def fit(features: list[str], estimator) -> PipelineModel:
+        return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol=FEATURES_COL), estimator]).fit(train)
+
+    models = fit_side_by_side({name: partial(fit, *parts) for name, parts in candidates.items()})
+    scored = rows
+    for name, model in models.items():
+        scored = model.transform(scored).drop(FEATURES_COL).withColumnRenamed(PREDICTION_COL, name)
+    error = {name: F.col("qty_ordered") - F.col(name) for name in models}
+    sums = scored.groupBy("is_test").agg(
+        F.count("*").alias("n"), F.var_pop("qty_ordered").alias("spread"),
+        *[F.avg(e * e).alias(f"{name}_mse") for name, e in error.items()], *[F.avg(F.abs(e)).alias(f"{name}_mae") for name, e in error.items()]).collect()
+    rows.unpersist()
+    test, training = ({k: v for r in sums if r.is_test == side for k, v in r.asDict().items()} for side in (True, False))
+    root = lambda mse: None if mse is None else mse ** 0.5
+    ranked = sorted(models, key=lambda name: (test.get(f"{name}_mse") or 0.0, name))
+    save_model(spark, models[ranked[0]], output or demand_models_path(spark))
+    table = [(name, place, root(test.get(f"{name}_mse")), test.get(f"{name}_mae"), 1 - test[f"{name}_mse"] / test["spread"] if test.get("spread") else None,
+              root(training[f"{name}_mse"]), test.get("n", 0)) for place, name in enumerate(ranked, 1)]
+    return spark.createDataFrame(table, "model string, rank int, rmse double, mae double, r2 double, rmse_train double, n_test bigint")
+
+
+def demand_models_path(spark: SparkSession) -> str:
+    """Where chosen demand models are kept, under the shared folder."""
+    return f"{shared_dir(spark)}/models/demand"
+
+
 def boosted_revenue_model(spark: SparkSession, folder: str) -> FittedRegression:
     """Boosted trees for line total from age, quantity, discount, price and
     category code. Price, quantity and total are clamped to their interquartile
@@ -344,6 +398,18 @@ def elbow_curve(spark: SparkSession, folder: str) -> DataFrame:
     return elbow(spark, segment_rows(spark, folder), SEGMENT_FEATURES, list(range(1, 11)), SEED, 300)
 
 
+def cluster_feature_densities(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A smoothed density of every feature in each cluster, for the pair plot.
+
+    The plot's scatter panels read all labelled rows, which are written to
+    ``output``, a new folder by default.
+    """
+    labelled = kmeans_labels(spark, folder)
+    labelled.select("item_id", *SEGMENT_FEATURES, "cluster").write.parquet(output or fresh_path(spark, "cluster-points"))
+    return group_densities(labelled, SEGMENT_FEATURES, "cluster").select(
+        F.col("column_name").alias("feature"), F.col("group").cast("int").alias("cluster"), "point", "x", "density")
+
+
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Size and unscaled feature means per cluster."""
     lab = kmeans_labels(spark, folder)

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import types as T
 
 from kirana.functions.parsing import parse_price, parse_timestamp
@@ -52,3 +53,23 @@ def test_each_boosted_tree_moves_a_tenth_of_the_residual(spark):
     # Later trees fit twice the residual, so half the learning rate is the right weight.
     weights = boosting_estimator("y", trees=3, depth=1).fit(data).treeWeights
     assert weights[0] == 1.0 and all(abs(w - 0.05) < 1e-12 for w in weights[1:])
+
+
+def test_quarantine_keeps_lines_byte_for_byte(spark, tmp_path):
+    # Deliberately corrupted lines, made up for the test.
+    bad = ['x1, "a ""b""" ,2.50', '"7 ",plain,1', '8,"late, but ok",1e2x', "9\u00e9,é,0x1p3", "5,a,b,c", "6,a"]
+    good = ["1,NA,2.50", '"2"," kept ",+3.0e0']
+    for name, lines in (("one", bad[:3] + good[:1]), ("two", bad[3:] + good[1:])):
+        (tmp_path / f"{name}.csv").write_text("\n".join(["id,name,amount", *lines, ""]), encoding="utf-8")
+    schema = T.StructType.fromDDL("id long, name string, amount double")
+    got = ingest_csv(spark, str(tmp_path), schema)
+    assert sorted(r.raw_line for r in got.quarantine.collect()) == sorted(bad)
+    assert sorted(map(tuple, got.rows.collect())) == [(1, None, 2.5), (2, " kept ", 3.0)]
+    (tmp_path / "three.csv").write_text("name,id,amount\na,1,2\n")
+    with pytest.raises(ValueError, match="three.csv"):
+        ingest_csv(spark, str(tmp_path), schema)
+
+
+def test_sample_keeps_every_column_name(spark):
+    df = spark.createDataFrame([(i, i) for i in range(20)], "col int, _n2 int")
+    assert sample_rows(df, 5).columns == ["col", "_n2"]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kirana.models.regression import load_newest_model
 from kirana.plans import modelling
 from tests.conftest import data_root
 
@@ -46,6 +47,39 @@ def test_linear_demand_close_to_full_fit(spark, folder):
             "intercept"} <= set(m)
 
 
+@pytest.mark.parametrize("name,fill", [("linear_demand_basic", "median"), ("linear_demand_zero_fill", 0)])
+def test_linear_variants_equal_least_squares(spark, folder, name, fill):
+    m = _metrics(getattr(modelling, name)(spark, folder))
+    features = ["price", "discount_amount"] if fill == "median" else modelling.DEMAND_FEATURES
+    rows = modelling.model_rows(spark, folder).select("is_test", "qty_ordered", *features).toPandas()
+    test, rows = rows.is_test, rows.drop(columns="is_test").astype(float)
+    if fill == "median":
+        rows = rows.fillna(rows.median())
+    else:
+        labelled = rows.qty_ordered.notna()
+        test, rows = test[labelled], rows[labelled].fillna(0)
+    a = np.column_stack([np.ones(len(rows)), rows[features]])
+    coef, *_ = np.linalg.lstsq(a[~test], rows.qty_ordered[~test], rcond=None)
+    assert math.isclose(m["mse"], ((rows.qty_ordered - a @ coef)[test] ** 2).mean(), rel_tol=1e-6)
+    assert (m["n_test"], m["n_train"]) == (test.sum(), (~test).sum())
+
+
+def test_residual_density_encloses_one(spark, folder):
+    curve = sorted(modelling.residual_density(spark, folder).collect())
+    assert [r.point for r in curve] == list(range(200))
+    assert 0.9 < np.trapezoid([r.density for r in curve], [r.x for r in curve]) <= 1.0
+
+
+def test_folds_cover_all_rows(spark, folder):
+    mean, *folds = sorted(modelling.forest_cross_validation(spark, folder).collect())
+    scores = [r.r2 for r in folds]
+    assert [r.fold for r in folds] == [1, 2, 3, 4, 5] and max(scores) > 0
+    assert math.isclose(mean.r2, np.mean(scores)) and math.isclose(mean.sd, np.std(scores))
+    eligible = modelling.model_rows(spark, folder).where("qty_ordered is not null").count()
+    assert mean.n_rows == sum(r.n_rows for r in folds) == eligible
+    assert max(r.n_rows for r in folds) < 1.1 * eligible / 5
+
+
 def test_residual_tables_share_the_fit(spark, folder):
     m = _metrics(modelling.linear_demand(spark, folder))
     hist = modelling.residual_histogram(spark, folder).collect()
@@ -69,13 +103,49 @@ def test_kmeans_laws(spark, folder):
     eligible = modelling.segment_rows(spark, folder).count()
     prof = modelling.cluster_profile(spark, folder).collect()
     assert sum(r.size for r in prof) == eligible == labelled.count()
-    z = modelling.standardize_features(spark, folder).toPandas()
-    lab = labelled.select("item_id", "status", "cluster").toPandas()
-    assert len(z) == len(lab)
+    # Every row is nearest its own centroid, and every centroid the mean of its rows.
+    rows = labelled.toPandas()
+    z = rows[modelling.SEGMENT_FEATURES].astype(float)
+    z = ((z - z.mean()) / z.std(ddof=0)).to_numpy()
+    means = np.array([z[rows.cluster == k].mean(axis=0) for k in range(4)])
+    away = ((z[:, None] - means) ** 2).sum(axis=2)
+    assert (away[np.arange(len(z)), rows.cluster] <= away.min(axis=1) + 1e-6).all()
+    assert means.tolist() == sorted(means.tolist())
     counts = modelling.cluster_category_counts(spark, folder).agg(F.sum("rows")).first()[0]
     assert counts == eligible
     pivot = modelling.cluster_category_pivot(spark, folder)
     assert pivot.columns == ["category_encoded", "c0", "c1", "c2", "c3"]
+    got = {(r.category_encoded, r.cluster): r.total for r in modelling.cluster_category_means(spark, folder).collect()}
+    want = rows.groupby(["category_encoded", "cluster"]).total.mean()
+    assert len(got) == len(want) and all(math.isclose(got[k], v, rel_tol=1e-9) for k, v in want.items())
+
+
+def test_cluster_densities_match_numpy(spark, folder, tmp_path):
+    curves = {}
+    for r in modelling.cluster_feature_densities(spark, folder, f"{tmp_path}/points").collect():
+        curves.setdefault((r.feature, r.cluster), {})[r.point] = (r.x, r.density)
+    points = spark.read.parquet(f"{tmp_path}/points").toPandas()
+    assert len(points) == modelling.segment_rows(spark, folder).count() and len(curves) == 32
+    for (feature, cluster), curve in curves.items():
+        v = points.loc[points.cluster == cluster, feature].to_numpy(dtype=float)
+        h = v.std(ddof=1) * len(v) ** -0.2
+        assert sorted(curve) == list(range(200)) and (curve[0][0], curve[199][0]) == (v.min(), v.max())
+        for x, density in (curve[0], curve[77], curve[199]):
+            want = np.exp(-0.5 * ((x - v) / h) ** 2).sum() / (len(v) * h * math.sqrt(2 * math.pi)) if v.min() < v.max() else None
+            assert density == want or math.isclose(density, want, rel_tol=1e-9, abs_tol=1e-15)
+
+
+def test_best_demand_model_is_saved(spark, folder, tmp_path):
+    rows = sorted(modelling.choose_demand_model(spark, folder, f"{tmp_path}/models").collect(), key=lambda r: r["rank"])
+    by_name = {r.model: r for r in rows}
+    assert by_name["linear"].rmse_train <= by_name["linear_basic"].rmse_train + 1e-12
+    assert [r.rmse for r in rows] == sorted(r.rmse for r in rows) and len({r.n_test for r in rows}) == 1
+    # Another session, as in a later run, loads it and makes the same errors.
+    model = load_newest_model(spark.newSession(), f"{tmp_path}/models")
+    lines = modelling.cap_iqr(modelling.model_rows(spark, folder).where("qty_ordered is not null"), ["price", "qty_ordered"])
+    scored = model.transform(modelling.impute_median(lines, ["price", "discount_amount"]).where("is_test"))
+    rmse = scored.agg(F.sqrt(F.avg((F.col("qty_ordered") - F.col("prediction")) ** 2))).first()[0]
+    assert math.isclose(rmse, rows[0].rmse, rel_tol=1e-9) and scored.count() == rows[0].n_test
 
 
 def test_elbow_closed_form(spark, folder):

@@ -1,7 +1,13 @@
 """The prepared table's pages on a few hand-made lines."""
 
-from kirana.plans import prepared
+import os
+
+from pyspark.sql import functions as F
+
+from kirana.plans import preparation, prepared
 from kirana.plans.common import ORDER_LINES_SCHEMA, ddl
+from kirana.sources.tables import read_table
+from tests.conftest import data_root
 
 LINES = ddl(ORDER_LINES_SCHEMA)
 COLUMNS = [c for c, _ in ORDER_LINES_SCHEMA]
@@ -41,3 +47,15 @@ def test_map_of_states(spark):
     points = spark.createDataFrame([("TX", 1.0, 2.0), ("NY", 3.0, 4.0), ("CA", 5.0, 6.0)], "state string, lat double, lon double")
     got = prepared.state_map(sales.withColumn("category_encoded", sales.item_id.cast("int")), points).collect()
     assert sorted((r.state, r.total_sales, r.buyers, r.top_category, r.lat) for r in got) == [("NY", 2.0, 1, None, 3.0), ("TX", 8.0, 2, "Art", 1.0)]
+
+
+def test_prepared_table_repeats_lines_per_workbook_row(spark):
+    folder = os.path.join(data_root(), "odd")
+    got = preparation.prepare_sales(spark, folder)
+    lines = prepared.matched_lines(read_table(spark, folder, "order_lines"), read_table(spark, folder, "mart_orders"))
+    per_line = got.groupBy("item_id", "status").count()
+    want = lines.groupBy("item_id", "status").agg(F.sum("copies").alias("count"))
+    assert per_line.exceptAll(want).count() == want.exceptAll(per_line).count() == 0
+    filled = ["status", "category", "region", "state", "qty_ordered", "total", "age", "status_encoded", "category_encoded"]
+    assert got.where(" or ".join(f"{c} is null" for c in filled)).count() == 0
+    assert {"catalogue_stars", "catalogue_reviews", "mart_sales", "customer_name_encoded", "order_year"} <= set(got.columns)
