@@ -132,15 +132,20 @@ def enter(sets: DataFrame, trees: range) -> DataFrame:
     return branch(sets.withColumn("node", roots))
 
 
-def tree_nodes(sets: DataFrame) -> list[DataFrame]:
+def tree_nodes(sets: DataFrame, percent: int) -> list[DataFrame]:
     """Walk the trees. Returns the members of all shared nodes by depth, each with
-    its node's size and first document. Large nodes branch again."""
+    its node's size and first document, and in how many sketch bits it differs from
+    that one, null if the two cannot be similar. Large nodes branch again."""
     facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES]
 
     def next_nodes(members: DataFrame) -> DataFrame:
         members = branch(members).select("node", *facts)
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("doc_id").alias("first")).where("size > 1")
-        return stored(members.join(sizes, "node"), "nodes")
+        # The first document's facts travel with its node, so a document that comes
+        # first in very many nodes is never looked up by its id.
+        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(*facts)).alias("a")).where("size > 1")
+        met = members.withColumn("b", F.struct(*facts)).join(sizes, "node")
+        similar = F.expr("a.doc_id < b.doc_id") & alike(percent)
+        return stored(met.select("node", *facts, "size", F.col("a.doc_id").alias("first"), F.when(similar, apart(SKETCHES)).alias("apart")), "nodes")
 
     levels = [next_nodes(enter(sets, range(TREES)))]
     for depth in range(3, DEEPEST + 1):
@@ -155,12 +160,11 @@ def tree_nodes(sets: DataFrame) -> list[DataFrame]:
     return levels
 
 
-def first_pairs(sets: DataFrame, levels: list[DataFrame], percent: int) -> DataFrame:
+def first_pairs(levels: list[DataFrame]) -> DataFrame:
     """Each document with the first one of every node it visits: few pairs, but
     enough to hold most groups together."""
-    members = reduce(DataFrame.union, levels)
-    pairs = sets.drop("tokens").alias("a").join(members.alias("b"), (F.col("a.doc_id") == F.col("b.first")) & F.expr("a.doc_id < b.doc_id") & alike(percent))
-    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), apart(SKETCHES).alias("apart")).distinct()
+    members = reduce(DataFrame.union, levels).where("apart is not null")
+    return members.select(F.col("first").alias("a"), F.col("doc_id").alias("b"), "apart").distinct()
 
 
 def closest_partners(pairs: DataFrame) -> DataFrame:
@@ -207,8 +211,8 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES, "tokens"]
     equal = prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest1", "digest2")
     sets = stored(equal.agg(F.min_by(F.struct(*facts), "doc_id").alias("one")).select("digest1", "digest2", "one.*"), "sets")
-    levels = tree_nodes(sets.select(facts))
-    pairs = stored(first_pairs(sets.select(facts), levels, percent), "pairs")
+    levels = tree_nodes(sets.select(facts), percent)
+    pairs = stored(first_pairs(levels), "pairs")
     texts = texts_of(docs, pairs)
     links = stored(confirm(closest_partners(pairs), texts, size, percent), "links")
     groups = component_stars(links)
@@ -246,7 +250,7 @@ def node_pairs(levels: list[DataFrame], groups: DataFrame, percent: int) -> Data
     """All similar pairs inside the last nodes of the trees that would still join
     two different groups."""
     last = reduce(DataFrame.union, [level.where(F.col("size") <= SMALL_NODE) for level in levels[:-1]] + levels[-1:])
-    inside = with_group(last.drop("size", "first"), groups, "doc_id", "group")
+    inside = with_group(last.drop("size", "first", "apart"), groups, "doc_id", "group")
     mixed = inside.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     inside = inside.join(mixed.select("node"), "node", "left_semi")
     same_node = (F.col("a.node") == F.col("b.node")) & F.expr("a.doc_id < b.doc_id and a.group != b.group")
