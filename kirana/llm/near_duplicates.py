@@ -156,7 +156,9 @@ def tree_nodes(sets: DataFrame, percent: int) -> list[DataFrame]:
             crowded = sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi")
             levels.insert(0, next_nodes(enter(crowded, range(TREES, DEEP_TREES))))
             large = large.union(levels[0].where(F.col("size") > SMALL_NODE))
-        levels.append(next_nodes(large.select("node", *facts).join(sets.select("doc_id", "tokens"), "doc_id")))
+        # Each document is looked up once, however many large nodes it is in.
+        nodes = large.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        levels.append(next_nodes(sets.join(nodes, "doc_id").withColumn("node", F.explode("nodes"))))
     return levels
 
 
