@@ -18,7 +18,6 @@ are spread by their own text instead, so that no task gets them all.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +26,12 @@ from pyspark.sql import functions as F
 
 import kirana
 from kirana.llm.frames import Batches, add_columns, map_batches, table
-from kirana.llm.words import NOT_BLANK, Words, find_words, mix, row_blocks, text_buffers
+from kirana.llm.words import byte_sums, mix, row_blocks, span_hashes, text_buffers
 from kirana.session import ship_package
 
 LENGTH = 50
 ANCHOR = 16
-#: One string in so many triggers a new phrase.
+#: One string in so many, a power of two, triggers a new phrase.
 PHRASE = 1024
 #: Anchors of more documents than this are compared by single strings.
 FREQUENT = 1000
@@ -41,12 +40,13 @@ BUCKET_BYTES = 4 << 20
 SPANS = "array<struct<at:int,size:int,twin:long>>"
 
 
-def blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, Words]]:
-    """Ranges of rows with their byte offsets and hashes of their spans."""
+def blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ranges of rows with their byte offsets, bytes and running sums for hashing."""
     data, offsets = text_buffers(column.cast(pa.string()))
     for low, high in row_blocks(offsets):
         part = offsets[low:high + 1]
-        yield low, high, part - part[0], find_words(data[part[0]:part[-1]], part - part[0], NOT_BLANK, False)
+        own = data[part[0]:part[-1]]
+        yield low, high, part - part[0], own, byte_sums(own)
 
 
 def string_rows(offsets: np.ndarray, length: int) -> np.ndarray:
@@ -81,16 +81,16 @@ def phrases(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for low, _, offsets, words in blocks(batch.column(1)):
+            for low, _, offsets, _, hashing in blocks(batch.column(1)):
                 row = string_rows(offsets, length)
                 at = np.arange(len(row))
-                value = words.spans(at, at + length)
-                number = np.cumsum(value % np.uint64(PHRASE) == 0)
+                value = span_hashes(hashing, at, at + length)
+                number = np.cumsum(value & np.uint64(PHRASE - 1) == 0)
                 first, last = stretches(row, number)
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value)])
                 own = row[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(words.spans(first, last + length - 1).view(np.int64)), pa.array((sums[last] - sums[first]).view(np.int64)),
+                    [pa.array(span_hashes(hashing, first, last + length - 1).view(np.int64)), pa.array((sums[last] - sums[first]).view(np.int64)),
                      *(batch.column(i).take(pa.array(own + low)) for i in (0, 2)),
                      pa.array((first - offsets[own]).astype(np.int32)), pa.array((last - first).astype(np.int32))],
                     ["hash1", "hash2", "doc_id", "twin", "at", "size"])
@@ -101,17 +101,17 @@ def phrases(texts: DataFrame, length: int) -> DataFrame:
 def new_strings(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
     """Anchored stretches of strings outside the spans that are known to repeat."""
     twins = batch.column(2).to_numpy(zero_copy_only=False)
-    for low, high, offsets, words in blocks(batch.column(1)):
+    for low, high, offsets, data, hashing in blocks(batch.column(1)):
         row = string_rows(offsets, length)
         if len(row):
             row[covered(batch.column(3).slice(low, high - low), twins[low:high], offsets, 0)[:len(row)]] = -1
-            at = np.arange(len(words.data) - ANCHOR + 1)
-            anchor, reach, wanted = words.spans(at, at + ANCHOR), 1, length - ANCHOR + 1
+            at = np.arange(len(data) - ANCHOR + 1)
+            anchor, reach, wanted = span_hashes(hashing, at, at + ANCHOR), 1, length - ANCHOR + 1
             while reach < wanted:  # smallest hash among the anchors inside each string
                 step = min(reach, wanted - reach)
                 anchor, reach = np.minimum(anchor[:-step], anchor[step:]), reach + step
             first, last = stretches(row, anchor)
-            yield low, high, offsets, words, row[first], first, last, anchor[first]
+            yield low, high, offsets, data, row[first], first, last, anchor[first]
 
 
 def anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -131,7 +131,8 @@ def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            for low, high, offsets, words, row, first, last, anchor in new_strings(batch, length):
+            batch = batch.filter(batch.column(4).is_valid())
+            for low, high, offsets, data, row, first, last, anchor in new_strings(batch, length):
                 lists = batch.column(4).slice(low, high - low)
                 of, shared = np.repeat(np.arange(high - low), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), lists.flatten()
                 known = numbered(shared.field(0).to_numpy(zero_copy_only=False).view(np.uint64), of)
@@ -139,7 +140,7 @@ def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
                 place = np.searchsorted(known[order], wanted := numbered(anchor, row))
                 found = np.flatnonzero(np.append(known[order], np.uint64(0))[place] == wanted) if len(known) else np.zeros(0, np.int64)
                 frequent = shared.field(1).to_numpy(zero_copy_only=False)[order[place[found].clip(0, max(len(known) - 1, 0))]] if len(found) else np.zeros(0, bool)
-                data, row, first, last = words.data.tobytes(), row[found], first[found], last[found] + length - 1
+                data, row, first, last = data.tobytes(), row[found], first[found], last[found] + length - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[found].view(np.int64)), *(batch.column(i).take(pa.array(row + low)) for i in (0, 2)), pa.array((first - offsets[row]).astype(np.int32)),
                      pa.array(frequent.astype(bool)), pa.array([data[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary())],
@@ -161,9 +162,17 @@ def repeats_in_order(stretch: pa.Table, length: int) -> pa.Table:
     places = [*range(0, length - 7, 8), length - 8]
     keys = [np.ascontiguousarray(eights[start + place]).view(">u8").ravel().astype(np.uint64) for place in places]
     doc = stretch["doc_id"].to_numpy()[row[start]]
-    order = np.lexsort((doc, *reversed(keys)))
-    differs = reduce(np.logical_or, [key[order][1:] != key[order][:-1] for key in keys])
-    opens = np.flatnonzero(np.append(True, differs))
+    # Refined eight bytes at a time: only strings that are equal so far are sorted on.
+    order, group = np.arange(len(start)), np.zeros(len(start), np.int64)
+    for key in keys:
+        now = np.lexsort((key[order], group))
+        order, group = order[now], group[now]
+        group = np.cumsum(np.append(0, (group[1:] != group[:-1]) | (key[order[1:]] != key[order[:-1]])))[:len(order)]
+        several = np.bincount(group, minlength=1)[group] > 1
+        order, group = order[several], group[several]
+    now = np.lexsort((doc[order], group))
+    order, group = order[now], group[now]
+    opens = np.flatnonzero(np.diff(group, prepend=-1))
     earliest = np.repeat(doc[order[opens]], np.diff(np.append(opens, len(order))))
     repeats = np.full(len(row), -1)
     repeats[start[order]] = np.where(doc[order] > earliest, row[start[order]], -1)
@@ -179,11 +188,17 @@ def repeated_strings(stretch: DataFrame, buckets: int, length: int) -> DataFrame
     ship_package(stretch.sparkSession, kirana)
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets))
     rare = stretch.where("not frequent").groupBy(bucket).applyInArrow(lambda part: repeats_in_order(part, length), "doc_id long, twin long, at int, size int")
+
+    # A stretch that an earlier document has as a whole needs no look at its strings.
+    frequent = stretch.where("frequent").select("bytes", "doc_id", "twin", "at")
+    frequent = frequent.join(frequent.groupBy("bytes").agg(F.min("doc_id").alias("owner")), "bytes")
+    whole = frequent.where("owner < doc_id").select("doc_id", "twin", "at", (F.octet_length("bytes") - length + 1).alias("size"))
     inside = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("inside")
-    single = stretch.where("frequent").select("doc_id", "twin", "at", "bytes", inside).select(
+    single = frequent.where("owner = doc_id").select("doc_id", "twin", "at", "bytes", inside).select(
         "doc_id", "twin", (F.col("at") + F.col("inside")).alias("at"), F.expr(f"substring(bytes, inside + 1, {length})").alias("string"))
     first = single.groupBy("string").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
-    return rare.union(single.join(first, "string").where("first < doc_id").select("doc_id", "twin", "at", F.lit(1)))
+    parts = single.join(first, "string").where("first < doc_id").select("doc_id", "twin", "at", F.lit(1))
+    return rare.union(whole).union(parts)
 
 
 def listed(spans: DataFrame, name: str) -> DataFrame:

@@ -91,14 +91,21 @@ class Words:
 
     def spans(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Hashes of byte spans; a whole word's span gives the word's hash."""
-        return _span_hashes(self.sums, start, end)
+        return span_hashes(self.sums, start, end)
 
     def rows_of(self, at: np.ndarray) -> np.ndarray:
         """The row that each word number belongs to."""
         return np.searchsorted(self.first, at, side="right") - 1
 
 
-def _span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Running polynomial sums of bytes, from which ``span_hashes`` hashes any span."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _Powers.upto(len(data) + 1)[0][:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     value = (sums[end] - sums[start]) * _Powers.upto(len(sums))[1][start]
     return mix(value + (end - start).astype(np.uint64) * _ODD)
 
@@ -116,9 +123,8 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, lo
     begins[edge] = inside[edge]
     ends[edge - 1] = inside[edge - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _Powers.upto(n + 1)[0][:n], out=sums[1:])
-    return Words(data, start, end, _span_hashes(sums, start, end), np.searchsorted(start, offsets), sums)
+    sums = byte_sums(data)
+    return Words(data, start, end, span_hashes(sums, start, end), np.searchsorted(start, offsets), sums)
 
 
 def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
