@@ -132,33 +132,38 @@ def enter(sets: DataFrame, trees: range) -> DataFrame:
     return branch(sets.withColumn("node", roots))
 
 
-def tree_nodes(sets: DataFrame, percent: int) -> list[DataFrame]:
-    """Walk the trees. Returns the members of all shared nodes by depth, each with
-    its node's size and first document, and in how many sketch bits it differs from
-    that one, null if the two cannot be similar. Large nodes branch again."""
-    facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES]
-
-    def next_nodes(members: DataFrame) -> DataFrame:
-        members = branch(members).select("node", *facts)
-        # The first document's facts travel with its node, so a document that comes
-        # first in very many nodes is never looked up by its id.
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(*facts)).alias("a")).where("size > 1")
-        met = members.withColumn("b", F.struct(*facts)).join(sizes, "node")
-        similar = F.expr("a.doc_id < b.doc_id") & alike(percent)
-        return stored(met.select("node", *facts, "size", F.col("a.doc_id").alias("first"), F.when(similar, apart(SKETCHES)).alias("apart")), "nodes")
-
-    levels = [next_nodes(enter(sets, range(TREES)))]
+FACTS = ["doc_id", "n_shingles", *SKETCHES, *PARITIES]
+
+
+def shared_nodes(members: DataFrame, percent: int) -> DataFrame:
+    """Walk one step on. Returns the members of all nodes that documents share, each
+    with its node's size and first document, and in how many sketch bits it differs
+    from that one, null if the two cannot be similar."""
+    members = branch(members).select("node", *FACTS)
+    # The first document's facts travel with its node, so a document that comes
+    # first in very many nodes is never looked up by its id.
+    sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(*FACTS)).alias("a")).where("size > 1")
+    met = members.withColumn("b", F.struct(*FACTS)).join(sizes, "node")
+    similar = F.expr("a.doc_id < b.doc_id") & alike(percent)
+    return stored(met.select("node", *FACTS, "size", F.col("a.doc_id").alias("first"), F.when(similar, apart(SKETCHES)).alias("apart")), "nodes")
+
+
+def deeper_nodes(sets: DataFrame, nodes: DataFrame, groups: DataFrame, percent: int) -> list[DataFrame]:
+    """Branch large nodes again, depth by depth. A node whose documents are all in
+    one group is left alone: nothing inside it could join two groups."""
+    levels: list[DataFrame] = []
+    large = in_mixed_nodes(nodes.where(F.col("size") > SMALL_NODE), groups).select("doc_id", "node")
     for depth in range(3, DEEPEST + 1):
-        large = levels[-1].where(F.col("size") > SMALL_NODE)
         if large.isEmpty():
             break
         if depth == 3:
             crowded = sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi")
-            levels.insert(0, next_nodes(enter(crowded, range(TREES, DEEP_TREES))))
-            large = large.union(levels[0].where(F.col("size") > SMALL_NODE))
+            levels.append(shared_nodes(enter(crowded, range(TREES, DEEP_TREES)), percent))
+            large = large.union(in_mixed_nodes(levels[-1].where(F.col("size") > SMALL_NODE), groups).select("doc_id", "node"))
         # Each document is looked up once, however many large nodes it is in.
-        nodes = large.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        levels.append(next_nodes(sets.join(nodes, "doc_id").withColumn("node", F.explode("nodes"))))
+        places = large.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        levels.append(shared_nodes(sets.join(places, "doc_id").withColumn("node", F.explode("nodes")), percent))
+        large = in_mixed_nodes(levels[-1].where(F.col("size") > SMALL_NODE), groups).select("doc_id", "node")
     return levels
 
 
@@ -213,15 +218,20 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES, "tokens"]
     equal = prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest1", "digest2")
     sets = stored(equal.agg(F.min_by(F.struct(*facts), "doc_id").alias("one")).select("digest1", "digest2", "one.*"), "sets")
-    levels = tree_nodes(sets.select(facts), percent)
-    pairs = stored(first_pairs(levels), "pairs")
+    nodes = shared_nodes(enter(sets.select(facts), range(TREES)), percent)
+    pairs = stored(first_pairs([nodes]), "pairs")
     texts = texts_of(docs, pairs)
     links = stored(confirm(closest_partners(pairs), texts, size, percent), "links")
     groups = component_stars(links)
     links = links.union(stored(confirm(open_pairs(pairs, groups), texts, size, percent), "links"))
     groups = component_stars(links)
 
-    rest = stored(node_pairs(levels, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    levels = deeper_nodes(sets.select(facts), nodes, groups, percent)
+    if levels:
+        more = stored(open_pairs(first_pairs(levels).drop("apart"), groups).join(pairs, ["a", "b"], "left_anti"), "pairs")
+        links = links.union(stored(confirm(more, texts_of(docs, more), size, percent), "links"))
+        groups, pairs = component_stars(links), pairs.select("a", "b").union(more)
+    rest = stored(node_pairs([nodes, *levels], groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         groups = component_stars(links.union(confirm(rest, texts_of(docs, rest), size, percent)))
 
@@ -248,13 +258,18 @@ def open_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.where("group_a != group_b").select("a", "b")
 
 
+def in_mixed_nodes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members, with their ``group``, of nodes whose documents are in several groups."""
+    grouped = with_group(members, groups, "doc_id", "group")
+    mixed = grouped.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return grouped.join(mixed.select("node"), "node", "left_semi")
+
+
 def node_pairs(levels: list[DataFrame], groups: DataFrame, percent: int) -> DataFrame:
     """All similar pairs inside the last nodes of the trees that would still join
     two different groups."""
     last = reduce(DataFrame.union, [level.where(F.col("size") <= SMALL_NODE) for level in levels[:-1]] + levels[-1:])
-    inside = with_group(last.drop("size", "first", "apart"), groups, "doc_id", "group")
-    mixed = inside.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    inside = inside.join(mixed.select("node"), "node", "left_semi")
+    inside = in_mixed_nodes(last.drop("size", "first", "apart"), groups)
     same_node = (F.col("a.node") == F.col("b.node")) & F.expr("a.doc_id < b.doc_id and a.group != b.group")
     pairs = inside.alias("a").join(inside.alias("b"), same_node & alike(percent))
     return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
