@@ -33,8 +33,11 @@ LENGTH = 50
 ANCHOR = 16
 #: One string in so many, a power of two, triggers a new phrase.
 PHRASE = 1024
-#: Anchors of more documents than this are compared by single strings.
-FREQUENT = 1000
+#: Anchors found more often than this are compared by single strings; a bucket
+#: with one that is found just as often takes a task about 200 MB.
+FREQUENT = 100_000
+#: Anchors are known by this many bits. Strings that share one by chance are told apart later.
+ANCHOR_BITS = 48
 #: Text that one bucket of anchors stands for.
 BUCKET_BYTES = 4 << 20
 SPANS = "array<struct<at:int,size:int,twin:long>>"
@@ -111,7 +114,7 @@ def new_strings(batch: pa.RecordBatch, length: int) -> Iterator[tuple]:
                 step = min(reach, wanted - reach)
                 anchor, reach = np.minimum(anchor[:-step], anchor[step:]), reach + step
             first, last = stretches(row, anchor)
-            yield low, high, offsets, data, row[first], first, last, anchor[first]
+            yield low, high, offsets, data, row[first], first, last, anchor[first] >> np.uint64(64 - ANCHOR_BITS)
 
 
 def anchors(texts: DataFrame, length: int) -> DataFrame:
@@ -186,8 +189,8 @@ def repeats_in_order(stretch: pa.Table, length: int) -> pa.Table:
 def repeated_strings(stretch: DataFrame, buckets: int, length: int) -> DataFrame:
     """Runs (doc_id, twin, at, size) of strings that an earlier document has too."""
     ship_package(stretch.sparkSession, kirana)
-    bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets))
-    rare = stretch.where("not frequent").groupBy(bucket).applyInArrow(lambda part: repeats_in_order(part, length), "doc_id long, twin long, at int, size int")
+    bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket")
+    rare = stretch.where("not frequent").select(bucket, "doc_id", "twin", "at", "bytes").groupBy("bucket").applyInArrow(lambda part: repeats_in_order(part, length), "doc_id long, twin long, at int, size int")
 
     # A stretch that an earlier document has as a whole needs no look at its strings.
     frequent = stretch.where("frequent").select("bytes", "doc_id", "twin", "at")
@@ -218,7 +221,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < ANCHOR:
         raise ValueError(f"strings must have {ANCHOR} bytes or more")
-    docs = docs.drop("twin", "cuts").withColumn("twin", F.xxhash64("text"))
+    # Tells apart texts that repeat a doc_id.
+    docs = docs.drop("twin", "cuts").withColumn("twin", F.xxhash64("text").bitwiseAND(0xFFFF))
     texts = docs.select("doc_id", "text", "twin")  # shuffled once for all joins below
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     parsed = phrases(texts.where("doc_id is not null"), length)
