@@ -1,10 +1,12 @@
 """Exact nearest neighbours of 64-bit codes by incremental multi-index hashing.
 
 A code is cut into equal segments, and each segment value leads to the codes that
-have it. If two codes differ in fewer than segments x (r + 1) bits, some segment
-differs in at most r. So the search radius r per segment grows from 0, and a
-query is finished once its k-th verified distance is below that bound: nothing
-unseen can be closer or as close.
+have it. The search radius grows from 0, one segment after another. Once the first j
+of s segments are searched to radius r and the others to r - 1, any code not met
+yet differs in at least s * r + j bits. A query is finished when its k-th verified
+distance is below that: nothing unseen can be closer or as close. Until then that
+distance bounds the search, so that codes which cannot be among the k closest
+leave the join at once.
 
 Equal codes are searched as one, with the k smallest ids each can contribute, so
 a vector stored a million times costs no more than one.
@@ -12,6 +14,7 @@ a vector stored a million times costs no more than one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -66,6 +69,13 @@ def found_first_here(segments: int, radius: int) -> Column:
     return together
 
 
+def search_steps(segments: int) -> Iterator[tuple[int, list[int]]]:
+    """Radius and segments of each step. Segments are searched one by one where most
+    queries end: smaller radii lead to few codes, larger ones are needed by few queries."""
+    for radius in range(BITS // segments + 1):
+        yield from [(radius, [i]) for i in range(segments)] if 2 <= radius <= 4 else [(radius, list(range(segments)))]
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, segments: int = 4) -> DataFrame:
     """The ``k`` rows of ``codes`` (id, code) closest to each row of ``queries``.
 
@@ -78,27 +88,31 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, seg
     """
     codes, queries = (stored(x.select("id", "code").dropna().distinct(), "codes") for x in (codes, queries))
     by_id = Window.partitionBy("code").orderBy("id")
-    useful = stored(codes.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k).drop("place"), "codes")
-    index = stored(useful.select("code").distinct().select("code", F.inline(segment_values(F.col("code"), segments))), "segments")
+    useful = codes.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k)
+    useful = useful.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    index = stored(useful.select("code", "ids", F.inline(segment_values(F.col("code"), segments))), "segments")
     wanted = min(k, len(codes.select("id").head(k)))
-    waiting = queries.select(F.col("code").alias("query")).distinct()
+    worst = "struct<distance:int,id:long>"
+    waiting = queries.select(F.col("code").alias("query"), F.lit(None).cast(worst).alias("worst")).distinct()
     closest = Window.partitionBy("query").orderBy("distance", "id")
     best, finished = None, []
-    for radius in range(BITS // segments + 1):
+    for radius, searched in search_steps(segments):
         flips = F.lit([sum(1 << bit for bit in bits) for bits in combinations(range(BITS // segments), radius)])
-        probes = waiting.select("query", F.inline(segment_values(F.col("query"), segments))).select(
-            "query", "segment", F.explode(flips).alias("flip"), "value").select("query", "segment", F.col("value").bitwiseXOR(F.col("flip")).alias("value"))
+        probes = waiting.select("query", "worst", F.inline(segment_values(F.col("query"), segments))).where(F.col("segment").isin(searched))
+        probes = probes.withColumn("flip", F.explode(flips)).withColumn("value", F.col("value").bitwiseXOR(F.col("flip"))).drop("flip")
+        apart = F.bit_count(F.col("query").bitwiseXOR(F.col("code")))
+        closer = F.col("worst").isNull() | (F.struct(apart.alias("distance"), F.get("ids", F.lit(0)).alias("id")) < F.col("worst"))
         # Probes outgrow any size estimate, so neither side may be broadcast.
-        met = probes.join(index.hint("merge"), ["segment", "value"]).where(found_first_here(segments, radius))
-        met = met.select("query", "code", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"))
-        new = met.join(useful.hint("merge"), "code").select("query", "distance", "id")
+        met = probes.join(index.hint("merge"), ["segment", "value"]).where(found_first_here(segments, radius) & closer)
+        new = met.select("query", apart.alias("distance"), F.explode("ids").alias("id"))
         both = new if best is None else new.union(best)
         best = stored(both.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= wanted).drop("rank"), "nearest")
-        sure = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("furthest")).where(
-            (F.col("n") == wanted) & (F.col("furthest") < segments * (radius + 1)))
-        finished.append(best.join(sure.select("query"), "query", "left_semi"))
-        waiting = stored(waiting.join(sure.select("query"), "query", "left_anti"), "waiting")
-        best = best.join(waiting, "query", "left_semi")
+        full = best.groupBy("query").agg(F.max(F.struct("distance", "id")).alias("worst"), F.count("*").alias("n")).where(F.col("n") == wanted)
+        unseen = segments * radius + searched[-1] + 1
+        bounded = waiting.select("query").join(full.drop("n"), "query", "left")
+        waiting = stored(bounded.where(F.col("worst").isNull() | (F.col("worst.distance") >= unseen)), "waiting")
+        finished.append(best.join(waiting, "query", "left_anti"))
+        best = best.join(waiting.select("query"), "query", "left_semi")
         if waiting.isEmpty():
             break
     answers = finished[0]
