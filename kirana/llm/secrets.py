@@ -2,10 +2,11 @@
 
 Known forms are assignments to names such as ``password``, access keys and long
 hexadecimal strings. Beyond them, every long unbroken token is tested. Its symbols
-must look drawn by chance: spread evenly over the alphabet of its encoding
-(chi-squared), high and low ones alternating as often as by chance (runs), none
-saying anything about the next (serial correlation). And it must not be ordinary
-text, as names, paths and long words are. How often each letter or digit follows
+must look drawn by chance: spread evenly over the alphabet of its encoding and
+over that alphabet's capitals, small letters and digits (chi-squared), high and low
+ones alternating as often as by chance (runs), none saying anything about the next
+(serial correlation). Names made of words fail this, as they have few capitals. And
+it must not be ordinary text, as long words are. How often each letter or digit follows
 another in ordinary text is measured on all documents, and gives the chance of the
 token's symbols in text of its encoding and length. Text comes out r times less
 likely than random symbols at most once in r times, which bounds each token's
@@ -18,6 +19,7 @@ Everything runs as Spark SQL functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +31,7 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+MARKS = "[+/_-]"
 KINDS = ("assign", "access", "hex", "random")
 SHORTEST_VALUE = 6
 FALSE_SHARE = 0.05
@@ -40,28 +43,40 @@ MOST_ORDER = 13.8
 ENCODINGS = (DIGITS, LOWER, DIGITS + "abcdef", SYMBOLS)
 #: Share of symbols in ordinary text that follow no rule, as in abbreviations.
 UNRULY = 0.05
-#: Ordinary text to start from, for a corpus that has little of it.
-COMMON = """the of and to in is that for it as was with be by on not he his but at are this have from or had an they which one you
-were all her she there would their we him been has when who will no more if out so up said what its about than into them can only other
-time new some could these two may first then do any like my now over such our man even most made after also did many off before must well
-back through years where much your way down should because long each just state those people too mister how little good world make very
-year still see own work men day get here between both life being under three never know same last another while us might great old go come
-since against right came take used himself few house use place during without again home around small however found thought went say part
-once general high upon school every user name request server service handler index value message content address account region instance
-der die und in den von zu das mit sich des auf ist im dem nicht ein eine als auch es an werden aus er hat dass sie nach wird bei einer
-le de un etre et a il avoir ne je son que se qui ce dans en du elle au pour pas vous par sur faire plus dire me on mon lui nous comme mais
-el la que los se del las por con no una su para es al lo como mas o pero sus le ha si porque esta entre cuando muy sin sobre tambien
-2020 2021 19 10 11 12 100 000 01 02 03 24 35 46 57 68 79 80 90"""
+#: Matches gathered in one array. Appending to a longer one would copy it every time.
+CHUNK = 500
 REPLACEMENT = "[secret]"
 SPANS = "array<struct<start:int,place:int,end:int,kind:string,match:string>>"
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def gather(items: Column, out_type: str, step: Callable[[Column, Column], Column]) -> Column:
+    """Run ``step`` over the items, with ``at`` as the place reached in the text and
+    ``out`` as the results so far, and return all results. Takes time in proportion
+    to the items."""
+    nothing = F.array().cast(out_type)
+
+    def over_chunks(items: Column) -> Column:
+        def add(done: Column, first: Column) -> Column:
+            start = F.struct(done["at"].alias("at"), nothing.alias("out"))
+            both = lambda new: F.struct(new["at"].alias("at"), F.concat(done["out"], F.array(new["out"])).alias("out"))
+            return F.aggregate(F.slice(items, first, CHUNK), start, step, both)
+
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{out_type}>").alias("out"))
+        return F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK)), start, add, lambda done: F.flatten(done["out"]))
+
+    return once(items, over_chunks)
+
+
 def spans(text: Column, pattern: str, kind: str, shortest: int = 0) -> Column:
     """Leftmost non-overlapping matches with their place in the text, in code
     points; with ``shortest``, only those whose second group is that long."""
     pieces, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if shortest else found
-    nothing = F.array().cast(SPANS)
 
     def step(done: Column, part: Column) -> Column:
         begin = done["at"] + F.length(part["piece"])
@@ -71,16 +86,36 @@ def spans(text: Column, pattern: str, kind: str, shortest: int = 0) -> Column:
         return F.struct(end.alias("at"), F.when(keep, F.concat(done["out"], F.array(one).cast(SPANS))).otherwise(done["out"]).alias("out"))
 
     parts = F.transform(F.arrays_zip(pieces, found, values), lambda p: p.cast("struct<piece:string,match:string,value:string>"))
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("out"))
-    return F.when(text.rlike(pattern), F.aggregate(parts, start, step)["out"]).otherwise(nothing)
+    return F.when(text.rlike(pattern), gather(parts, SPANS, step)).otherwise(F.array().cast(SPANS))
 
 
 def alphabet(token: Column) -> Column:
     """The symbols that the token's encoding uses: hexadecimal digits, or all
-    letters of the cases it has and all digits if it has any."""
+    letters of the cases it has and all digits if it has any. Marks between symbols
+    occur in encodings that use them all; hyphens also part the groups of serial
+    numbers, which have digits."""
+    marked, token = token.rlike("[+/_]|^[^0-9]*-[^0-9]*$"), F.regexp_replace(token, MARKS, "")
     kinds = [F.when(token.rlike(f"[{c[0]}-{c[-1]}]"), c).otherwise("") for c in (UPPER, LOWER, DIGITS)]
     return (F.when(token.rlike("^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$"), DIGITS + LOWER[:6])
-            .when(token.rlike("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$"), DIGITS + UPPER[:6]).otherwise(F.concat(*kinds)))
+            .when(token.rlike("^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$"), DIGITS + UPPER[:6])
+            .when(marked, UPPER + LOWER + DIGITS).otherwise(F.concat(*kinds)))
+
+
+def most_uneven(freedom: Column) -> Column:
+    """The chi-squared value that random symbols exceed once in a thousand times,
+    by Wilson and Hilferty's approximation."""
+    return freedom * F.pow(1 - 2 / (9 * freedom) + 3.09 * F.sqrt(2 / (9 * freedom)), F.lit(3.0))
+
+
+def kinds_by_chance(token: Column, letters: Column) -> Column:
+    """Whether capitals, small letters and digits have the shares they have in the alphabet."""
+    count = lambda text, others: F.length(F.regexp_replace(text, others, "")).cast("double")
+    uneven, kinds = F.lit(0.0), F.lit(0)
+    for others in ("[^A-Z]+", "[^a-z]+", "[^0-9]+"):
+        usual = count(token, "[^A-Za-z0-9]+") * count(letters, others) / F.length(letters)
+        uneven += F.when(usual > 0, F.pow(count(token, others) - usual, F.lit(2.0)) / usual).otherwise(0.0)
+        kinds += (usual > 0).cast("int")
+    return (kinds < 2) | (uneven <= most_uneven(F.greatest(kinds - 1, F.lit(1))))
 
 
 def total_of(values: Column) -> Column:
@@ -106,11 +141,8 @@ def drawn_by_chance(symbols: Column, size: Column) -> Column:
     mean = total / n
     along = products - mean * (2 * total - ends) + (n - 1) * mean * mean
     correlation = along / F.greatest(squares - total * mean, F.lit(1e-9))
-    # The chi-squared limit follows from Wilson and Hilferty's approximation. Order is
-    # judged apart from it, as it would be lost among the many symbols' deviations.
-    freedom = size - 1
-    most_uneven = freedom * F.pow(1 - 2 / (9 * freedom) + 3.09 * F.sqrt(2 / (9 * freedom)), F.lit(3.0))
-    return (uneven <= most_uneven) & (runs + n * correlation * correlation <= MOST_ORDER)
+    # Order is judged apart, as it would be lost among the many symbols' deviations.
+    return (uneven <= most_uneven(size - 1)) & (runs + n * correlation * correlation <= MOST_ORDER)
 
 
 def ordinary_pairs(docs: DataFrame) -> np.ndarray:
@@ -120,8 +152,7 @@ def ordinary_pairs(docs: DataFrame) -> np.ndarray:
     blocks = docs.select(F.explode(F.regexp_extract_all(plain, F.lit(".{1,10000}"), F.lit(0))).alias("block"))
     pairs = blocks.select(F.explode(F.regexp_extract_all("block", F.lit("(?=(..))"), F.lit(1))).alias("pair"))
     counts = np.zeros((len(SYMBOLS), len(SYMBOLS)))
-    common = "".join(COMMON.split())
-    for pair, n in [*pairs.groupBy("pair").count().collect(), *((common[i:i + 2], 1) for i in range(len(common) - 1))]:
+    for pair, n in pairs.groupBy("pair").count().collect():
         counts[SYMBOLS.index(pair[0]), SYMBOLS.index(pair[1])] += n
     return counts
 
@@ -143,20 +174,20 @@ def pair_evidence(counts: np.ndarray) -> Column:
 def tested_tokens(text: Column, pairs: Column) -> Column:
     """Every long token with its place and the evidence against ordinary text: the
     logarithm of how much likelier random symbols are, 0 if they are not random."""
-    plain = lambda t: F.regexp_replace(t["match"], "[+/_-]", "")
+    plain = lambda t: F.regexp_replace(t["match"], MARKS, "")
     tokens = F.transform(spans(text, TOKEN, "random"), lambda t: F.struct(t.alias("span"), plain(t).alias("plain")))
-    tokens = F.transform(tokens, lambda t: F.struct(t["span"].alias("span"), t["plain"].alias("plain"), alphabet(t["plain"]).alias("letters")))
+    tokens = F.transform(tokens, lambda t: F.struct(t["span"].alias("span"), t["plain"].alias("plain"), alphabet(t["span"]["match"]).alias("letters")))
     encoding = lambda t: (F.when(t.rlike("^[0-9]+$"), 0).when(t.rlike("^[A-Za-z]+$"), 1).when(t.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 2).otherwise(3))
     places = lambda t, letters: F.transform(F.split(t, ""), lambda c: F.instr(letters, c) - 1)
     # Two symbols are the least that can follow each other.
     symbols = F.transform(F.filter(tokens, lambda t: F.length(t["plain"]) > 1), lambda t: F.struct(
-        t["span"].alias("span"), F.length(t["letters"]).alias("size"), (encoding(t["plain"]) * len(SYMBOLS) ** 2).alias("first"),
+        t["span"].alias("span"), F.length(t["letters"]).alias("size"), kinds_by_chance(t["plain"], t["letters"]).alias("mixed"), (encoding(t["plain"]) * len(SYMBOLS) ** 2).alias("first"),
         places(t["plain"], t["letters"]).alias("symbols"), places(F.lower(t["plain"]), F.lit(SYMBOLS)).alias("folded")))
 
     def against_text(t: Column) -> Column:
         before, after = F.slice(t["folded"], 1, F.size(t["folded"]) - 1), F.slice(t["folded"], 2, F.size(t["folded"]) - 1)
         found = total_of(F.zip_with(before, after, lambda x, y: F.get(pairs, t["first"] + x * len(SYMBOLS) + y)))
-        return F.when(drawn_by_chance(t["symbols"], t["size"]), F.greatest(found, F.lit(0.0))).otherwise(0.0)
+        return F.when(t["mixed"] & drawn_by_chance(t["symbols"], t["size"]), F.greatest(found, F.lit(0.0))).otherwise(0.0)
 
     return F.transform(symbols, lambda t: F.struct(t["span"].alias("span"), against_text(t).alias("evidence")))
 
@@ -200,14 +231,26 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
     """Replace every secret in ``text`` by ``[secret]``; other texts stay as they are."""
     text, found = F.col("text"), find_secrets(docs)
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        masked = F.struct(s["end"].alias("at"), F.concat(done["out"], gap, F.lit(REPLACEMENT)).alias("out"))
-        inside = F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out"))
-        return F.when(s["start"] >= done["at"], masked).otherwise(inside)
+    def mask_chunk(done: Column, first: Column) -> Column:
+        """Mask some secrets in the part of the text that holds them. A substring is
+        looked up from the start, so taking each from the whole text would be slow."""
+        chunk = F.slice("secrets", first, CHUNK)
+        end = F.greatest(done["at"], F.array_max(F.transform(chunk, lambda s: s["end"])))
+
+        def mask(part: Column) -> Column:
+            def step(inner: Column, s: Column) -> Column:
+                gap = F.substring(part, inner["at"] - done["at"] + 1, s["start"] - inner["at"])
+                masked = F.when(s["start"] >= inner["at"], F.array(gap, F.lit(REPLACEMENT))).otherwise(F.array().cast("array<string>"))
+                return F.struct(F.greatest(inner["at"], s["end"]).alias("at"), F.concat(inner["out"], masked).alias("out"))
+
+            start = F.struct(done["at"].alias("at"), F.array().cast("array<string>").alias("out"))
+            return F.aggregate(chunk, start, step, lambda new: F.struct(new["at"].alias("at"), F.concat(done["out"], F.array(F.array_join(new["out"], ""))).alias("out")))
+
+        return once(F.substring(text, done["at"] + 1, end - done["at"]), mask)
 
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate("secrets", start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    chunks = F.sequence(F.lit(1), F.greatest(F.size("secrets"), F.lit(1)), F.lit(CHUNK))
+    whole = F.aggregate(chunks, start, mask_chunk, lambda done: F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text))))
     return found.withColumn("text", F.when(F.size("secrets") > 0, whole).otherwise(text)).drop("secrets")
 
 
