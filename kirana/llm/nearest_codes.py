@@ -19,7 +19,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kirana.llm.frames import Batches, map_batches, stored, table
@@ -76,6 +76,15 @@ def search_steps(segments: int) -> Iterator[tuple[int, list[int]]]:
         yield from [(radius, [i]) for i in range(segments)] if 2 <= radius <= 4 else [(radius, list(range(segments)))]
 
 
+def all_codes(few: list[Row], queries: DataFrame) -> DataFrame:
+    """The answer where there are fewer codes than neighbours to find: all of them."""
+    pairs = F.array(*[F.struct(F.lit(r.id).alias("id"), F.lit(r.code).alias("code")) for r in few]).cast("array<struct<id:long,code:long>>")
+    met = queries.select(F.col("id").alias("query_id"), F.col("code").alias("query"), F.inline(pairs))
+    met = met.withColumn("distance", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))))
+    closest = Window.partitionBy("query_id", "query").orderBy("distance", "id")
+    return met.select("query_id", F.row_number().over(closest).alias("rank"), "id", "distance")
+
+
 def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, segments: int = 4) -> DataFrame:
     """The ``k`` rows of ``codes`` (id, code) closest to each row of ``queries``.
 
@@ -87,11 +96,12 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, seg
     2 ** (64 / segments) codes.
     """
     codes, queries = (stored(x.select("id", "code").dropna().distinct(), "codes") for x in (codes, queries))
+    if len(few := codes.head(k)) < k:
+        return all_codes(few, queries)
     by_id = Window.partitionBy("code").orderBy("id")
     useful = codes.withColumn("place", F.row_number().over(by_id)).where(F.col("place") <= k)
     useful = useful.groupBy("code").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     index = stored(useful.select("code", "ids", F.inline(segment_values(F.col("code"), segments))), "segments")
-    wanted = min(k, len(codes.select("id").head(k)))
     worst = "struct<distance:int,id:long>"
     waiting = queries.select(F.col("code").alias("query"), F.lit(None).cast(worst).alias("worst")).distinct()
     closest = Window.partitionBy("query").orderBy("distance", "id")
@@ -106,8 +116,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, seg
         met = probes.join(index.hint("merge"), ["segment", "value"]).where(found_first_here(segments, radius) & closer)
         new = met.select("query", apart.alias("distance"), F.explode("ids").alias("id"))
         both = new if best is None else new.union(best)
-        best = stored(both.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= wanted).drop("rank"), "nearest")
-        full = best.groupBy("query").agg(F.max(F.struct("distance", "id")).alias("worst"), F.count("*").alias("n")).where(F.col("n") == wanted)
+        best = stored(both.withColumn("rank", F.row_number().over(closest)).where(F.col("rank") <= k).drop("rank"), "nearest")
+        full = best.groupBy("query").agg(F.max(F.struct("distance", "id")).alias("worst"), F.count("*").alias("n")).where(F.col("n") == k)
         unseen = segments * radius + searched[-1] + 1
         bounded = waiting.select("query").join(full.drop("n"), "query", "left")
         waiting = stored(bounded.where(F.col("worst").isNull() | (F.col("worst.distance") >= unseen)), "waiting")
