@@ -11,13 +11,14 @@ those that meet in large nodes walk more trees.
 
 Documents with equal sets are one vertex from the start, so a text copied a
 million times is compared once. Pairs are confirmed on the full sets. First every
-document meets the first one of each node it visits, which already holds most
-groups together. The exhaustive comparison inside small nodes then needs only the
-pairs that would still join two different groups; the others can change nothing.
+document is paired with the earlier one closest to it, which already holds most
+groups together. After that only those pairs count that would still join two
+different groups; the others can change nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -42,8 +43,11 @@ BITS_APART = 28
 PARITY_WORDS = 8
 SKETCHES = ["sketch1", "sketch2"]
 PARITIES = [f"parity{i}" for i in range(1, PARITY_WORDS + 1)]
-#: Nodes of up to this many documents are compared exhaustively.
-SMALL_NODE = 64
+#: What documents are compared by.
+FACTS = ["n_shingles", *SKETCHES, *PARITIES]
+#: Nodes of up to this many documents are compared exhaustively. That takes some ten
+#: microseconds a document, less than walking on in all trees.
+SMALL_NODE = 4096
 DEEPEST = 6
 _MULTIPLIERS = mix(np.arange(1, BITS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -110,68 +114,110 @@ def branch(members: DataFrame) -> DataFrame:
     return members.withColumn("node", F.explode(children(F.col("node"), F.col("tokens"))))
 
 
-def apart(sketch: list[str]) -> Column:
-    """In how many bits a sketch of sides a and b differs."""
-    return sum(F.bit_count(F.col(f"a.{s}").bitwiseXOR(F.col(f"b.{s}"))) for s in sketch)
-
-
-def alike(percent: int) -> Column:
-    """Whether the sizes and sketches of sides a and b allow the similarity.
-
-    Sets of n shingles together that differ in d have a similarity of
-    (n - d) / (n + d), and the parity sketch gives a lower bound of d.
-    """
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    few_differences = apart(PARITIES) * (100 + percent) <= (small + large) * (100 - percent)
-    return (small * 100 >= large * percent) & (apart(SKETCHES) <= BITS_APART) & few_differences
-
-
 def enter(sets: DataFrame, trees: range) -> DataFrame:
     """The first nodes that every document walks to in these trees."""
     roots = F.explode(F.array(*[F.lit(tree).cast("long") for tree in trees]))
     return branch(sets.withColumn("node", roots))
 
 
-def tree_nodes(sets: DataFrame, percent: int) -> list[DataFrame]:
-    """Walk the trees. Returns the members of all shared nodes by depth, each with
-    its node's size and first document, and in how many sketch bits it differs from
-    that one, null if the two cannot be similar. Large nodes branch again."""
-    facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES]
+def shared_nodes(members: DataFrame) -> DataFrame:
+    """Walk one step on. Returns (node, doc_id, size) for the nodes with company."""
+    members = branch(members).select("node", "doc_id")
+    sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    return stored(members.join(sizes, "node"), "nodes")
 
-    def next_nodes(members: DataFrame) -> DataFrame:
-        members = branch(members).select("node", *facts)
-        # The first document's facts travel with its node, so a document that comes
-        # first in very many nodes is never looked up by its id.
-        sizes = members.groupBy("node").agg(F.count("*").alias("size"), F.min(F.struct(*facts)).alias("a")).where("size > 1")
-        met = members.withColumn("b", F.struct(*facts)).join(sizes, "node")
-        similar = F.expr("a.doc_id < b.doc_id") & alike(percent)
-        return stored(met.select("node", *facts, "size", F.col("a.doc_id").alias("first"), F.when(similar, apart(SKETCHES)).alias("apart")), "nodes")
 
-    levels = [next_nodes(enter(sets, range(TREES)))]
+def last_nodes(sets: DataFrame) -> DataFrame:
+    """Walk the trees, branching large nodes again, to the nodes whose documents
+    are to be compared: (node, doc_id, size)."""
+    large, small = F.col("size") > SMALL_NODE, F.col("size") <= SMALL_NODE
+    level = shared_nodes(enter(sets, range(TREES)))
+    ends = []
     for depth in range(3, DEEPEST + 1):
-        large = levels[-1].where(F.col("size") > SMALL_NODE)
-        if large.isEmpty():
+        if level.where(large).isEmpty():
             break
         if depth == 3:
-            crowded = sets.join(large.select("doc_id").distinct(), "doc_id", "left_semi")
-            levels.insert(0, next_nodes(enter(crowded, range(TREES, DEEP_TREES))))
-            large = large.union(levels[0].where(F.col("size") > SMALL_NODE))
+            crowded = sets.join(level.where(large).select("doc_id").distinct(), "doc_id", "left_semi")
+            level = level.union(shared_nodes(enter(crowded, range(TREES, DEEP_TREES))))
+        ends.append(level.where(small))
         # Each document is looked up once, however many large nodes it is in.
-        nodes = large.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        levels.append(next_nodes(sets.join(nodes, "doc_id").withColumn("node", F.explode("nodes"))))
-    return levels
+        nodes = level.where(large).groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
+        level = shared_nodes(sets.join(nodes, "doc_id").withColumn("node", F.explode("nodes")))
+    return reduce(DataFrame.union, ends, level)
+
 
+def cells(nodes: DataFrame) -> DataFrame:
+    """Deal the members of each node to cells of about two times ``SMALL_NODE``
+    documents at most, so that any two members meet in one. Only nodes that are still
+    large at the last depth need more than one."""
+    parts = F.ceil(F.col("size") / SMALL_NODE).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), parts)
+    numbers = F.transform(F.sequence(F.lit(0), parts - 1), lambda other: F.xxhash64("node", F.least(own, other), F.greatest(own, other)))
+    return nodes.withColumn("cell", F.explode(numbers)).drop("node", "size")
 
-def first_pairs(levels: list[DataFrame]) -> DataFrame:
-    """Each document with the first one of every node it visits: few pairs, but
-    enough to hold most groups together."""
-    members = reduce(DataFrame.union, levels).where("apart is not null")
-    return members.select(F.col("first").alias("a"), F.col("doc_id").alias("b"), "apart").distinct()
 
+def bits_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits sketches differ, one sketch per column."""
+    return np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=0, dtype=np.int64)
 
-def closest_partners(pairs: DataFrame) -> DataFrame:
-    """Each document with the earlier one whose sketch differs least from its own."""
-    return pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b")
+
+def alike(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sizes and parity sketches (rows of ``FACTS``) allow the similarity.
+
+    Sets of n shingles together that differ in d have a similarity of
+    (n - d) / (n + d), and the parity sketch gives a lower bound of d.
+    """
+    small, large = np.minimum(one[0], other[0]), np.maximum(one[0], other[0])
+    apart = bits_apart(one[-PARITY_WORDS:], other[-PARITY_WORDS:])
+    return (small * 100 >= large * percent) & (apart * (100 + percent) <= (small + large) * (100 - percent))
+
+
+def similar_rows(cell: np.ndarray, group: np.ndarray, facts: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Compare all rows of the same cell and different groups; rows are in order of
+    cells. Yields (row, later row, differing sketch bits), each later row once at a time."""
+    end = np.searchsorted(cell, cell, side="right")
+    one, step = np.arange(len(cell)), 1
+    while len(one := one[one + step < end[one]]):
+        a = one[group[one] != group[one + step]]
+        apart = bits_apart(facts[1:3, a], facts[1:3, a + step])
+        a, apart = a[apart <= BITS_APART], apart[apart <= BITS_APART]
+        good = alike(facts[:, a], facts[:, a + step], percent)
+        yield a[good], a[good] + step, apart[good]
+        step += 1
+
+
+def compare(nodes: DataFrame, sets: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs (a, b, apart) of documents that share a node, are in different groups
+    and may be similar by their sketches; with ``closest`` only the best a for each b
+    of a cell. ``nodes`` has node, doc_id, size and group."""
+
+    def pairs(rows: np.ndarray) -> pa.RecordBatch:
+        cell, doc_id, group, facts = rows[0], rows[1], rows[2], rows[3:]
+        found = [np.empty((3, 0), np.int64)]
+        best = np.full((2, len(cell)), BITS_APART + 1)
+        for a, b, apart in similar_rows(cell, group, facts, percent):
+            if closest:
+                better = apart <= best[1, b]  # of equals the smallest id, which comes last
+                best[:, b[better]] = a[better], apart[better]
+            else:
+                found.append(np.stack([doc_id[a], doc_id[b], apart]))
+        if closest:
+            b = np.flatnonzero(best[1] <= BITS_APART)
+            found.append(np.stack([doc_id[best[0, b]], doc_id[b], best[1, b]]))
+        return pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(found, axis=1))), ["a", "b", "apart"])
+
+    def run(batches: Batches) -> Batches:
+        rest = np.empty((3 + len(FACTS), 0), np.int64)
+        for batch in batches:
+            rows = np.concatenate([rest, np.stack([column.to_numpy() for column in batch.columns])], axis=1)
+            whole = np.searchsorted(rows[0], rows[0, -1]) if rows.size else 0  # the last cell may go on
+            yield pairs(rows[:, :whole])
+            rest = rows[:, whole:]
+        yield pairs(rest)
+
+    members = cells(nodes).join(sets.select("doc_id", *FACTS), "doc_id").select("cell", "doc_id", "group", *FACTS)
+    dealt = members.repartition("cell").sortWithinPartitions("cell", "doc_id")
+    return map_batches(dealt, run, "a long, b long, apart long")
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -210,18 +256,17 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     if percent < 80:
         raise ValueError("the trees are laid out for a similarity of 0.8 or more")
     prints = stored(fingerprints(docs, size), "fingerprints")
-    facts = ["doc_id", "n_shingles", *SKETCHES, *PARITIES, "tokens"]
+    facts = ["doc_id", *FACTS, "tokens"]
     equal = prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest1", "digest2")
     sets = stored(equal.agg(F.min_by(F.struct(*facts), "doc_id").alias("one")).select("digest1", "digest2", "one.*"), "sets")
-    levels = tree_nodes(sets.select(facts), percent)
-    pairs = stored(first_pairs(levels), "pairs")
-    texts = texts_of(docs, pairs)
-    links = stored(confirm(closest_partners(pairs), texts, size, percent), "links")
-    groups = component_stars(links)
-    links = links.union(stored(confirm(open_pairs(pairs, groups), texts, size, percent), "links"))
+    nodes = last_nodes(sets.select(facts))
+    near = compare(nodes.withColumn("group", F.col("doc_id")), sets, percent, closest=True)
+    near = stored(near.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"), "pairs")
+    links = stored(confirm(near, texts_of(docs, near), size, percent), "links")
     groups = component_stars(links)
 
-    rest = stored(node_pairs(levels, groups, percent).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    rest = compare(mixed_nodes(nodes, groups), sets, percent, closest=False).select("a", "b").distinct()
+    rest = stored(rest.join(near, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
         groups = component_stars(links.union(confirm(rest, texts_of(docs, rest), size, percent)))
 
@@ -238,26 +283,11 @@ def texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted.hint("merge"), "doc_id", "left_semi"), "texts")
 
 
-def with_group(frame: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
-    return frame.join(groups.toDF(key, name), key, "left").withColumn(name, F.coalesce(name, key))
-
-
-def open_pairs(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs whose documents are still in different groups."""
-    grouped = with_group(with_group(pairs, groups, "a", "group_a"), groups, "b", "group_b")
-    return grouped.where("group_a != group_b").select("a", "b")
-
-
-def node_pairs(levels: list[DataFrame], groups: DataFrame, percent: int) -> DataFrame:
-    """All similar pairs inside the last nodes of the trees that would still join
-    two different groups."""
-    last = reduce(DataFrame.union, [level.where(F.col("size") <= SMALL_NODE) for level in levels[:-1]] + levels[-1:])
-    inside = with_group(last.drop("size", "first", "apart"), groups, "doc_id", "group")
+def mixed_nodes(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes whose documents are still in different groups, with those groups."""
+    inside = nodes.join(groups.toDF("doc_id", "group"), "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     mixed = inside.groupBy("node").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    inside = inside.join(mixed.select("node"), "node", "left_semi")
-    same_node = (F.col("a.node") == F.col("b.node")) & F.expr("a.doc_id < b.doc_id and a.group != b.group")
-    pairs = inside.alias("a").join(inside.alias("b"), same_node & alike(percent))
-    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    return inside.join(mixed.select("node"), "node", "left_semi")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
