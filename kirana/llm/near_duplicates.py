@@ -220,6 +220,11 @@ def compare(nodes: DataFrame, sets: DataFrame, percent: int, closest: bool) -> D
     return map_batches(dealt, run, "a long, b long, apart long")
 
 
+def closest_partners(pairs: DataFrame) -> DataFrame:
+    """For every b the a whose sketch differs least from its own."""
+    return stored(pairs.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"), "pairs")
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Keep the pairs whose full shingle sets are similar enough."""
 
@@ -260,15 +265,21 @@ def group_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) ->
     equal = prints.where("n_shingles > 0 and doc_id is not null").groupBy("digest1", "digest2")
     sets = stored(equal.agg(F.min_by(F.struct(*facts), "doc_id").alias("one")).select("digest1", "digest2", "one.*"), "sets")
     nodes = last_nodes(sets.select(facts))
-    near = compare(nodes.withColumn("group", F.col("doc_id")), sets, percent, closest=True)
-    near = stored(near.groupBy("b").agg(F.min_by("a", F.struct("apart", "a")).alias("a")).select("a", "b"), "pairs")
-    links = stored(confirm(near, texts_of(docs, near), size, percent), "links")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        return stored(confirm(pairs, texts_of(docs, pairs), size, percent), "links")
+
+    # Most groups are whole after two rounds of closest partners, so few pairs are left for the last.
+    near = closest_partners(compare(nodes.withColumn("group", F.col("doc_id")), sets, percent, closest=True))
+    links = confirmed(near)
+    groups = component_stars(links)
+    again = closest_partners(compare(mixed_nodes(nodes, groups), sets, percent, closest=True))
+    links = links.union(confirmed(again))
     groups = component_stars(links)
 
     rest = compare(mixed_nodes(nodes, groups), sets, percent, closest=False).select("a", "b").distinct()
-    rest = stored(rest.join(near, ["a", "b"], "left_anti"), "pairs")
+    rest = stored(rest.join(near.union(again), ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        groups = component_stars(links.union(confirm(rest, texts_of(docs, rest), size, percent)))
+        groups = component_stars(links.union(confirmed(rest)))
 
     named = sets.select("digest1", "digest2", F.col("doc_id").alias("vertex")).join(groups, "vertex", "left")
     named = named.select("digest1", "digest2", F.coalesce("component", "vertex").alias("component_id"))
