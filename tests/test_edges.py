@@ -73,3 +73,12 @@ def test_quarantine_keeps_lines_byte_for_byte(spark, tmp_path):
 def test_sample_keeps_every_column_name(spark):
     df = spark.createDataFrame([(i, i) for i in range(20)], "col int, _n2 int")
     assert sample_rows(df, 5).columns == ["col", "_n2"]
+
+
+def test_csv_lines_are_parsed_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b,c\n1,2.5,x\nz,2,y\n")
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.DoubleType()), T.StructField("c", T.StringType())])
+    got = ingest_csv(spark, str(tmp_path), schema)
+    for table, row in ((got.rows, (1, 2.5, "x")), (got.quarantine.select("raw_line"), ("z,2,y",))):
+        assert [tuple(r) for r in table.collect()] == [row]
+        assert table._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
