@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kirana.models.regression import load_newest_model
 from kirana.plans import modelling
+from kirana.plans.common import struct_type
 from tests.conftest import data_root
 
 
@@ -217,3 +218,13 @@ def test_product_segments_follow_the_labels(spark, folder):
     assert all(counts.loc[r.sku].idxmax() == r.cluster for r in rows)
     assert all(math.isclose(r.cluster_share, counts.loc[r.sku].max() / r.lines) for r in rows)
     assert math.isclose(sum(r.total_sales for r in rows), labels.total.sum(), rel_tol=1e-9)
+
+
+def test_model_rows_keep_lines_that_differ_anywhere(spark, tmp_path):
+    line = dict.fromkeys(modelling.LINE_COLUMNS) | {"item_id": 1, "order_id": "7", "price": "1,200", "city": "A"}
+    lines = [line, line, line | {"city": "B"}, line | {"price": "1200"}, line | {"city": None, "state": "A"}]
+    schema = struct_type(modelling.ORDER_LINES_SCHEMA)
+    spark.createDataFrame([tuple(r.values()) for r in lines], schema).write.parquet(f"{tmp_path}/order_lines.parquet")
+    rows = modelling.model_rows(spark, str(tmp_path))
+    assert rows.count() == 4 and {r.price for r in rows.collect()} == {1200.0}
+    assert not {"user_name", "phone_no", "city"} & set(rows.columns)
