@@ -3,12 +3,17 @@
 Centres start from a bounded sample and are then settled on all rows. Any number
 of segmentations advance together: one pass over the rows assigns them under every
 open k, and each task returns a count and a sum per centre, nothing per row.
+
+Once centres move little, only rows near the border between two of them can change
+cluster. Those few are set aside and read alone, together with the sums of all
+others, until no centre moves; a last pass over all rows confirms the result.
 """
 
 from __future__ import annotations
 
 import warnings
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +26,31 @@ from kirana.session import fresh_path, ship_package
 
 #: Rows that the starting centres are taken from.
 SAMPLE_ROWS = 5000
+#: Starting centres that are tried on the sample.
+STARTS = 8
+#: Border rows are set aside once centres are expected to move by less than this, in deviations.
+BORDER_RADIUS = 0.05
+#: How much further centres are expected to move in all, in steps as long as the last one.
+STEPS_AHEAD = 16
+
+
+class Sums(NamedTuple):
+    """Rows and coordinate sums per centre, the squared distances to the centres in
+    all, and the distance and place of the row that is furthest from its own."""
+    count: np.ndarray
+    total: np.ndarray
+    error: float
+    away: float
+    point: np.ndarray
+
+    def centers(self, given: np.ndarray) -> np.ndarray:
+        """The mean of each centre's rows. A centre without rows moves to the row that is
+        furthest from its own, one at a time, as the next pass finds another for the next."""
+        moved = np.where(self.count[:, None] > 0, self.total / np.maximum(self.count, 1)[:, None], given)
+        empty = np.flatnonzero(self.count == 0)
+        if len(empty) and self.away > 0:
+            moved[empty[0]] = self.point
+        return moved
 
 
 def standardize(df: DataFrame, cols: list[str], prefix: str = "z_") -> tuple[DataFrame, dict]:
@@ -53,6 +83,12 @@ def distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
 
 
 def starting_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """The best of several starts on a sample, so that the result hardly depends on single draws."""
+    starts = [spread_centers(sample, k, seed + i) for i in range(STARTS)]
+    return min(starts, key=lambda centers: distances(sample, centers).min(axis=1).sum())
+
+
+def spread_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     """``k`` centres spread over a sample, each drawn with a chance that grows with
     its squared distance from those before, then improved on the sample."""
     draw = np.random.default_rng(seed)
@@ -71,10 +107,12 @@ def starting_centers(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
     return centers
 
 
-def advance(data: DataFrame, zcols: list[str], centers: dict[int, np.ndarray]) -> dict[int, tuple[np.ndarray, float]]:
-    """One pass over the rows: for each k the moved centres, and the sum of squared
-    distances to the given ones. A centre without rows moves to the row that is
-    furthest from its own."""
+def _points(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([column.to_numpy() for column in batch.columns])
+
+
+def cluster_sums(data: DataFrame, zcols: list[str], centers: dict[int, np.ndarray]) -> dict[int, Sums]:
+    """One pass over the rows, each of which counts for its nearest centre under every k."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = {k: np.zeros(k) for k in centers}
@@ -82,7 +120,7 @@ def advance(data: DataFrame, zcols: list[str], centers: dict[int, np.ndarray]) -
         errors = dict.fromkeys(centers, 0.0)
         furthest = {k: (-1.0, c[0]) for k, c in centers.items()}
         for batch in batches:
-            points = np.column_stack([column.to_numpy() for column in batch.columns])
+            points = _points(batch)
             for k, given in centers.items():
                 away = distances(points, given)
                 own, away = away.argmin(axis=1), away.min(axis=1)
@@ -102,16 +140,53 @@ def advance(data: DataFrame, zcols: list[str], centers: dict[int, np.ndarray]) -
     sums = [F.sum(F.get("total", F.lit(i))).alias(f"s{i}") for i in range(len(zcols))]
     rows = parts.groupBy("k", "cluster").agg(F.sum("n").alias("n"), F.sum("error").alias("error"), F.max(F.struct("away", "point")).alias("far"), *sums).collect()
     out = {}
-    for k, given in centers.items():
+    for k in centers:
         own = sorted((r for r in rows if r.k == k), key=lambda r: r.cluster)
-        moved = np.array([np.array(r[5:]) / r.n if r.n else given[r.cluster] for r in own])
-        empty = [r for r in own if not r.n and r.far.away > 0]
-        if empty:  # one at a time, as the next pass finds another row for the next centre
-            moved[empty[0].cluster] = empty[0].far.point
-        out[k] = moved, sum(r.error for r in own)
+        out[k] = Sums(np.array([r.n for r in own]), np.array([r[5:] for r in own]), sum(r.error for r in own), own[0].far.away, np.array(own[0].far.point))
     return out
 
 
+class Border:
+    """The rows that can change cluster under some k while every centre stays within
+    ``radius`` of where it was, and the sums of all other rows."""
+
+    def __init__(self, data: DataFrame, zcols: list[str], centers: dict[int, np.ndarray], sums: dict[int, Sums], radius: float):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                points, near = _points(batch), np.zeros(batch.num_rows, dtype=bool)
+                for given in centers.values():
+                    first, second = np.sqrt(np.partition(distances(points, given), 1, axis=1)[:, :2]).T
+                    near |= second - first <= 2 * radius + 1e-9
+                yield batch.filter(pa.array(near))
+
+        rows = data.select(*zcols)
+        tasks = data.sparkSession.sparkContext.defaultParallelism
+        self.zcols, self.start, self.radius = zcols, dict(centers), radius
+        self.rows = rows.mapInArrow(run, rows.schema).repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        inside = cluster_sums(self.rows, zcols, centers)
+        self.others = {k: (sums[k].count - inside[k].count, sums[k].total - inside[k].total) for k in centers}
+
+    def holds(self, centers: dict[int, np.ndarray]) -> bool:
+        return all(np.sqrt(((c - self.start[k]) ** 2).sum(axis=1)).max() <= self.radius for k, c in centers.items())
+
+    def sums(self, centers: dict[int, np.ndarray]) -> dict[int, Sums]:
+        found = cluster_sums(self.rows, self.zcols, centers)
+        return {k: s._replace(count=s.count + self.others[k][0], total=s.total + self.others[k][1]) for k, s in found.items()}
+
+
+def smallest_hashes(data: DataFrame, zcols: list[str], seed: int) -> np.ndarray:
+    """The ``SAMPLE_ROWS`` rows with the smallest hashes, a sample that depends on their
+    values alone. Only hashes low enough for about twice as many are compared."""
+    rows = data.select(*zcols)
+    # The last digits of z-scores depend on the order that rows were added up in.
+    order, n = F.xxhash64(F.lit(seed), *[F.round(c, 6) for c in zcols]), rows.count()
+    low = rows.where(order < int(-2 ** 63 + 2 ** 64 * min(2 * SAMPLE_ROWS / max(n, 1), 0.99)))
+    sample = low.orderBy(order, *zcols).limit(SAMPLE_ROWS).toPandas()
+    if len(sample) < min(SAMPLE_ROWS, n):
+        sample = rows.orderBy(order, *zcols).limit(SAMPLE_ROWS).toPandas()
+    return sample.to_numpy(dtype=float)
+
+
 def settle(data: DataFrame, zcols: list[str], ks: list[int], seed: int = 42,
            max_rounds: int = 300) -> dict[int, tuple[np.ndarray, float]]:
     """{k: (centres, within-cluster sum of squares)} of complete, standardized rows.
@@ -120,22 +195,34 @@ def settle(data: DataFrame, zcols: list[str], ks: list[int], seed: int = 42,
     every centre is the mean of its rows. Each k leaves the rounds once it has
     settled; one that has not after ``max_rounds`` is returned with a warning.
     """
-    order = F.xxhash64(F.lit(seed), *zcols)
-    sample = data.select(*zcols).orderBy(order, *zcols).limit(SAMPLE_ROWS).toPandas().to_numpy(dtype=float)
+    sample = smallest_hashes(data, zcols, seed)
     if not len(sample):
         return {k: (np.zeros((0, len(zcols))), 0.0) for k in ks}
-    moving, done = {k: starting_centers(sample, k, seed) for k in ks}, {}
+    moving, done, border = {k: starting_centers(sample, k, seed) for k in ks}, {}, None
     for _ in range(max_rounds):
-        for k, (moved, error) in advance(data, zcols, moving).items():
-            still = np.abs(moved - moving[k]).max() <= 1e-12
-            moving[k] = moved
-            if still:
-                done[k] = moving.pop(k), error
+        sums = border.sums(moving) if border else cluster_sums(data, zcols, moving)
+        moved = {k: s.centers(moving[k]) for k, s in sums.items()}
+        step = {k: np.abs(moved[k] - moving[k]).max() for k in moving}
+        emptied = any((s.count == 0).any() for s in sums.values())
+        if border:
+            if not emptied:
+                moving = moved
+            if emptied or max(step.values()) <= 1e-12 or not border.holds(moving):
+                border.rows.unpersist()
+                border = None
+            continue
+        given, moving = moving, {k: c for k, c in moved.items() if step[k] > 1e-12}
+        done.update({k: (moved[k], sums[k].error) for k in given if k not in moving})
         if not moving:
             return done
-    for k, (_, error) in advance(data, zcols, moving).items():
+        radius = STEPS_AHEAD * max(step[k] for k in moving) * len(zcols) ** 0.5
+        if radius <= BORDER_RADIUS and not emptied and min(moving) > 1:
+            border = Border(data, zcols, {k: given[k] for k in moving}, sums, radius)
+    if border:
+        border.rows.unpersist()
+    for k, s in cluster_sums(data, zcols, moving).items():
         warnings.warn(f"{k} clusters have not settled after {max_rounds} rounds", stacklevel=2)
-        done[k] = moving[k], error
+        done[k] = moving[k], s.error
     return done
 
 
@@ -146,12 +233,13 @@ def segment(df: DataFrame, cols: list[str], k: int = 4, seed: int = 42,
     coordinate). Returns the labelled rows (unscaled features kept), written to
     the shared folder, and the ordered centroids."""
     spark, zcols = df.sparkSession, ["z_" + c for c in cols]
-    data = standardize(df, cols)[0].persist(StorageLevel.MEMORY_AND_DISK)
+    rows = standardize(df, cols)[0]
+    data = rows.select(*zcols).persist(StorageLevel.MEMORY_AND_DISK)
     centers = sorted(settle(data, zcols, [k], seed, max_rounds)[k][0].tolist())
     cluster = nearest(zcols, centers) if centers else F.lit(None).cast("int")
-    path = fresh_path(spark, "segments")
-    data.withColumn("cluster", cluster).write.parquet(path)
     data.unpersist()
+    path = fresh_path(spark, "segments")
+    rows.withColumn("cluster", cluster).drop(*zcols).write.parquet(path)
     return spark.read.parquet(path), centers
 
 

@@ -7,6 +7,7 @@ import numpy as np
 
 from kirana.models.regression import (feature_importances, fit_and_score, forest_estimator,
                                       linear_estimator, regression_metrics)
+from kirana.models import segmentation
 from kirana.models.segmentation import elbow, segment, standardize
 
 
@@ -76,3 +77,17 @@ def test_kmeans_recovers_planted_clusters(spark):
         assert r.cluster == int(np.argmin(d))
     wcss = {r.k: r.wcss for r in elbow(spark, df, ["a", "b"], [1, 4]).collect()}
     assert wcss[1] == 800 * 2 and wcss[4] < wcss[1] * 0.05
+
+
+def test_settling_reads_few_rows_once_centres_move_little(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    points = np.concatenate([rng.normal(c, 0.45, size=(3000, 2)) for c in ((-1, -1), (1, -1), (-1, 1), (1, 1))])
+    data = spark.createDataFrame(points.tolist(), "a double, b double").persist()
+    read, whole_pass = [], segmentation.cluster_sums
+    monkeypatch.setattr(segmentation, "cluster_sums", lambda rows, *rest: read.append(rows.count()) or whole_pass(rows, *rest))
+    monkeypatch.setattr(segmentation, "SAMPLE_ROWS", 500)
+    centers, error = segmentation.settle(data, ["a", "b"], [4])[4]
+    away = ((points[:, None] - centers) ** 2).sum(axis=2)
+    means = np.array([points[away.argmin(axis=1) == i].mean(axis=0) for i in range(4)])
+    assert np.allclose(means, centers, atol=1e-11) and math.isclose(error, away.min(axis=1).sum(), rel_tol=1e-9)
+    assert min(read) < 6000 and read[-1] == 12000
