@@ -7,7 +7,7 @@ import numpy as np
 
 from kirana.models.regression import (feature_importances, fit_and_score, forest_estimator,
                                       linear_estimator, regression_metrics)
-from kirana.models import segmentation
+from kirana.models import regression, segmentation
 from kirana.models.segmentation import elbow, segment, standardize
 
 
@@ -51,6 +51,14 @@ def test_forest_importances_sum_to_one(spark):
     assert m["r2"] > 0.5
 
 
+def test_trees_are_fitted_on_few_large_parts(spark, monkeypatch):
+    cores, rows = spark.sparkContext.defaultParallelism, spark.range(0, 1000, 1, 100)
+    parts = regression.in_large_parts(rows)
+    assert parts.rdd.getNumPartitions() == cores and parts.distinct().count() == 1000
+    monkeypatch.setattr(regression, "PART_ROWS", 1 + 999 // (2 * cores))
+    assert regression.in_large_parts(rows).rdd.getNumPartitions() == 2 * cores
+
+
 def test_standardize_constant_column(spark):
     df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (3.0, 5.0), (4.0, 5.0)], "a double, c double")
     z, params = standardize(df, ["a", "c"])
