@@ -163,16 +163,21 @@ def repeats_in_order(stretch: pa.Table, length: int) -> pa.Table:
     # Eight bytes at a time as numbers; the last eight overlap those before.
     eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
     places = [*range(0, length - 7, 8), length - 8]
-    keys = [np.ascontiguousarray(eights[start + place]).view(">u8").ravel().astype(np.uint64) for place in places]
     doc = stretch["doc_id"].to_numpy()[row[start]]
-    # Refined eight bytes at a time: only strings that are equal so far are sorted on.
+    # Refined eight bytes at a time: only strings that are equal so far are looked at,
+    # and only groups in which the next bytes differ are sorted on.
     order, group = np.arange(len(start)), np.zeros(len(start), np.int64)
-    for key in keys:
-        now = np.lexsort((key[order], group))
-        order, group = order[now], group[now]
-        group = np.cumsum(np.append(0, (group[1:] != group[:-1]) | (key[order[1:]] != key[order[:-1]])))[:len(order)]
-        several = np.bincount(group, minlength=1)[group] > 1
-        order, group = order[several], group[several]
+    for place in places:
+        key = eights[start[order] + place].view(">u8").ravel().astype(np.uint64)
+        mixed = np.zeros(len(order) + 1, bool)
+        mixed[group[1:][(group[1:] == group[:-1]) & (key[1:] != key[:-1])]] = True
+        if len(unsorted := np.flatnonzero(mixed[group])):
+            now = unsorted[np.lexsort((key[unsorted], group[unsorted])) if group[-1] else np.argsort(key)]
+            order[unsorted], key[unsorted] = order[now], key[now]
+        opens = np.ones(len(order) + 1, bool)
+        opens[1:-1] = (group[1:] != group[:-1]) | (key[1:] != key[:-1])
+        several = ~(opens[:-1] & opens[1:])
+        order, group = order[several], np.cumsum(opens[:-1][several]) - 1
     now = np.lexsort((doc[order], group))
     order, group = order[now], group[now]
     opens = np.flatnonzero(np.diff(group, prepend=-1))
@@ -230,8 +235,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     known = parsed.join(first, ["hash1", "hash2"]).where("first < doc_id").select("doc_id", "at", "size", "twin")
 
     new = texts.join(listed(known, "known"), "doc_id", "left")
-    found = anchors(new, length)
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    found = anchors(new, length).repartition("anchor")  # shuffled once, to count and to join
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     shared = found.join(shared.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "anchor")
     lists = shared.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "frequent")).alias("shared"))
     stretch = shared_stretches(new.join(lists, "doc_id", "left"), length)
