@@ -129,27 +129,24 @@ def anchors(texts: DataFrame, length: int) -> DataFrame:
 
 
 def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
-    """The text of new stretches whose anchor other documents have too."""
+    """The text of new stretches whose anchor is listed with their document."""
     numbered = lambda value, row: mix(value + row.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
     def run(batches: Batches) -> Batches:
         for batch in batches:
-            batch = batch.filter(batch.column(4).is_valid())
             for low, high, offsets, data, row, first, last, anchor in new_strings(batch, length):
                 lists = batch.column(4).slice(low, high - low)
                 of, shared = np.repeat(np.arange(high - low), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)), lists.flatten()
-                known = numbered(shared.field(0).to_numpy(zero_copy_only=False).view(np.uint64), of)
-                order = np.argsort(known)
-                place = np.searchsorted(known[order], wanted := numbered(anchor, row))
-                found = np.flatnonzero(np.append(known[order], np.uint64(0))[place] == wanted) if len(known) else np.zeros(0, np.int64)
-                frequent = shared.field(1).to_numpy(zero_copy_only=False)[order[place[found].clip(0, max(len(known) - 1, 0))]] if len(found) else np.zeros(0, bool)
+                known = np.sort(numbered(shared.to_numpy(zero_copy_only=False).view(np.uint64), of))
+                place = np.searchsorted(known, wanted := numbered(anchor, row))
+                found = np.flatnonzero(np.append(known, np.uint64(0))[place] == wanted) if len(known) else np.zeros(0, np.int64)
                 data, row, first, last = data.tobytes(), row[found], first[found], last[found] + length - 1
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[found].view(np.int64)), *(batch.column(i).take(pa.array(row + low)) for i in (0, 2)), pa.array((first - offsets[row]).astype(np.int32)),
-                     pa.array(frequent.astype(bool)), pa.array([data[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary())],
-                    ["anchor", "doc_id", "twin", "at", "frequent", "bytes"])
+                     pa.array([data[a:b] for a, b in zip(first.tolist(), last.tolist(), strict=True)], pa.binary())],
+                    ["anchor", "doc_id", "twin", "at", "bytes"])
 
-    return map_batches(texts, run, "anchor long, doc_id long, twin long, at int, frequent boolean, bytes binary")
+    return map_batches(texts, run, "anchor long, doc_id long, twin long, at int, bytes binary")
 
 
 def repeats_in_order(stretch: pa.Table, length: int) -> pa.Table:
@@ -191,14 +188,15 @@ def repeats_in_order(stretch: pa.Table, length: int) -> pa.Table:
     return picked.append_column("at", pa.array(stretch["at"].to_numpy()[own] + inside, pa.int32())).append_column("size", pa.array((last - first).astype(np.int32)))
 
 
-def repeated_strings(stretch: DataFrame, buckets: int, length: int) -> DataFrame:
-    """Runs (doc_id, twin, at, size) of strings that an earlier document has too."""
-    ship_package(stretch.sparkSession, kirana)
+def repeated_strings(rare: DataFrame, frequent: DataFrame, buckets: int, length: int) -> DataFrame:
+    """Runs (doc_id, twin, at, size) of strings that an earlier document has too,
+    from stretches around rare and frequent anchors."""
+    ship_package(rare.sparkSession, kirana)
     bucket = F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket")
-    rare = stretch.where("not frequent").select(bucket, "doc_id", "twin", "at", "bytes").groupBy("bucket").applyInArrow(lambda part: repeats_in_order(part, length), "doc_id long, twin long, at int, size int")
+    rare = rare.select(bucket, "doc_id", "twin", "at", "bytes").groupBy("bucket").applyInArrow(lambda part: repeats_in_order(part, length), "doc_id long, twin long, at int, size int")
 
     # A stretch that an earlier document has as a whole needs no look at its strings.
-    frequent = stretch.where("frequent").select("bytes", "doc_id", "twin", "at")
+    frequent = frequent.select("bytes", "doc_id", "twin", "at")
     frequent = frequent.join(frequent.groupBy("bytes").agg(F.min("doc_id").alias("owner")), "bytes")
     whole = frequent.where("owner < doc_id").select("doc_id", "twin", "at", (F.octet_length("bytes") - length + 1).alias("size"))
     inside = F.explode(F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("inside")
@@ -228,19 +226,26 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         raise ValueError(f"strings must have {ANCHOR} bytes or more")
     # Tells apart texts that repeat a doc_id.
     docs = docs.drop("twin", "cuts").withColumn("twin", F.xxhash64("text").bitwiseAND(0xFFFF))
-    texts = docs.select("doc_id", "text", "twin")  # shuffled once for all joins below
+    with_id, without_id = docs.where("doc_id is not null"), docs.where("doc_id is null")
+    texts = with_id.select("doc_id", "text", "twin")  # shuffled once for all joins below
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    parsed = phrases(texts.where("doc_id is not null"), length)
+    parsed = phrases(texts, length)
     first = parsed.groupBy("hash1", "hash2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
     known = parsed.join(first, ["hash1", "hash2"]).where("first < doc_id").select("doc_id", "at", "size", "twin")
 
     new = texts.join(listed(known, "known"), "doc_id", "left")
     found = anchors(new, length).repartition("anchor")  # shuffled once, to count and to join
     shared = found.groupBy("anchor").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = found.join(shared.select("anchor", (F.col("n") > FREQUENT).alias("frequent")), "anchor")
-    lists = shared.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "frequent")).alias("shared"))
-    stretch = shared_stretches(new.join(lists, "doc_id", "left"), length)
-    strings = repeated_strings(stretch, 1 + size // BUCKET_BYTES, length).select("doc_id", "at", "size", "twin")
+
+    def stretches_around(chosen: DataFrame) -> DataFrame:
+        lists = found.join(chosen, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+        return shared_stretches(new.join(lists, "doc_id"), length)
+
+    # Frequent anchors are few, and their stretches are read several times. Apart from
+    # the others, only documents that have one are parsed again for that.
+    rare = stretches_around(shared.where(F.col("n") <= FREQUENT).select("anchor"))
+    frequent = stretches_around(F.broadcast(shared.where(F.col("n") > FREQUENT).select("anchor")))
+    strings = repeated_strings(rare, frequent, 1 + size // BUCKET_BYTES, length).select("doc_id", "at", "size", "twin")
 
     def compute(batch: pa.RecordBatch) -> list:
         column = lambda name: batch.column(batch.schema.get_field_index(name))
@@ -258,7 +263,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         types = [pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary()]
         return [pa.array(values, kind) for values, kind in zip(out, types, strict=True)]
 
-    marked = docs.join(listed(known.union(strings), "cuts"), "doc_id", "left")
+    marked = with_id.join(listed(known.union(strings), "cuts"), "doc_id", "left").unionByName(without_id, allowMissingColumns=True)
     return add_columns(marked, "n_bytes long, n_removed long, removed array<array<long>>, kept binary", compute).drop("cuts", "twin")
 
 

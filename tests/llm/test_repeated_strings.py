@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -50,3 +51,12 @@ def test_odd_rows(spark):
     got = repeated_strings.remove_repeated_strings(docs).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (3, 0), (3, 0), (3, 0), (5, len(text)), (6, 120)]
     assert repeated_strings.remove_repeated_strings(docs.limit(0)).collect() == []
+
+
+def test_shared_text_is_cut_out_once_without_frequent_anchors(spark):
+    passage = "a passage of more than fifty bytes that every one of these documents has"
+    docs = spark.createDataFrame([(i, f"{i} {passage} {i}") for i in range(20)], "doc_id long, text string")
+    cut = repeated_strings.remove_repeated_strings(docs)
+    assert sum(r.n_removed > 0 for r in cut.collect()) == 19
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"MapInArrow .*\bat#\d+, bytes#", plan)) == 1
